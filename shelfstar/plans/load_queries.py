@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.operators import merge
+from shelfstar.operators.analysis import sales_star_wide as wide_rows
+from shelfstar.operators.star import products_as_loaded, sales_as_loaded
 from shelfstar.plans import loads
 from shelfstar.schemas import TARGET_SCHEMAS
 from shelfstar.session import fresh_folder
@@ -325,3 +327,25 @@ UNION ALL SELECT 3, 'products', 'Succeeded', COUNT(*), COUNT(*), 0 FROM src_prod
 UNION ALL SELECT 4, 'inventory', 'Succeeded', COUNT(*), COUNT(*), 0 FROM src_inventory
 UNION ALL SELECT 5, 'sales', 'Succeeded', COUNT(*), COUNT(*), 0 FROM src_sales
 """
+
+
+def sales_star_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide sales table, written partitioned by month below the shared folder and read back."""
+    rows = wide_rows(sales_as_loaded(read_source(spark, folder, "sales")),
+                     read_source(spark, folder, "calendar"),
+                     products_as_loaded(read_source(spark, folder, "products")),
+                     read_source(spark, folder, "stores"))
+    path = f"{fresh_folder(spark, 'sales_star_wide')}/sales_wide"
+    rows.repartition("yyyy_mm").write.partitionBy("yyyy_mm").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+SALES_STAR_WIDE_SQL = """
+SELECT s.id, s.date, c.yearMonth AS yyyy_mm, st.name AS store_name, st.city, p.name AS product_name,
+       COALESCE(p.category, 'n/a') AS category, COALESCE(s.unitsSold, 0)::SMALLINT AS unitsSold,
+       COALESCE(s.receipt, '0') AS receipt,
+       (COALESCE(s.unitsSold, 0) * COALESCE(p.price, 0))::DECIMAL(25,2) AS turnover,
+       (COALESCE(s.unitsSold, 0) * COALESCE(p.cost, 0))::DECIMAL(25,2) AS cost
+FROM src_sales s JOIN src_calendar c ON s.date = c.date JOIN src_products p ON s.idProduct = p.id
+JOIN src_stores st ON s.idStore = st.id
+"""
