@@ -23,6 +23,13 @@ def _sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_as_loaded(read_source(spark, folder, "sales"))
 
 
+def _store_sales(spark: SparkSession, folder: str, store: int) -> DataFrame:
+    """One store's lines as loaded. The store filter runs on the stored column,
+    before defaults, so it reaches the Parquet scan; a store id other than the
+    default 0 selects the same lines either way."""
+    return sales_as_loaded(read_source(spark, folder, "sales").where(F.col("idStore") == store))
+
+
 def _products(spark: SparkSession, folder: str) -> DataFrame:
     return products_as_loaded(read_source(spark, folder, "products"))
 
@@ -50,7 +57,8 @@ _PRODUCTS_SQL = """(SELECT id, name, COALESCE(category, 'n/a') AS category,
 
 def units_sold_in_month(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold by store 3 in April 2021."""
-    return reports.units_sold_in_month(_sales(spark, folder), _calendar(spark, folder), 2021, "april", 3)
+    return reports.units_sold_in_month(_store_sales(spark, folder, 3), _calendar(spark, folder), 2021,
+                                       "april", 3)
 
 
 UNITS_SOLD_IN_MONTH_SQL = f"""
@@ -62,7 +70,7 @@ WHERE CAST(c.year AS INTEGER) = 2021 AND lower(rtrim(c.monthName)) = 'april' AND
 
 def units_sold_in_store(spark: SparkSession, folder: str) -> DataFrame:
     """All-time units sold by store 5."""
-    return reports.units_sold_in_store(_sales(spark, folder), 5)
+    return reports.units_sold_in_store(_store_sales(spark, folder, 5), 5)
 
 
 UNITS_SOLD_IN_STORE_SQL = """
@@ -72,7 +80,7 @@ SELECT SUM(unitsSold)::BIGINT AS units FROM src_sales WHERE idStore = 5
 
 def cost_in_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of unit cost over store 2's lines in May 2021."""
-    return reports.cost_in_month(_sales(spark, folder), _calendar(spark, folder),
+    return reports.cost_in_month(_store_sales(spark, folder, 2), _calendar(spark, folder),
                                  _products(spark, folder), 2021, "may", 2)
 
 
