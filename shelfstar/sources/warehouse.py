@@ -3,8 +3,8 @@
 Layout below the root:
 
 * ``staging/<entity>/rowBatchKey=<n>/`` staged batches. Staging a batch
-  overwrites only its own partition (dynamic partition overwrite), so a rerun
-  of the same batch replaces it instead of doubling it.
+  overwrites only its own partition folder, so a rerun of the same batch
+  replaces it instead of doubling it.
 * ``tables/<table>/<state>/`` each published state of a table, written once
   to a fresh folder and never changed. A reader always sees a complete state.
 * ``audit/`` one row per load attempt. The current state of a table is the
@@ -69,12 +69,18 @@ class Warehouse:
         return f"{self.root}/staging/{entity}"
 
     def stage(self, entity: str, rows: DataFrame, batch_id: int) -> None:
-        """Write ``rows`` as the staged batch ``batch_id``, replacing an earlier copy of it."""
-        (rows.where(F.col("rowBatchKey") == batch_id)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("rowBatchKey").parquet(self.staging_path(entity)))
+        """Write ``rows`` as the staged batch ``batch_id``, replacing an earlier copy of it.
+
+        The batch goes straight into its partition folder: no shuffle and no
+        sort on the partition column, one file per input split.
+        """
+        (rows.where(F.col("rowBatchKey") == batch_id).drop("rowBatchKey")
+             .write.mode("overwrite").parquet(self.batch_path(entity, batch_id)))
         self._staged_here.add((entity, batch_id))
 
+    def batch_path(self, entity: str, batch_id: int) -> str:
+        return f"{self.staging_path(entity)}/rowBatchKey={batch_id}"
+
     def read_staging(self, entity: str, batch_id: int | None = None) -> DataFrame:
         """Staged rows of an entity, or of one batch (read from its partition only)."""
         schema = STAGING_SCHEMAS[entity]
@@ -107,7 +113,7 @@ class Warehouse:
         """
         if (entity, batch_id) not in self._staged_here:
             return False
-        p, fs = _hadoop_path(self.spark, f"{self.staging_path(entity)}/rowBatchKey={batch_id}")
+        p, fs = _hadoop_path(self.spark, self.batch_path(entity, batch_id))
         removed = bool(fs.exists(p)) and bool(fs.delete(p, True))
         self._staged_here.discard((entity, batch_id))
         return removed

@@ -54,16 +54,21 @@ def test_basket_quantiles_are_basket_values_of_the_right_rank(spark, mid_dir):
             assert min(abs(k + 1 - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_top_products_cover_every_heavy_product(spark, mid_dir):
-    _, rows = duckdb_rows(mid_dir, UNITS_SQL)
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir"])
+def test_top_products_are_the_twenty_largest(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    _, rows = duckdb_rows(folder, UNITS_SQL)
     exact = dict(rows)
     total = sum(exact.values())
     got = {r["idProduct"]: r["units"] for r in
-           estimate_queries.approx_top_products_by_units(spark, mid_dir).collect()}
+           estimate_queries.approx_top_products_by_units(spark, folder).collect()}
     assert len(got) == 20
-    heavy = {p for p, u in exact.items() if u > 0.01 * total}
-    assert heavy <= set(got)
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    assert all(exact[p] >= twentieth for p in got)
     assert all(abs(got[p] - exact[p]) <= 0.01 * total for p in got)
+    heavy = {p for p, u in exact.items() if u > 0.01 * total}
+    if len(heavy) <= 20:
+        assert heavy <= set(got)
 
 
 def test_forecast_is_mean_of_last_complete_weeks(spark, small_dir):
