@@ -89,13 +89,16 @@ def assign_surrogate_keys(rows: DataFrame, order_by: list[Column], start: int |
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str, business: list[str], batch_id: int,
-           now: dt.datetime, policy: UpsertPolicy, id_col: str | None = "id") -> DataFrame:
+           now: dt.datetime, policy: UpsertPolicy, id_col: str | None = "id",
+           partition_to: int | None = None) -> DataFrame:
     """Next state of ``target`` after applying ``batch``, with an ``_action`` column.
 
     ``target`` has the warehouse columns ([id], key, business, rowBatchKey,
     rowCreated, rowModified); ``batch`` has the key and business columns and
     unique, non-NULL keys. ``id_col=None`` for tables keyed without a
-    surrogate (the calendar).
+    surrogate (the calendar). ``partition_to`` hash-partitions the inserted
+    rows on the key into that many partitions, matching a target bucketed on
+    the key, so the next state is written one file per bucket and task.
     """
     now_col = now_literal(now)
     new = {c: f"_new_{c}" for c in business}
@@ -128,6 +131,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, business: list[str], b
         F.lit(batch_id).cast(T.IntegerType()).alias("rowBatchKey"),
         now_col.alias("rowCreated"), now_col.alias("rowModified"),
         F.lit("inserted").alias(ACTION))
+    if partition_to:
+        inserted = inserted.repartition(partition_to, F.col(f"`{key}`"))
     return kept.unionByName(inserted)
 
 

@@ -21,7 +21,6 @@ from shelfstar.operators import merge
 from shelfstar.operators.analysis import sales_star_wide as wide_rows
 from shelfstar.operators.star import products_as_loaded, sales_as_loaded
 from shelfstar.plans import loads
-from shelfstar.schemas import TARGET_SCHEMAS
 from shelfstar.session import fresh_folder
 from shelfstar.sources.files import read_source
 from shelfstar.sources.warehouse import Warehouse
@@ -280,7 +279,7 @@ FROM n
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Product surrogate ids after batch 1 and after batch 2, per source product."""
     wh, first, _ = two_batch_products(spark, folder, "assign_surrogate_keys")
-    after_first = spark.read.schema(TARGET_SCHEMAS["products"]).parquet(first.target_path)
+    after_first = wh.read_state("products", first.target_path)
     after = wh.read_table("products")
     return (after.select("rowKey", F.col("id").alias("id_after"))
             .join(after_first.select("rowKey", F.col("id").alias("id_batch1")), "rowKey", "left")
@@ -303,7 +302,7 @@ def rebuild_sales_from_batches(spark: SparkSession, folder: str) -> DataFrame:
     loads.stage_batch(wh, "sales", read_source(spark, folder, "sales"), 1, FIRST_LOAD)
     loads.stage_batch(wh, "sales", read_source(spark, folder, "sales", later=True), 2, SECOND_LOAD)
     outcomes = loads.rebuild_from_staging(wh, "sales")
-    return spark.read.schema(TARGET_SCHEMAS["sales"]).parquet(outcomes[-1].target_path)
+    return wh.read_state("sales", outcomes[-1].target_path)
 
 
 REBUILD_SALES_FROM_BATCHES_SQL = UPSERT_SALES_SECOND_BATCH_SQL

@@ -118,11 +118,11 @@ def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt
     target = wh.read_table(entity)
     id_col = None if entity == "calendar" else "id"
     merged = merge.upsert(target, batch, KEYS[entity], BUSINESS_COLUMNS[entity], batch_id, now,
-                          policy, id_col=id_col)
+                          policy, id_col=id_col, partition_to=wh.buckets_for(entity))
     observation = Observation(f"merge_{entity}_{batch_id}")
     observed = merged.observe(observation, *merge.merge_count_columns())
     columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
-    path = wh.write_state(TARGET_TABLES[entity], observed.select(columns), batch_id)
+    path = wh.write_state(entity, observed.select(columns), batch_id)
     got = observation.get
     return path, merge.MergeCounts(int(got["inserted"]), int(got["updated"]), int(got["untouched"]))
 
@@ -240,13 +240,14 @@ def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
         now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
         check_batch(entity, batch)
         upsert_policy = SALES_POLICIES[policy] if entity == "sales" else POLICIES[entity]
-        current = (wh.spark.read.schema(TARGET_SCHEMAS[entity]).parquet(target_path)
+        current = (wh.read_state(entity, target_path)
                    if target_path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
         merged = merge.upsert(current, prepare_batch(entity, batch, policy), KEYS[entity],
                               BUSINESS_COLUMNS[entity], batch_id, now, upsert_policy,
-                              id_col=None if entity == "calendar" else "id")
+                              id_col=None if entity == "calendar" else "id",
+                              partition_to=wh.buckets_for(entity))
         columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
-        target_path = wh.write_state(table, merged.select(columns), batch_id)
+        target_path = wh.write_state(entity, merged.select(columns), batch_id)
         outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=target_path))
     if target_path:
         last = batch_ids[-1]

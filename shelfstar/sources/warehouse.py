@@ -7,6 +7,8 @@ Layout below the root:
   replaces it instead of doubling it.
 * ``tables/<table>/<state>/`` each published state of a table, written once
   to a fresh folder and never changed. A reader always sees a complete state.
+  Tables keyed by ``rowKey`` are bucketed on it (the folder name records the
+  bucket count), so an upsert shuffles only the incoming batch.
 * ``audit/`` one row per load attempt. The current state of a table is the
   folder named by its latest successful audit row, so a load that stops
   before recording success leaves the previous state in place.
@@ -22,15 +24,26 @@ warehouse object staged it during the current run.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfstar.schemas import (AUDIT_SCHEMA, CHECK_LOG_SCHEMA, ROW_ISSUE_LOG_SCHEMA,
+from shelfstar.schemas import (AUDIT_SCHEMA, CHECK_LOG_SCHEMA, KEYS, ROW_ISSUE_LOG_SCHEMA,
                                STAGING_SCHEMAS, TARGET_SCHEMAS, TARGET_TABLES)
 
+# Entities whose tables are bucketed on their key.
+BUCKETED = frozenset({"stores", "products", "sales", "inventory"})
+
+
+def state_buckets(path: str) -> int | None:
+    """Bucket count recorded in a state folder's name, or None for an unbucketed state."""
+    found = re.search(r"-buckets(\d+)$", path.rstrip("/"))
+    return int(found.group(1)) if found else None
+
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,9 +71,10 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 class Warehouse:
     """Staging, table states, logs and audit of one warehouse root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.run_id = uuid.uuid4().hex
         self._staged_here: set[tuple[str, int]] = set()
 
@@ -119,15 +133,52 @@ class Warehouse:
         return removed
 
     # table states -------------------------------------------------------
-    def new_state_path(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/tables/{table}/batch{batch_id}-{uuid.uuid4().hex[:12]}"
+    def new_state_path(self, table: str, batch_id: int, buckets: int | None = None) -> str:
+        suffix = f"-buckets{buckets}" if buckets else ""
+        return f"{self.root}/tables/{table}/batch{batch_id}-{uuid.uuid4().hex[:12]}{suffix}"
+
+    def buckets_for(self, entity: str) -> int | None:
+        """Bucket count of the entity's next state: that of its current state, else the default.
+
+        Tables keyed by ``rowKey`` are bucketed on it, so an upsert joins the
+        batch to the table without shuffling the table. The calendar, a few
+        thousand days, is not bucketed.
+        """
+        if entity not in BUCKETED:
+            return None
+        current = self.current_state(TARGET_TABLES[entity])
+        return (state_buckets(current) if current else None) or self.buckets
 
-    def write_state(self, table: str, df: DataFrame, batch_id: int) -> str:
-        """Write ``df`` as a new, complete state of ``table`` and return its folder."""
-        path = self.new_state_path(table, batch_id)
-        df.write.mode("errorifexists").parquet(path)
+    def write_state(self, entity: str, df: DataFrame, batch_id: int) -> str:
+        """Write ``df`` as a new, complete state of the entity's table and return its folder.
+
+        A bucketed state is written through a catalog entry that is dropped
+        right after the write; the files stay, and the folder name records
+        the bucket count so any later session can read the state bucketed.
+        """
+        buckets = self.buckets_for(entity)
+        path = self.new_state_path(TARGET_TABLES[entity], batch_id, buckets)
+        if not buckets:
+            df.write.mode("errorifexists").parquet(path)
+            return path
+        name = f"shelfstar_write_{uuid.uuid4().hex[:16]}"
+        (df.write.mode("errorifexists").bucketBy(buckets, KEYS[entity]).option("path", path)
+           .format("parquet").saveAsTable(name))
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         return path
 
+    def read_state(self, entity: str, path: str) -> DataFrame:
+        """One state of the entity's table, read bucketed when it was written bucketed."""
+        schema = TARGET_SCHEMAS[entity]
+        buckets = state_buckets(path)
+        if not buckets:
+            return self.spark.read.schema(schema).parquet(path)
+        name = "shelfstar_state_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                       f"CLUSTERED BY (`{KEYS[entity]}`) INTO {buckets} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
     def current_state(self, table: str) -> str | None:
         """Folder of the table's latest successful state, or None for an empty table."""
         audit = self.read_audit()
@@ -138,11 +189,10 @@ class Warehouse:
 
     def read_table(self, entity: str) -> DataFrame:
         """Current state of an entity's warehouse table (empty before its first load)."""
-        schema = TARGET_SCHEMAS[entity]
         path = self.current_state(TARGET_TABLES[entity])
         if path is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+            return self.spark.createDataFrame([], TARGET_SCHEMAS[entity])
+        return self.read_state(entity, path)
 
     # logs and audit -----------------------------------------------------
     @property
