@@ -133,8 +133,9 @@ def price_change_restatement(sales: DataFrame, calendar: DataFrame, before: Data
                       F.coalesce(F.col("_new"), F.col("price_before")).alias("price_after"),
                       F.col("price_before").isNotNull().alias("_in_before")))
     lines = join_sales_calendar(sales, calendar, ["date", "yearMonth"])
-    lines = lines.join(prices, lines["idProduct"] == prices["_pid"], "inner")
-    units = F.col("unitsSold")
+    per = lines.groupBy("yearMonth", "idProduct").agg(F.sum("unitsSold").alias("_units"))
+    lines = per.join(prices, per["idProduct"] == prices["_pid"], "inner")
+    units = F.col("_units")
     agg = lines.groupBy(F.col("yearMonth").alias("yyyy_mm")).agg(
         F.sum(F.when(F.col("_in_before"), units * F.col("price_before")).otherwise(F.lit(0)))
         .cast(MONEY_SUM).alias("turnover_before"),

@@ -44,6 +44,31 @@ def money_sum(c: Column) -> Column:
     return F.sum(c).cast(MONEY_SUM)
 
 
+def product_totals(lines: DataFrame, keys: list[str | Column], products: DataFrame,
+                   columns: tuple[str, ...] = ("price",), with_lines: bool = False) -> DataFrame:
+    """Units (and line counts) per ``keys`` and product, with the product's current attributes.
+
+    Lines are summed per key and product before they meet the products, so
+    the product join sees one row per group instead of one per sale line:
+    when products are too large to broadcast, only these partial totals are
+    shuffled, not the fact. Prices are per product, so ``units * price`` per
+    group equals the sum of the line values exactly.
+    """
+    agg = [F.sum("unitsSold").alias("_units")]
+    if with_lines:
+        agg.append(F.count(F.lit(1)).alias("_lines"))
+    per = lines.groupBy(*keys, "idProduct").agg(*agg)
+    return join_sales_product(per, products, columns)
+
+
+def group_turnover() -> Column:
+    return (F.col("_units") * F.col("price")).cast(MONEY_SUM)
+
+
+def group_cost() -> Column:
+    return (F.col("_units") * F.col("cost")).cast(MONEY_SUM)
+
+
 def sum_global(df: DataFrame, column: str | Column, alias: str) -> DataFrame:
     """Ungrouped SUM: skips NULLs, one NULL row on empty input."""
     c = F.col(column) if isinstance(column, str) else column
@@ -72,9 +97,9 @@ def cost_in_month(sales: DataFrame, calendar: DataFrame, products: DataFrame, ye
     """Sum of unit cost over one store's lines in one month, not multiplied by units."""
     cal = calendar.where((F.col("year").cast(T.IntegerType()) == year)
                          & loose_equals("monthName", month_name))
-    lines = join_sales_star(sales.where(F.col("idStore") == store), cal, products, ["date"], ("cost",))
-    return lines.agg(money_sum(F.col("cost")).alias("cost"))
-
+    lines = join_sales_calendar(sales.where(F.col("idStore") == store), cal, ["date"])
+    per = product_totals(lines, [], products, ("cost",), with_lines=True)
+    return per.agg(money_sum(F.col("_lines") * F.col("cost")).alias("cost"))
 
 def receipt_turnover(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Value of each basket: sum of units times current price over its lines."""
@@ -119,25 +144,27 @@ def units_by_period(sales: DataFrame, calendar: DataFrame, grain: str,
 def turnover_by_period(sales: DataFrame, calendar: DataFrame, products: DataFrame, grain: str,
                        by: tuple[str, ...] = ("idStore", "idProduct")) -> DataFrame:
     """Turnover (units times current price) per period and the ``by`` columns."""
-    lines = join_sales_star(sales, calendar, products, product_columns=("price",))
-    name, lines = _period_frame(lines, grain)
-    return (lines.groupBy(F.col("_period").alias(name), *by)
-            .agg(money_sum(line_turnover()).alias("turnover")))
-
+    name, lines = _period_frame(join_sales_calendar(sales, calendar), grain)
+    keys = ["_period", *[c for c in by if c != "idProduct"]]
+    per = product_totals(lines, keys, products, ("price",))
+    if "idProduct" in by:
+        return per.select(F.col("_period").alias(name), *by, group_turnover().alias("turnover"))
+    return per.groupBy(F.col("_period").alias(name), *by).agg(money_sum(group_turnover()).alias("turnover"))
 
 def cost_by_period(sales: DataFrame, calendar: DataFrame, products: DataFrame, grain: str,
                    by: tuple[str, ...] = ("idStore", "idProduct")) -> DataFrame:
     """Cost of goods (units times unit cost) per period and the ``by`` columns."""
-    lines = join_sales_star(sales, calendar, products, product_columns=("cost",))
-    name, lines = _period_frame(lines, grain)
-    return lines.groupBy(F.col("_period").alias(name), *by).agg(money_sum(line_cost()).alias("cogs"))
-
+    name, lines = _period_frame(join_sales_calendar(sales, calendar), grain)
+    keys = ["_period", *[c for c in by if c != "idProduct"]]
+    per = product_totals(lines, keys, products, ("cost",))
+    if "idProduct" in by:
+        return per.select(F.col("_period").alias(name), *by, group_cost().alias("cogs"))
+    return per.groupBy(F.col("_period").alias(name), *by).agg(money_sum(group_cost()).alias("cogs"))
 
 def total_turnover(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Turnover over all lines that have a product, dated or not."""
-    lines = join_sales_product(sales, products, ("price",))
-    return lines.agg(money_sum(line_turnover()).alias("turnover"))
-
+    per = product_totals(sales, [], products, ("price",))
+    return per.agg(money_sum(group_turnover()).alias("turnover"))
 
 def total_units_sold(sales: DataFrame) -> DataFrame:
     """Units over all lines; NULL on an empty table."""
@@ -176,15 +203,15 @@ def stock_by_store_product(inventory: DataFrame, stores: DataFrame, products: Da
 
 def gross_margin_by_month_store(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Turnover, cost of goods, margin and margin share per month and store."""
-    lines = join_sales_star(sales, calendar, products, ["date", "yearMonth"])
-    agg = lines.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idStore").agg(
-        money_sum(line_turnover()).alias("turnover"), money_sum(line_cost()).alias("cogs"))
+    lines = join_sales_calendar(sales, calendar, ["date", "yearMonth"])
+    per = product_totals(lines, ["yearMonth", "idStore"], products, ("price", "cost"))
+    agg = per.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idStore").agg(
+        money_sum(group_turnover()).alias("turnover"), money_sum(group_cost()).alias("cogs"))
     margin = (F.col("turnover") - F.col("cogs")).cast(MONEY_SUM)
     return agg.withColumn("margin", margin).withColumn(
         "margin_pct", F.when(F.col("turnover") != 0,
                              F.col("margin").cast(T.DoubleType()) / F.col("turnover").cast(T.DoubleType())))
 
-
 def average_basket_by_store_month(sales: DataFrame, calendar: DataFrame,
                                   products: DataFrame) -> DataFrame:
     """Baskets and mean basket value per month and store (a basket counts once per pair)."""
@@ -265,33 +292,31 @@ def category_turnover_share(sales: DataFrame, calendar: DataFrame, products: Dat
     Categories compare trimmed and case-insensitively; the output shows the
     trimmed, lower-cased text.
     """
-    lines = join_sales_star(sales, calendar, products, ["date", "year"], ("price", "category"))
-    per = lines.groupBy(F.col("year").cast(T.IntegerType()).alias("year"),
-                        F.lower(F.trim(F.col("category"))).alias("category")).agg(
-        money_sum(line_turnover()).alias("turnover"))
+    lines = join_sales_calendar(sales, calendar, ["date", "year"])
+    per = product_totals(lines, ["year"], products, ("price", "category"))
+    agg = per.groupBy(F.col("year").cast(T.IntegerType()).alias("year"),
+                      F.lower(F.trim(F.col("category"))).alias("category")).agg(
+        money_sum(group_turnover()).alias("turnover"))
     year_total = F.sum("turnover").over(Window.partitionBy("year"))
-    return per.withColumn("share", F.col("turnover").cast(T.DoubleType())
+    return agg.withColumn("share", F.col("turnover").cast(T.DoubleType())
                           / year_total.cast(T.DoubleType()))
 
-
 def turnover_by_city_location(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Units and turnover per store city and location (trimmed, case and accents kept)."""
-    lines = join_sales_product(join_sales_store(sales, stores, ("city", "location")), products,
-                               ("price",))
+    per = product_totals(sales, ["idStore"], products, ("price",))
+    lines = join_sales_store(per, stores, ("city", "location"))
     return lines.groupBy(F.trim("city").alias("city"), F.trim("location").alias("location")).agg(
-        F.sum("unitsSold").cast(T.LongType()).alias("units"),
-        money_sum(line_turnover()).alias("turnover"))
-
+        F.sum("_units").cast(T.LongType()).alias("units"),
+        money_sum(group_turnover()).alias("turnover"))
 
 def returns_by_store_month(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Returned units (negative unitsSold) and their value per month and store."""
-    returns = sales.where(F.col("unitsSold") < 0)
-    lines = join_sales_star(returns, calendar, products, ["date", "yearMonth"], ("price",))
-    return lines.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idStore").agg(
-        F.count(F.lit(1)).alias("return_lines"),
-        (-F.sum("unitsSold")).cast(T.LongType()).alias("returned_units"),
-        (-F.sum(line_turnover())).cast(MONEY_SUM).alias("returned_value"))
-
+    returns = join_sales_calendar(sales.where(F.col("unitsSold") < 0), calendar, ["date", "yearMonth"])
+    per = product_totals(returns, ["yearMonth", "idStore"], products, ("price",), with_lines=True)
+    return per.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idStore").agg(
+        F.sum("_lines").cast(T.LongType()).alias("return_lines"),
+        (-F.sum("_units")).cast(T.LongType()).alias("returned_units"),
+        (-F.sum(group_turnover())).cast(MONEY_SUM).alias("returned_value"))
 
 # --- stock against recent sales -------------------------------------------
 
