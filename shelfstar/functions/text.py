@@ -38,3 +38,14 @@ def loose_equals(c: str | Column, value: str) -> Column:
 def cut_to(c: str | Column, length: int) -> Column:
     """The first ``length`` characters (code points); NULL stays NULL."""
     return F.substring(_col(c), 1, length)
+
+
+def equals_all(**values) -> Column:
+    """AND of equalities; text values compare ignoring case and trailing spaces."""
+    cond = F.lit(True)
+    for name, value in values.items():
+        if isinstance(value, str):
+            cond = cond & loose_equals(name, value)
+        else:
+            cond = cond & (F.col(name) == F.lit(value))
+    return cond

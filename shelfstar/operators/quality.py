@@ -125,6 +125,19 @@ def evaluate_gates(batch: DataFrame) -> GateResult:
     return GateResult(int(row["rows"]), int(row["empty"] or 0))
 
 
+def quality_batch_not_empty(batch: DataFrame) -> bool:
+    """First strict gate: the batch has at least one row (reads at most one row)."""
+    return not batch.isEmpty()
+
+
+def quality_fields_not_empty(batch: DataFrame) -> bool:
+    """Second strict gate: no row has an empty receipt, unitsSold, idStore or idProduct."""
+    any_empty = F.lit(False)
+    for c in emptiness_flags().values():
+        any_empty = any_empty | c
+    return batch.where(any_empty).isEmpty()
+
+
 def gate_log_rows(result: GateResult, batch_id: int) -> list[tuple]:
     """Check-log rows for the gates run, in order, stopping after the first Fail."""
     rows = []

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfstar.functions.text import basket_key, loose_equals
+from shelfstar.functions.text import basket_key, equals_all, loose_equals
 from shelfstar.operators.star import (join_inventory_star, join_sales_calendar, join_sales_product,
                                       join_sales_star, join_sales_store)
 
@@ -69,6 +69,11 @@ def group_cost() -> Column:
     return (F.col("_units") * F.col("cost")).cast(MONEY_SUM)
 
 
+def filter_equals(df: DataFrame, **values) -> DataFrame:
+    """Rows where every named column equals its value (text ignores case and trailing spaces)."""
+    return df.where(equals_all(**values))
+
+
 def sum_global(df: DataFrame, column: str | Column, alias: str) -> DataFrame:
     """Ungrouped SUM: skips NULLs, one NULL row on empty input."""
     c = F.col(column) if isinstance(column, str) else column

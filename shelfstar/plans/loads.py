@@ -22,10 +22,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfstar.functions.defaults import PRODUCT_DEFAULTS, SALES_DEFAULTS, fill_defaults
 from shelfstar.operators import merge, quality
+from shelfstar.operators.publish import apply_variant, variant_of
 from shelfstar.operators.staging import STAGERS
-from shelfstar.schemas import BUSINESS_COLUMNS, KEYS, TARGET_SCHEMAS, TARGET_TABLES
+from shelfstar.schemas import KEYS, TARGET_SCHEMAS, TARGET_TABLES
 from shelfstar.sources.warehouse import Warehouse
 
 
@@ -43,19 +43,6 @@ REQUIRED_COLUMNS = {
     "calendar": ["datekey"],
 }
 
-POLICIES = {
-    "calendar": merge.CALENDAR_POLICY,
-    "stores": merge.DIMENSION_POLICY,
-    "products": merge.DIMENSION_POLICY,
-    "inventory": merge.DIMENSION_POLICY,
-}
-SALES_POLICIES = {
-    "lenient": merge.SALES_LENIENT_POLICY,
-    "strict": merge.SALES_STRICT_POLICY,
-    "restamp": merge.SALES_RESTAMP_POLICY,
-}
-
-
 @dataclass
 class LoadOutcome:
     batch_id: int
@@ -74,15 +61,6 @@ class LoadOutcome:
         return merge.MergeCounts(self.rows_inserted, self.rows_updated, self.rows_untouched)
 
 
-def prepare_batch(entity: str, batch: DataFrame, policy: str) -> DataFrame:
-    """Defaults the publish step fills before the upsert."""
-    if entity == "products":
-        return fill_defaults(batch, PRODUCT_DEFAULTS)
-    if entity == "sales" and policy in ("lenient", "strict"):
-        return fill_defaults(batch, SALES_DEFAULTS)
-    return batch
-
-
 def stage_batch(wh: Warehouse, entity: str, source: DataFrame, batch_id: int,
                 now: dt.datetime) -> DataFrame:
     """Stage a source extract as one batch and return the staged rows, read back."""
@@ -109,16 +87,14 @@ def check_batch(entity: str, batch: DataFrame) -> int:
 
 
 def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt.datetime,
-            policy: merge.UpsertPolicy) -> tuple[str, merge.MergeCounts]:
-    """Upsert ``batch`` into the current state and write the next state.
+            policy: str = "lenient") -> tuple[str, merge.MergeCounts]:
+    """Upsert one staged batch into the current state and write the next state.
 
     The inserted, updated and untouched counts are observed while the state
     is written, so counting costs no extra pass over the table.
     """
-    target = wh.read_table(entity)
-    id_col = None if entity == "calendar" else "id"
-    merged = merge.upsert(target, batch, KEYS[entity], BUSINESS_COLUMNS[entity], batch_id, now,
-                          policy, id_col=id_col, partition_to=wh.buckets_for(entity))
+    merged = apply_variant(variant_of(entity, policy), wh.read_table(entity), batch, batch_id, now,
+                           partition_to=wh.buckets_for(entity))
     observation = Observation(f"merge_{entity}_{batch_id}")
     observed = merged.observe(observation, *merge.merge_count_columns())
     columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
@@ -151,9 +127,7 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
             wh.append_check_log(outcome.check_log, now)
             if not gates.passed:
                 raise BatchRejected(outcome.check_log[-1][3])
-        upsert_policy = SALES_POLICIES[policy] if entity == "sales" else POLICIES[entity]
-        path, counts = publish(wh, entity, prepare_batch(entity, batch, policy), batch_id, now,
-                               upsert_policy)
+        path, counts = publish(wh, entity, batch, batch_id, now, policy)
     except Exception as exc:
         outcome.message = str(exc).splitlines()[0][:1000] if str(exc) else type(exc).__name__
         wh.append_audit(batch_id, job, "Failed", now, rows_staged=outcome.rows_staged,
@@ -239,13 +213,10 @@ def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
         micros = batch.agg(F.unix_micros(F.max("rowCreated"))).first()[0]
         now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
         check_batch(entity, batch)
-        upsert_policy = SALES_POLICIES[policy] if entity == "sales" else POLICIES[entity]
         current = (wh.read_state(entity, target_path)
                    if target_path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
-        merged = merge.upsert(current, prepare_batch(entity, batch, policy), KEYS[entity],
-                              BUSINESS_COLUMNS[entity], batch_id, now, upsert_policy,
-                              id_col=None if entity == "calendar" else "id",
-                              partition_to=wh.buckets_for(entity))
+        merged = apply_variant(variant_of(entity, policy), current, batch, batch_id, now,
+                               partition_to=wh.buckets_for(entity))
         columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
         target_path = wh.write_state(entity, merged.select(columns), batch_id)
         outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=target_path))

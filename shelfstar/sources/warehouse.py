@@ -119,12 +119,15 @@ class Warehouse:
                 ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
-    def clear_staging(self, entity: str, batch_id: int) -> bool:
-        """Remove one staged batch that this object staged in this run.
+    def clear_staging(self, entity: str, batch_id: int | None = None) -> bool:
+        """Remove one staged batch (or, with no batch id, every batch) that this object staged in this run.
 
         Returns True when a partition was removed. A batch that is absent, or
         that another run staged, is left alone.
         """
+        if batch_id is None:
+            mine = sorted(b for e, b in self._staged_here if e == entity)
+            return any([self.clear_staging(entity, b) for b in mine])
         if (entity, batch_id) not in self._staged_here:
             return False
         p, fs = _hadoop_path(self.spark, self.batch_path(entity, batch_id))
@@ -179,6 +182,19 @@ class Warehouse:
                        f"CLUSTERED BY (`{KEYS[entity]}`) INTO {buckets} BUCKETS LOCATION '{path}'")
         return self.spark.table(name)
 
+    def reset_table(self, entity: str, now: dt.datetime, batch_id: int = 0) -> str:
+        """Make the entity's table empty and typed again.
+
+        An empty state with the declared schema becomes current; earlier
+        states stay on disk, untouched.
+        """
+        empty = self.spark.createDataFrame([], TARGET_SCHEMAS[entity])
+        path = self.write_state(entity, empty, batch_id)
+        self.append_audit(batch_id, f"{entity}_reset", "Succeeded", now,
+                          target_table=TARGET_TABLES[entity], target_path=path, rows_inserted=0,
+                          rows_updated=0)
+        return path
+
     def current_state(self, table: str) -> str | None:
         """Folder of the table's latest successful state, or None for an empty table."""
         audit = self.read_audit()
