@@ -7,8 +7,9 @@ Every load follows the same steps::
     -> upsert into the table's current state -> write the new state
     -> audit row 'Succeeded' naming the state -> clear the staged batch
 
-Each attempt first records a 'Started' audit row. A failure records a
-'Failed' row, keeps the staged batch and raises.
+Each attempt first records a 'Started' audit row, after a 'Failed' row for
+every earlier attempt of the same batch that stopped without an outcome. A
+failure records a 'Failed' row, keeps the staged batch and raises.
 The previous state stays current because only a successful audit row moves
 the table forward, so a rerun of a stopped load with the same batch id and
 ``now`` gives the same table as an uninterrupted run.
@@ -115,6 +116,9 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
     """
     job = job or entity
     outcome = LoadOutcome(batch_id, job, "Failed")
+    for stopped in wh.unfinished_attempts(job, batch_id):
+        wh.append_audit(batch_id, job, "Failed", now, target_table=TARGET_TABLES[entity],
+                        message="stopped before recording an outcome", run_id=stopped)
     wh.append_audit(batch_id, job, "Started", now, target_table=TARGET_TABLES[entity])
     try:
         batch = stage_batch(wh, entity, source, batch_id, now)

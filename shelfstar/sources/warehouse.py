@@ -224,13 +224,21 @@ class Warehouse:
                      rows_staged: int | None = None, rows_inserted: int | None = None,
                      rows_updated: int | None = None, rows_untouched: int | None = None,
                      target_table: str | None = None, target_path: str | None = None,
-                     message: str | None = None) -> None:
+                     message: str | None = None, run_id: str | None = None) -> None:
+        """Append one audit row; ``run_id`` defaults to this object's run."""
         row = (batch_id, job, status, rows_staged, rows_inserted, rows_updated, rows_untouched,
                target_table, target_path, message, now,
-               dt.datetime.now(dt.timezone.utc), self.run_id)
+               dt.datetime.now(dt.timezone.utc), run_id or self.run_id)
         self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.audit_path)
 
+    def unfinished_attempts(self, job: str, batch_id: int) -> list[str]:
+        """Run ids of earlier attempts of a load that started but recorded no outcome."""
+        rows = (self.read_audit().where((F.col("job") == job) & (F.col("batch_id") == batch_id))
+                .groupBy("run_id").agg(F.count_if(F.col("status") != "Started").alias("ended"))
+                .where(F.col("ended") == 0).select("run_id").collect())
+        return sorted(r["run_id"] for r in rows if r["run_id"] != self.run_id)
+
     def write_row_issues(self, issues: DataFrame, batch_id: int) -> None:
         """Replace the row-issue log partition of one batch."""
         (issues.select([F.col(f.name).cast(f.dataType) for f in ROW_ISSUE_LOG_SCHEMA.fields])
