@@ -8,7 +8,7 @@ values themselves through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,21 +51,29 @@ def approx_top_products_by_units(sales: DataFrame, k: int = 20) -> DataFrame:
     return totals.orderBy(F.col("units").desc(), F.col("idProduct").asc()).limit(k)
 
 
-def weekly_units_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 8) -> DataFrame:
+def _complete_weeks(calendar: DataFrame, latest: Column) -> DataFrame:
+    """ISO weeks of the calendar with all seven days on or before ``latest``, newest first ranked."""
+    weeks = (calendar.where(F.col("date") <= latest).groupBy("yearWeek")
+             .agg(F.min("date").alias("week_start"), F.count(F.lit(1)).alias("_days"))
+             .where(F.col("_days") == 7))
+    return weeks.withColumn("_age", F.row_number().over(Window.orderBy(F.col("yearWeek").desc())))
+
+
+def weekly_units_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 8,
+                          history_end: Column | None = None) -> DataFrame:
     """Next week's units per store and product: the mean of the last ``weeks`` ISO weeks.
 
     The history window is the last ``weeks`` complete ISO weeks of the
-    calendar (seven calendar days up to the latest dated sale); a week
-    without sales counts as zero. Pairs with no sale in the window get no forecast. The calendar's
-    week list is bounded by its span, so it is broadcast.
+    calendar (seven calendar days up to the latest dated sale, or up to
+    ``history_end`` when given); a week without sales counts as zero. Pairs
+    with no sale in the window get no forecast. The calendar's week list is
+    bounded by its span, so it is broadcast.
     """
     lines = join_sales_calendar(sales, calendar, ["date", "yearWeek"])
     latest = lines.agg(F.max("date")).scalar()
-    cal_weeks = (calendar.where(F.col("date") <= latest).groupBy("yearWeek")
-                 .agg(F.min("date").alias("week_start"), F.count(F.lit(1)).alias("_days"))
-                 .where(F.col("_days") == 7))
-    ranked = cal_weeks.withColumn("_age", F.row_number().over(
-        Window.orderBy(F.col("yearWeek").desc())))
+    if history_end is not None:
+        latest = F.least(latest, history_end)
+    ranked = _complete_weeks(calendar, latest)
     window_weeks = ranked.where(F.col("_age") <= weeks).select("yearWeek")
     recent = lines.join(F.broadcast(window_weeks), "yearWeek", "inner")
     per_week = recent.groupBy("idStore", "idProduct", "yearWeek").agg(
@@ -83,3 +91,31 @@ def weekly_units_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 8)
         (F.col("_total").cast(T.DoubleType()) / F.lit(float(weeks))).alias("forecast_units"),
         F.col("weeks_with_sales").cast(T.LongType()),
         F.coalesce(F.col("_last_units"), F.lit(0)).cast(T.LongType()).alias("last_week_units"))
+
+
+def weekly_units_forecast_accuracy(sales: DataFrame, calendar: DataFrame, weeks: int = 8) -> DataFrame:
+    """Error of the weekly forecast on the last complete week, held out from its history.
+
+    The forecast is made from the ``weeks`` weeks before the held-out week
+    and compared per (store, product) with the units actually sold in it; a
+    pair missing on either side counts as zero there. One row: the held-out
+    week, pairs compared, actual and forecast units, mean absolute error and
+    weighted absolute percentage error (sum of absolute errors over actual
+    units).
+    """
+    lines = join_sales_calendar(sales, calendar, ["date", "yearWeek"])
+    ranked = _complete_weeks(calendar, lines.agg(F.max("date")).scalar())
+    held = ranked.where(F.col("_age") == 1)
+    held_week = held.select("yearWeek").scalar()
+    history_end = F.date_sub(held.select("week_start").scalar(), 1)
+    forecast = weekly_units_forecast(sales, calendar, weeks, history_end).select(
+        "idStore", "idProduct", "forecast_units")
+    actual = (lines.where(F.col("yearWeek") == held_week).groupBy("idStore", "idProduct")
+              .agg(F.sum("unitsSold").cast(T.DoubleType()).alias("actual_units")))
+    both = forecast.join(actual, ["idStore", "idProduct"], "full_outer").select(
+        F.coalesce("forecast_units", F.lit(0.0)).alias("f"), F.coalesce("actual_units", F.lit(0.0)).alias("a"))
+    return both.agg(
+        F.count(F.lit(1)).alias("pairs"), F.sum("a").alias("actual_units"),
+        F.sum("f").alias("forecast_units"), F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"),
+        (F.sum(F.abs(F.col("f") - F.col("a"))) / F.sum("a")).alias("wape")
+    ).select(held_week.alias("held_out_week"), "*")

@@ -204,6 +204,22 @@ def stock_by_store_product(inventory: DataFrame, stores: DataFrame, products: Da
     return stock_by(inventory, stores, products, ("idStore", "idProduct"))
 
 
+def stock_value_by_store(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Units on hand per store, valued at unit cost and at retail price.
+
+    ``products`` has the load's defaults (missing money is 0.00). Stock is
+    summed per store and product before the product join, so only those
+    partial totals meet the products.
+    """
+    per = (inventory.groupBy("idStore", "idProduct").agg(F.sum("InStock").alias("_units")))
+    priced = join_sales_product(per, products, ("price", "cost"))
+    named = join_sales_store(priced, stores, ("name",))
+    return named.groupBy("idStore", "store_name").agg(
+        F.sum("_units").cast(T.LongType()).alias("stock"),
+        money_sum(group_cost()).alias("stock_at_cost"),
+        money_sum(group_turnover()).alias("stock_at_price"))
+
+
 # --- margin, baskets, rankings -------------------------------------------
 
 def gross_margin_by_month_store(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:

@@ -31,3 +31,8 @@ def approx_top_products_by_units(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.weekly_units_forecast(sales_as_loaded(read_source(spark, folder, "sales")),
                                            read_source(spark, folder, "calendar"))
+
+
+def weekly_units_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.weekly_units_forecast_accuracy(sales_as_loaded(read_source(spark, folder, "sales")),
+                                                    read_source(spark, folder, "calendar"))

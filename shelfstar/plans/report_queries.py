@@ -268,6 +268,21 @@ SELECT idStore, idProduct, SUM(InStock)::BIGINT AS stock FROM {_INVENTORY_STAR_S
 """
 
 
+def stock_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per store valued at unit cost and retail price."""
+    return reports.stock_value_by_store(_inventory(spark, folder), _stores(spark, folder),
+                                        _products(spark, folder))
+
+
+STOCK_VALUE_BY_STORE_SQL = f"""
+SELECT i.idStore, s.name AS store_name, SUM(i.InStock)::BIGINT AS stock,
+       SUM(i.InStock * p.cost)::DECIMAL(38,2) AS stock_at_cost,
+       SUM(i.InStock * p.price)::DECIMAL(38,2) AS stock_at_price
+FROM src_inventory i JOIN src_stores s ON i.idStore = s.id JOIN {_PRODUCTS_SQL} p ON i.idProduct = p.id
+GROUP BY 1, 2
+"""
+
+
 def inventory_star(spark: SparkSession, folder: str) -> DataFrame:
     """Each stock row with its store and product names."""
     rows = join_inventory_star(_inventory(spark, folder), _stores(spark, folder),

@@ -89,3 +89,25 @@ def test_forecast_is_mean_of_last_complete_weeks(spark, small_dir):
     assert set(got) == set(expected)
     for k, v in expected.items():
         assert got[k] == pytest.approx(v)
+
+
+def test_forecast_accuracy_matches_pandas(spark, small_dir):
+    con = duckdb.connect()
+    sales = con.sql(f"SELECT * FROM read_parquet('{small_dir}/src_sales.parquet')").df()
+    cal = con.sql(f"SELECT * FROM read_parquet('{small_dir}/src_calendar.parquet')").df()
+    for c in ("idStore", "idProduct", "unitsSold"):
+        sales[c] = sales[c].fillna(0)
+    lines = sales.merge(cal[["date", "yearWeek"]], on="date")
+    days = cal[cal["date"] <= lines["date"].max()].groupby("yearWeek").size()
+    complete = sorted(days[days == 7].index)
+    held, history = complete[-1], complete[-9:-1]
+    fc = lines[lines["yearWeek"].isin(history)].groupby(["idStore", "idProduct"])["unitsSold"].sum() / 8.0
+    act = lines[lines["yearWeek"] == held].groupby(["idStore", "idProduct"])["unitsSold"].sum().astype(float)
+    both = pd.concat([fc.rename("f"), act.rename("a")], axis=1).fillna(0.0)
+    err = (both["f"] - both["a"]).abs()
+    got = estimate_queries.weekly_units_forecast_accuracy(spark, small_dir).first()
+    assert got["held_out_week"] == held and got["pairs"] == len(both)
+    assert got["actual_units"] == pytest.approx(both["a"].sum())
+    assert got["forecast_units"] == pytest.approx(both["f"].sum())
+    assert got["mae"] == pytest.approx(err.mean())
+    assert got["wape"] == pytest.approx(err.sum() / both["a"].sum())
