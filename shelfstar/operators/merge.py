@@ -62,8 +62,9 @@ def assign_surrogate_keys(rows: DataFrame, order_by: list[Column], start: int |
                           id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number ``rows`` start+1, start+2, ... in ``order_by`` order, in parallel.
 
-    The rows are range-partitioned and sorted on the order, numbered within
-    their partition, and shifted by the row counts of all earlier partitions.
+    The rows (typically keys alone) are range-partitioned and sorted on the
+    order, numbered within their partition, and shifted by the row counts of
+    all earlier partitions.
     The per-partition counts hold one row per partition, so the small window
     that turns them into offsets and the broadcast of the result have a size
     fixed by ``partitions``, not by the data. The numbered rows are
@@ -121,18 +122,27 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, business: list[str], b
     kept_cols.append(F.when(matched, F.lit("updated")).otherwise(F.lit("untouched")).alias(ACTION))
     kept = kept.select(kept_cols)
 
-    fresh = batch.select(F.col(f"`{key}`"), *[F.col(f"`{c}`") for c in business]).join(
-        target.select(key), key, "left_anti")
+    payload = batch.select(F.col(f"`{key}`"), *[F.col(f"`{c}`") for c in business])
     if id_col:
+        # Number the new keys alone, then join the ids back: the payload is
+        # shuffled once, hash-partitioned on the key (into the target's
+        # buckets when given), and the numbering moves only keys.
+        new_keys = batch.select(key).join(target.select(key), key, "left_anti")
         max_id = F.coalesce(target.agg(F.max(id_col)).scalar(), F.lit(0).cast(T.LongType()))
-        fresh = assign_surrogate_keys(fresh, numeric_key_order(key), start=max_id, id_col=id_col)
+        ids = assign_surrogate_keys(new_keys, numeric_key_order(key), start=max_id, id_col=id_col)
+        if partition_to:
+            payload = payload.repartition(partition_to, F.col(f"`{key}`"))
+            ids = ids.repartition(partition_to, F.col(f"`{key}`"))
+        fresh = payload.join(ids, key, "inner")
+    else:
+        fresh = payload.join(target.select(key), key, "left_anti")
+        if partition_to:
+            fresh = fresh.repartition(partition_to, F.col(f"`{key}`"))
     inserted = fresh.select(
         *([F.col(id_col)] if id_col else []), F.col(f"`{key}`"), *[F.col(f"`{c}`") for c in business],
         F.lit(batch_id).cast(T.IntegerType()).alias("rowBatchKey"),
         now_col.alias("rowCreated"), now_col.alias("rowModified"),
         F.lit("inserted").alias(ACTION))
-    if partition_to:
-        inserted = inserted.repartition(partition_to, F.col(f"`{key}`"))
     return kept.unionByName(inserted)
 
 

@@ -94,12 +94,16 @@ def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt
     The inserted, updated and untouched counts are observed while the state
     is written, so counting costs no extra pass over the table.
     """
-    merged = apply_variant(variant_of(entity, policy), wh.read_table(entity), batch, batch_id, now,
-                           partition_to=wh.buckets_for(entity))
+    current = wh.current_state(TARGET_TABLES[entity])
+    target = (wh.read_state(entity, current) if current
+              else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
+    buckets = wh.buckets_for(entity, current or "")
+    merged = apply_variant(variant_of(entity, policy), target, batch, batch_id, now,
+                           partition_to=buckets)
     observation = Observation(f"merge_{entity}_{batch_id}")
     observed = merged.observe(observation, *merge.merge_count_columns())
     columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
-    path = wh.write_state(entity, observed.select(columns), batch_id)
+    path = wh.write_state(entity, observed.select(columns), batch_id, buckets)
     got = observation.get
     return path, merge.MergeCounts(int(got["inserted"]), int(got["updated"]), int(got["untouched"]))
 
@@ -219,10 +223,11 @@ def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
         check_batch(entity, batch)
         current = (wh.read_state(entity, target_path)
                    if target_path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
+        buckets = wh.buckets_for(entity, target_path or "")
         merged = apply_variant(variant_of(entity, policy), current, batch, batch_id, now,
-                               partition_to=wh.buckets_for(entity))
+                               partition_to=buckets)
         columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
-        target_path = wh.write_state(entity, merged.select(columns), batch_id)
+        target_path = wh.write_state(entity, merged.select(columns), batch_id, buckets)
         outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=target_path))
     if target_path:
         last = batch_ids[-1]

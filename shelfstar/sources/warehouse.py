@@ -140,8 +140,9 @@ class Warehouse:
         suffix = f"-buckets{buckets}" if buckets else ""
         return f"{self.root}/tables/{table}/batch{batch_id}-{uuid.uuid4().hex[:12]}{suffix}"
 
-    def buckets_for(self, entity: str) -> int | None:
-        """Bucket count of the entity's next state: that of its current state, else the default.
+    def buckets_for(self, entity: str, current: str | None = None) -> int | None:
+        """Bucket count of the entity's next state: that of ``current`` (None: look up
+        the current state; "": no state yet), else the warehouse default.
 
         Tables keyed by ``rowKey`` are bucketed on it, so an upsert joins the
         batch to the table without shuffling the table. The calendar, a few
@@ -149,17 +150,19 @@ class Warehouse:
         """
         if entity not in BUCKETED:
             return None
-        current = self.current_state(TARGET_TABLES[entity])
+        if current is None:
+            current = self.current_state(TARGET_TABLES[entity])
         return (state_buckets(current) if current else None) or self.buckets
 
-    def write_state(self, entity: str, df: DataFrame, batch_id: int) -> str:
+    def write_state(self, entity: str, df: DataFrame, batch_id: int,
+                    buckets: int | None = None) -> str:
         """Write ``df`` as a new, complete state of the entity's table and return its folder.
 
         A bucketed state is written through a catalog entry that is dropped
         right after the write; the files stay, and the folder name records
         the bucket count so any later session can read the state bucketed.
         """
-        buckets = self.buckets_for(entity)
+        buckets = buckets if buckets is not None else self.buckets_for(entity)
         path = self.new_state_path(TARGET_TABLES[entity], batch_id, buckets)
         if not buckets:
             df.write.mode("errorifexists").parquet(path)
