@@ -220,6 +220,31 @@ def stock_value_by_store(inventory: DataFrame, stores: DataFrame, products: Data
         money_sum(group_turnover()).alias("stock_at_price"))
 
 
+def stock_value_by_product(inventory: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Units on hand per product across stores, valued at unit cost and at retail price.
+
+    Stock rows count when their store and product exist; ``products`` has the
+    load's defaults.
+    """
+    known = inventory.join(stores.select(F.col("id").alias("idStore")), "idStore", "left_semi")
+    per = known.groupBy("idStore", "idProduct").agg(F.sum("InStock").alias("_units"))
+    priced = join_sales_product(per, products, ("name", "price", "cost"))
+    return priced.groupBy("idProduct", "product_name").agg(
+        F.sum("_units").cast(T.LongType()).alias("stock"),
+        money_sum(group_cost()).alias("stock_at_cost"),
+        money_sum(group_turnover()).alias("stock_at_price"))
+
+
+def units_by_weekday_store(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and turnover per ISO weekday (1 Monday .. 7 Sunday) and store, over dated lines."""
+    lines = join_sales_calendar(sales, calendar, ["date"]).withColumn(
+        "weekday", F.extract(F.lit("DAYOFWEEK_ISO"), F.col("date")).cast(T.IntegerType()))
+    per = product_totals(lines, ["weekday", "idStore"], products, ("price",))
+    return per.groupBy("weekday", "idStore").agg(
+        F.sum("_units").cast(T.LongType()).alias("units"),
+        money_sum(group_turnover()).alias("turnover"))
+
+
 # --- margin, baskets, rankings -------------------------------------------
 
 def gross_margin_by_month_store(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:

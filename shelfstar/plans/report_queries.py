@@ -283,6 +283,35 @@ GROUP BY 1, 2
 """
 
 
+def stock_value_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock per product across stores valued at unit cost and retail price."""
+    return reports.stock_value_by_product(_inventory(spark, folder), _stores(spark, folder),
+                                          _products(spark, folder))
+
+
+STOCK_VALUE_BY_PRODUCT_SQL = f"""
+SELECT i.idProduct, p.name AS product_name, SUM(i.InStock)::BIGINT AS stock,
+       SUM(i.InStock * p.cost)::DECIMAL(38,2) AS stock_at_cost,
+       SUM(i.InStock * p.price)::DECIMAL(38,2) AS stock_at_price
+FROM src_inventory i JOIN src_stores s ON i.idStore = s.id JOIN {_PRODUCTS_SQL} p ON i.idProduct = p.id
+GROUP BY 1, 2
+"""
+
+
+def units_by_weekday_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and turnover per ISO weekday and store."""
+    return reports.units_by_weekday_store(_sales(spark, folder), _calendar(spark, folder),
+                                          _products(spark, folder))
+
+
+UNITS_BY_WEEKDAY_STORE_SQL = f"""
+SELECT isodow(s.date)::INTEGER AS weekday, s.idStore, SUM(s.unitsSold)::BIGINT AS units,
+       SUM(s.unitsSold * p.price)::DECIMAL(38,2) AS turnover
+FROM {_SALES_SQL} s JOIN src_calendar c ON s.date = c.date JOIN {_PRODUCTS_SQL} p ON s.idProduct = p.id
+GROUP BY 1, 2
+"""
+
+
 def inventory_star(spark: SparkSession, folder: str) -> DataFrame:
     """Each stock row with its store and product names."""
     rows = join_inventory_star(_inventory(spark, folder), _stores(spark, folder),
