@@ -24,7 +24,6 @@ warehouse object staged it during the current run.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import re
 import uuid
 
@@ -179,11 +178,17 @@ class Warehouse:
         buckets = state_buckets(path)
         if not buckets:
             return self.spark.read.schema(schema).parquet(path)
-        name = "shelfstar_state_" + hashlib.sha1(path.encode()).hexdigest()[:20]
+        # The catalog entry only carries the bucket spec into the resolved
+        # plan; it is dropped at once (an external table: files stay), so no
+        # entry is left behind in a shared metastore.
+        name = f"shelfstar_state_{uuid.uuid4().hex[:16]}"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet "
                        f"CLUSTERED BY (`{KEYS[entity]}`) INTO {buckets} BUCKETS LOCATION '{path}'")
-        return self.spark.table(name)
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def reset_table(self, entity: str, now: dt.datetime, batch_id: int = 0) -> str:
         """Make the entity's table empty and typed again.
