@@ -1,6 +1,6 @@
 """Named approximate reports and the weekly forecast over a folder of source extracts.
 
-Their results are estimates, so they have no reference SQL; the tests check
+Their results are estimates, so they have no DuckDB SQL; the tests check
 them against exact answers within the stated error.
 """
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same rows as that SQL in DuckDB.
+"""Every query with DuckDB SQL beside it gives the same rows as that SQL in DuckDB.
 
 The small sample runs every query; the sample with odd rows (NULLs, repeated
 rows and keys) runs the reports and checks, which read it in full.
