@@ -364,6 +364,22 @@ def returns_by_store_month(sales: DataFrame, calendar: DataFrame, products: Data
         (-F.sum("_units")).cast(T.LongType()).alias("returned_units"),
         (-F.sum(group_turnover())).cast(MONEY_SUM).alias("returned_value"))
 
+def return_rate_by_product_month(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Units sold, units returned and the return rate per month and product, over dated lines.
+
+    Sold units are the positive unitsSold, returned units minus the negative
+    ones; return_rate = returned / sold as a double, NULL when nothing was sold.
+    """
+    lines = join_sales_calendar(sales, calendar, ["date", "yearMonth"])
+    units = F.col("unitsSold")
+    per = lines.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idProduct").agg(
+        F.sum(F.when(units > 0, units).otherwise(0)).cast(T.LongType()).alias("sold_units"),
+        (-F.sum(F.when(units < 0, units).otherwise(0))).cast(T.LongType()).alias("returned_units"))
+    return per.withColumn("return_rate", F.when(
+        F.col("sold_units") > 0,
+        F.col("returned_units").cast(T.DoubleType()) / F.col("sold_units").cast(T.DoubleType())))
+
+
 # --- stock against recent sales -------------------------------------------
 
 def recent_units(sales: DataFrame, days: int = 28) -> DataFrame:

@@ -467,6 +467,21 @@ WHERE s.unitsSold < 0 GROUP BY 1, 2
 """
 
 
+def return_rate_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and returned, and the return rate, per month and product."""
+    return reports.return_rate_by_product_month(_sales(spark, folder), _calendar(spark, folder))
+
+
+RETURN_RATE_BY_PRODUCT_MONTH_SQL = f"""
+SELECT yyyy_mm, idProduct, sold_units, returned_units,
+       CASE WHEN sold_units > 0 THEN returned_units::DOUBLE / sold_units::DOUBLE END AS return_rate
+FROM (SELECT c.yearMonth AS yyyy_mm, s.idProduct,
+             SUM(CASE WHEN s.unitsSold > 0 THEN s.unitsSold ELSE 0 END)::BIGINT AS sold_units,
+             (-SUM(CASE WHEN s.unitsSold < 0 THEN s.unitsSold ELSE 0 END))::BIGINT AS returned_units
+      FROM {_SALES_SQL} s JOIN src_calendar c ON s.date = c.date GROUP BY 1, 2) t
+"""
+
+
 def stock_days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     return reports.stock_days_of_cover(_inventory(spark, folder), read_source(spark, folder, "sales"))
 
