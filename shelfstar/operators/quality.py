@@ -118,10 +118,7 @@ class GateResult:
 
 def evaluate_gates(batch: DataFrame) -> GateResult:
     """Both gates in one pass: the batch's row count and its rows with an empty field."""
-    any_empty = F.lit(False)
-    for c in emptiness_flags().values():
-        any_empty = any_empty | c
-    row = batch.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_empty).alias("empty")).first()
+    row = batch.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_empty_field()).alias("empty")).first()
     return GateResult(int(row["rows"]), int(row["empty"] or 0))
 
 
@@ -132,10 +129,7 @@ def quality_batch_not_empty(batch: DataFrame) -> bool:
 
 def quality_fields_not_empty(batch: DataFrame) -> bool:
     """Second strict gate: no row has an empty receipt, unitsSold, idStore or idProduct."""
-    any_empty = F.lit(False)
-    for c in emptiness_flags().values():
-        any_empty = any_empty | c
-    return batch.where(any_empty).isEmpty()
+    return batch.where(any_empty_field()).isEmpty()
 
 
 def gate_log_rows(result: GateResult, batch_id: int) -> list[tuple]:
@@ -175,17 +169,34 @@ class KeyProfile:
     rows: int
     null_keys: int
     repeated_keys: int
+    empty_rows: int = 0
 
 
-def profile_key(df: DataFrame, key: str) -> KeyProfile:
-    """Row count, NULL keys and repeated keys of a batch in one aggregate job."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+def any_empty_field() -> Column:
+    """True when a line has a field the strict gate counts as empty."""
+    cond = F.lit(False)
+    for c in emptiness_flags().values():
+        cond = cond | c
+    return cond
+
+
+def profile_key(df: DataFrame, key: str, count_empty: bool = False) -> KeyProfile:
+    """Row count, NULL keys and repeated keys of a batch in one aggregate job.
+
+    With ``count_empty`` the same job also counts lines with an empty field,
+    which is what the strict gates need, so they cost no extra pass.
+    """
+    extra = [F.count_if(any_empty_field()).alias("e")] if count_empty else []
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *extra)
     row = per_key.agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col(key).isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("repeated"),
+        *([F.sum("e").alias("empty")] if count_empty else []),
     ).first()
-    return KeyProfile(int(row["rows"] or 0), int(row["null_keys"] or 0), int(row["repeated"] or 0))
+    empty = int(row["empty"] or 0) if count_empty else 0
+    return KeyProfile(int(row["rows"] or 0), int(row["null_keys"] or 0), int(row["repeated"] or 0),
+                      empty)
 
 
 def check_not_null(df: DataFrame, columns: list[str]) -> dict[str, int]:

@@ -69,10 +69,14 @@ def stage_batch(wh: Warehouse, entity: str, source: DataFrame, batch_id: int,
     return wh.read_staging(entity, batch_id)
 
 
-def check_batch(entity: str, batch: DataFrame) -> int:
-    """Refuse a batch with NULL or repeated keys or missing required values; return its size."""
+def check_batch(entity: str, batch: DataFrame, count_empty: bool = False) -> quality.KeyProfile:
+    """Refuse a batch with NULL or repeated keys or missing required values; return its profile.
+
+    ``count_empty`` also counts the lines the strict gates call empty, in the
+    same aggregate.
+    """
     key = KEYS[entity]
-    profile = quality.profile_key(batch, key)
+    profile = quality.profile_key(batch, key, count_empty)
     problems = []
     if profile.null_keys:
         problems.append(f"{profile.null_keys} rows with a NULL {key}")
@@ -84,7 +88,7 @@ def check_batch(entity: str, batch: DataFrame) -> int:
         problems += [f"{n} rows with a NULL {c}" for c, n in nulls.items() if n]
     if problems:
         raise LoadFailed(f"{entity} batch refused: " + "; ".join(problems))
-    return profile.rows
+    return profile
 
 
 def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt.datetime,
@@ -126,11 +130,13 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
     wh.append_audit(batch_id, job, "Started", now, target_table=TARGET_TABLES[entity])
     try:
         batch = stage_batch(wh, entity, source, batch_id, now)
-        outcome.rows_staged = check_batch(entity, batch)
+        strict = entity == "sales" and policy == "strict"
+        profile = check_batch(entity, batch, count_empty=strict)
+        outcome.rows_staged = profile.rows
         if entity == "sales" and policy == "lenient":
             wh.write_row_issues(quality.quality_row_issues(batch, batch_id, now), batch_id)
-        if entity == "sales" and policy == "strict":
-            gates = quality.evaluate_gates(batch)
+        if strict:
+            gates = quality.GateResult(profile.rows, profile.empty_rows)
             outcome.check_log = quality.gate_log_rows(gates, batch_id)
             wh.append_check_log(outcome.check_log, now)
             if not gates.passed:
