@@ -12,22 +12,31 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Stands for a missing id: later than every other document.
 NO_ID = np.iinfo(np.int64).max
 
 
+def shard_count(docs: DataFrame) -> int:
+    """One shard for each task of a shuffle."""
+    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def page_count(docs: DataFrame) -> int:
-    """Pages (and shards) for the session's shuffle width; two for each task even out their sizes."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Two pages for each task of a shuffle, which evens out what tasks get."""
+    return 2 * shard_count(docs)
+
+
+def page_of(id_column: Column, pages: int) -> Column:
+    """Page of a document, by its id."""
+    return F.pmod(F.xxhash64(id_column.cast("long")), F.lit(pages)).cast("int")
 
 
 def in_pages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(page, doc_id, text) of all documents."""
-    page = F.pmod(F.xxhash64(F.col(id_col)), F.lit(page_count(docs))).cast("int")
-    return docs.select(page.alias("page"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return docs.select(page_of(F.col(id_col), page_count(docs)).alias("page"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
 
 def ids_of(table: pa.Table) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.pages import by_shard, ids_of, in_pages, is_in, joined, page_count, runs
+from shelfstar.llm.pages import by_shard, ids_of, in_pages, is_in, joined, runs, shard_count
 from shelfstar.llm.words import Words, gather_spans, hash_windows, split_words
 
 _SHORTEST = 8
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("window must be at least one word")
-    shards = page_count(docs)
+    shards = shard_count(docs)
     pages = in_pages(docs, id_col, text_col)
     lengths = window_lengths(window)
 
@@ -112,9 +112,10 @@ def remove_repeated_passages(
             told &= docs_ > np.repeat(np.minimum.reduceat(docs_, begins), counts)
         order = np.sort(order[told])
         cuts = np.searchsorted(page[order], np.arange(len(sizes) + 1))
+        told_any = np.flatnonzero(np.diff(cuts))
         return pa.table({
-            "page": table["page"],
-            "keys": pa.array([keys[order[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+            "page": table["page"].take(told_any),
+            "keys": pa.array([keys[order[cuts[k] : cuts[k + 1]]].tobytes() for k in told_any], pa.binary()),
         })
 
     def cut(table: pa.Table, known: np.ndarray) -> pa.Table:
