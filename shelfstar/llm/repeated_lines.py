@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm.pages import shard_count
-from shelfstar.llm.repeated_passages import strings
-from shelfstar.llm.words import gather_spans, hash_spans, text_buffer
+from shelfstar.llm.words import gather_spans, hash_spans, strings, text_buffer
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _ORDER = ["key", "doc_id", "position"]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.llm.pages import by_shard, ids_of, in_pages, is_in, joined, runs, shard_count
-from shelfstar.llm.words import Words, gather_spans, hash_windows, split_words
+from shelfstar.llm.words import Words, gather_spans, hash_windows, split_words, strings
 
 _SHORTEST = 8
 _REQUEST = "page int, shard int, keys binary, docs binary"
@@ -190,12 +190,6 @@ def with_layout(column: pa.ChunkedArray, words: Words, keep: np.ndarray) -> pa.A
     return strings(words.data[stays], before[ends] - before[ends - sizes])
 
 
-def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """String array of consecutive UTF-8 texts."""
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes()))
-
-
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts and digest of every document once passages of 13 words found earlier are removed."""
     cut = remove_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))

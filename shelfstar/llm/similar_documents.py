@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.llm.components import connected_components
 from shelfstar.llm.pages import NO_ID, by_shard, ids_of, in_pages, joined, page_count, page_of, runs, shard_count
-from shelfstar.llm.words import gather_spans, hash_windows, mix, split_words
+from shelfstar.llm.words import gather_spans, hash_windows, mix, span_sums, split_words
 
 _SMALL = 48
 _PIVOTS = 8
@@ -65,7 +65,7 @@ def ngram_sets(column: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]
 
 def first_copies(sets: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Smallest id among the texts with the same set; an empty set is nobody's copy."""
-    digest = _sums(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), offsets) ^ _sums(sets, offsets) * np.uint64(3)
+    digest = span_sums(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), offsets) ^ span_sums(sets, offsets) * np.uint64(3)
     sizes = np.diff(offsets)
     order = np.lexsort((ids, sizes, digest))
     same = np.zeros(len(ids), bool)
@@ -75,12 +75,6 @@ def first_copies(sets: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.n
     return out
 
 
-def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Sum of each span, modulo 2**64."""
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
-    return total[offsets[1:]] - total[offsets[:-1]]
-
-
 def rings(largest: int) -> np.ndarray:
     """Largest set size of each ring, up to one that holds ``largest``."""
     out = [1]
@@ -111,7 +105,7 @@ def cell_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.n
         slot = np.repeat(np.arange(len(own)) * parts, sizes[own]) + part.astype(np.int64)
         order = np.argsort(slot, kind="stable")
         filled = np.bincount(slot, minlength=len(own) * parts)
-        sums = _sums(mix(grams ^ np.uint64(0x2545F4914F6CDD1D))[order], np.concatenate([[0], np.cumsum(filled)]))
+        sums = span_sums(mix(grams ^ np.uint64(0x2545F4914F6CDD1D))[order], np.concatenate([[0], np.cumsum(filled)]))
         where = np.tile(np.arange(parts, dtype=np.uint64), len(own)) + np.uint64(ring << 32)
         key = mix(sums + mix(where)).reshape(len(own), parts)
         if spare:

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfstar.llm.pages import by_shard, in_pages, joined, shard_count
-from shelfstar.llm.repeated_passages import strings
-from shelfstar.llm.words import gather_spans, split_words
+from shelfstar.llm.words import gather_spans, split_words, strings
 
 #: Printable letters, digits and signs that normalisation leaves alone but for their case.
 _PLAIN = regex.compile("[!-~¡-įı-ž]+")

@@ -131,3 +131,15 @@ def gather_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
         return data[:0]
     before = np.cumsum(lengths) - lengths
     return data[np.repeat(starts - before, lengths) + np.arange(total)]
+
+
+def span_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of each span, modulo 2**64."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """String array of consecutive UTF-8 texts."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets.tobytes()), pa.py_buffer(data.tobytes()))
