@@ -18,6 +18,7 @@ _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np
 _CHUNK = 1 << 19
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_MARKS = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -89,11 +90,11 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(column: pa.Array | pa.ChunkedArray, fold: bool = False) -> Words:
-    """Split texts into words and hash them; ``fold`` hashes A-Z as a-z."""
+def split_words(column: pa.Array | pa.ChunkedArray, fold: bool = False, marks: bool = True) -> Words:
+    """Split texts into words and hash them; ``fold`` hashes A-Z as a-z, without ``marks`` ASCII punctuation parts words too."""
     data, offsets = text_buffer(column)
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~(_SPACE if marks else _SPACE | _MARKS)[data]
     change = inside[1:] != inside[:-1]
     edges = np.flatnonzero(change)
     starts, ends = edges[::2], edges[1::2]
