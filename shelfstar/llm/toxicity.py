@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.words import split_words
+from shelfstar.llm.words import hash_spans, mix, split_words
 
 _BITS = 20
+_BEGINNINGS = (4, 5)
 
 
 @dataclass
@@ -33,9 +34,17 @@ class Link:
 
 
 def word_codes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word codes of each text, ascending, and the offsets of the texts."""
+    """Distinct codes of each text's words and word beginnings, ascending, and the offsets of the texts.
+
+    Beginnings of four and five bytes stand for words that occur in many forms.
+    """
     words = split_words(column, fold=True, marks=False)
-    pairs = np.unique((words.text_of().astype(np.int64) << _BITS) | (words.hashes >> np.uint64(64 - _BITS)).astype(np.int64))
+    text, hashes = [words.text_of()], [words.hashes]
+    for n in _BEGINNINGS:
+        long = np.flatnonzero(words.ends - words.starts > n)
+        text.append(text[0][long])
+        hashes.append(mix(hash_spans(words.data, words.starts[long], words.starts[long] + n, fold=True) + np.uint64(n)))
+    pairs = np.unique((np.concatenate(text).astype(np.int64) << _BITS) | (np.concatenate(hashes) >> np.uint64(64 - _BITS)).astype(np.int64))
     return (pairs & ((1 << _BITS) - 1)).astype(np.int32), np.searchsorted(pairs >> _BITS, np.arange(len(words.first)))
 
 
