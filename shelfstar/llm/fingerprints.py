@@ -10,6 +10,8 @@ Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,16 +35,24 @@ def _cell(digest: Column, k: int, width: Column | int) -> Column:
     return (F.pmod(F.xxhash64(digest, F.lit(k)), width) + width * k).cast("int")
 
 
+def _with(value: Column, f: Callable[[Column], Column]) -> Column:
+    """``f`` of a value that is worked out once, however often ``f`` uses it."""
+    return F.transform(F.array(value), f)[0]
+
+
 def fingerprint(digest_set: Column, width: int = 4) -> Column:
     """A table of three times ``width`` cells as text: each cell's digest count and exclusive or."""
     placed = F.transform(digest_set, lambda h: F.struct(h.alias("h"), F.array(*[_cell(h, k, width) for k in range(3)]).alias("at")))
 
-    def cell(c: Column) -> Column:
-        own = F.filter(placed, lambda p: F.array_contains(p["at"], c))
+    def cell(own: Column) -> Column:
         bits = F.aggregate(own, F.lit(0).cast("long"), lambda total, p: total.bitwiseXOR(p["h"]))
         return F.concat(F.size(own).cast("string"), F.lit(":"), F.lower(F.hex(bits)))
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), cell), "-")
+    def cells(all_placed: Column) -> Column:
+        held = lambda c: F.filter(all_placed, lambda p: F.array_contains(p["at"], c))
+        return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda c: _with(held(c), cell))
+
+    return F.array_join(_with(placed, cells), "-")
 
 
 def _peeled(cells: Column, width: int) -> Column:
@@ -53,14 +63,18 @@ def _peeled(cells: Column, width: int) -> Column:
         out = F.array_distinct(F.transform(pure, lambda c: F.struct(
             c["h"].alias("h"), c["n"].alias("n"), c["check"].alias("check"), F.array(*[_cell(c["h"], k, width) for k in range(3)]).alias("at")
         )))
-        rest = F.transform(state["left"], lambda c: F.aggregate(
-            F.filter(out, lambda o: F.array_contains(o["at"], c["cell"])), c,
-            lambda s, o: F.struct(
-                s["cell"].alias("cell"), (s["n"] - o["n"]).alias("n"), s["h"].bitwiseXOR(o["h"]).alias("h"), s["check"].bitwiseXOR(o["check"]).alias("check")
-            ),
-        ))
-        rest = F.filter(rest, lambda c: (c["n"] != 0) | (c["h"] != 0))
-        return F.struct(rest.alias("left"), (state["n"] + F.size(out)).alias("n"))
+
+        def take(found: Column) -> Column:
+            rest = F.transform(state["left"], lambda c: F.aggregate(
+                F.filter(found, lambda o: F.array_contains(o["at"], c["cell"])), c,
+                lambda s, o: F.struct(
+                    s["cell"].alias("cell"), (s["n"] - o["n"]).alias("n"), s["h"].bitwiseXOR(o["h"]).alias("h"), s["check"].bitwiseXOR(o["check"]).alias("check")
+                ),
+            ))
+            rest = F.filter(rest, lambda c: (c["n"] != 0) | (c["h"] != 0))
+            return F.struct(rest.alias("left"), (state["n"] + F.size(found)).alias("n"))
+
+        return _with(out, take)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), F.struct(cells.alias("left"), F.lit(0).alias("n")), step)
 

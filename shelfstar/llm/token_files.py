@@ -26,8 +26,8 @@ from shelfstar.llm.pages import NO_ID, shard_count
 from shelfstar.llm.word_tokens import encode, word_tokenizer_file
 from shelfstar.session import fresh_folder
 
-BLOCK_IDS = 4096
-_TOTAL_BITS, _ORDER0_BITS, _SLOT_BITS = 26, 20, 12
+BLOCK_IDS = 1024
+_TOTAL_BITS, _ORDER0_BITS, _SLOT_BITS = 26, 20, 10
 _U = np.uint64
 _HALF = _U(32)
 _LOW = _U(0xFFFFFFFF)
