@@ -208,36 +208,37 @@ def _sized(table: pa.Table, n: int) -> pa.Table:
     })
 
 
-def _sent(table: pa.Table, regions: pa.Table, n: int, bins: int, block: int) -> pa.Table:
-    """Sets of a page's documents that lie in regions, once for each pair of blocks that joins them."""
+def _sent(table: pa.Table, regions: pa.Table, bins: int, block: int) -> pa.Table:
+    """Texts of a page's documents that lie in regions, once for each pair of blocks that joins them.
+
+    A text takes less room than the hashes of its n-grams.
+    """
     where = dict(zip(regions["node"].to_pylist(), zip(regions["component"].to_pylist(), regions["size"].to_pylist(), strict=True), strict=True))
     table = table.filter(pa.array([x in where for x in table["doc_id"].to_pylist()], pa.bool_()))
-    ids = table["doc_id"].to_pylist()
-    sets, offsets = ngram_sets(table["text"], n)
     rows = []
-    for k, doc in enumerate(ids):
+    for doc, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True):
         region, size = where[doc]
         blocks = -(-size // block)
         own = int(mix(np.array([doc], np.int64).view(np.uint64))[0]) % blocks
         for other in range(blocks):
             pair = min(own, other) * blocks + max(own, other)
             if other != own or blocks == 1 or own == 0:
-                rows.append((hash((region, pair)) % bins, region, pair, doc, sets[offsets[k] : offsets[k + 1]].tobytes()))
-    names = ("bin", "region", "pair", "doc_id", "grams")
-    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                rows.append((hash((region, pair)) % bins, region, pair, doc, text))
+    names = ("bin", "region", "pair", "doc_id", "text")
+    kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string())
     return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds, strict=True))})
 
 
-def _join(table: pa.Table, percent: int) -> pa.Table:
+def _join(table: pa.Table, n: int, percent: int) -> pa.Table:
     """Links that hold the components of each region in the table together."""
     region, pair, docs = (table[x].to_numpy() for x in ("region", "pair", "doc_id"))
-    grams = table["grams"].to_pylist()
+    grams, offsets = ngram_sets(table["text"], n)
     order = np.lexsort((docs, pair, region))
     begins = np.flatnonzero(np.concatenate([[True], (np.diff(region[order]) != 0) | (np.diff(pair[order]) != 0)]))
     links = []
     for a, b in zip(begins, np.append(begins[1:], len(order)), strict=True):
         rows = order[a:b]
-        sets = [np.frombuffer(grams[k], np.uint64) for k in rows]
+        sets = [grams[offsets[k] : offsets[k + 1]] for k in rows]
         found = Region(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])]), percent)
         found.join(np.arange(len(rows)))
         held = found.root != np.arange(len(rows))
@@ -272,10 +273,10 @@ def similar_documents(
     regions = regions.select(page_of(F.col("node"), page_count(docs)).alias("page"), "node", "component", "size")
 
     def sent(table: pa.Table, told: pa.Table) -> pa.Table:
-        return _sent(table, told, n, 4 * shards, block)
+        return _sent(table, told, 4 * shards, block)
 
-    sets = grouped.cogroup(regions.groupBy("page")).applyInArrow(sent, "bin int, region long, pair long, doc_id long, grams binary")
-    links = sets.groupBy("bin").applyInArrow(_of_table(_join, percent=percent), "a long, b long")
+    sets = grouped.cogroup(regions.groupBy("page")).applyInArrow(sent, "bin int, region long, pair long, doc_id long, text string")
+    links = sets.groupBy("bin").applyInArrow(_of_table(_join, n=n, percent=percent), "a long, b long")
     components = connected_components(links)
     sized = grouped.applyInArrow(_of_table(_sized, n=n), "doc_id long, n_shingles long, first long")
     return sized.join(components, F.col("first") == F.col("node"), "left").select(
