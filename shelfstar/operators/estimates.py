@@ -18,7 +18,7 @@ from shelfstar.operators.star import join_sales_calendar, join_sales_star
 
 
 def approx_distinct_baskets_by_store_month(sales: DataFrame, calendar: DataFrame,
-                                           rsd: float = 0.01) -> DataFrame:
+                                           rsd: float = 0.02) -> DataFrame:
     """Estimated distinct baskets per (month, store); ``rsd`` is the relative standard deviation."""
     lines = join_sales_calendar(sales, calendar, ["date", "yearMonth"])
     return lines.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idStore").agg(
@@ -117,5 +117,5 @@ def weekly_units_forecast_accuracy(sales: DataFrame, calendar: DataFrame, weeks:
     return both.agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("a").alias("actual_units"),
         F.sum("f").alias("forecast_units"), F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"),
-        (F.sum(F.abs(F.col("f") - F.col("a"))) / F.sum("a")).alias("wape")
+        F.try_divide(F.sum(F.abs(F.col("f") - F.col("a"))), F.sum("a")).alias("wape")
     ).select(held_week.alias("held_out_week"), "*")

@@ -344,8 +344,9 @@ def category_turnover_share(sales: DataFrame, calendar: DataFrame, products: Dat
                       F.lower(F.trim(F.col("category"))).alias("category")).agg(
         money_sum(group_turnover()).alias("turnover"))
     year_total = F.sum("turnover").over(Window.partitionBy("year"))
-    return agg.withColumn("share", F.col("turnover").cast(T.DoubleType())
-                          / year_total.cast(T.DoubleType()))
+    return agg.withColumn("share", F.try_divide(F.col("turnover").cast(T.DoubleType()),
+                                                year_total.cast(T.DoubleType())))
+
 
 def turnover_by_city_location(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Units and turnover per store city and location (trimmed, case and accents kept)."""

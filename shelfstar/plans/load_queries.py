@@ -335,7 +335,8 @@ def sales_star_wide(spark: SparkSession, folder: str) -> DataFrame:
                      products_as_loaded(read_source(spark, folder, "products")),
                      read_source(spark, folder, "stores"))
     path = f"{fresh_folder(spark, 'sales_star_wide')}/sales_wide"
-    rows.repartition("yyyy_mm").write.partitionBy("yyyy_mm").parquet(path)
+    # rebalancing gathers a month's rows but lets adaptive execution split a large month
+    rows.hint("rebalance", "yyyy_mm").write.partitionBy("yyyy_mm").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -87,7 +87,9 @@ def check_batch(entity: str, batch: DataFrame, count_empty: bool = False) -> qua
         nulls = quality.check_not_null(batch, required)
         problems += [f"{n} rows with a NULL {c}" for c, n in nulls.items() if n]
     if problems:
-        raise LoadFailed(f"{entity} batch refused: " + "; ".join(problems))
+        refused = LoadFailed(f"{entity} batch refused: " + "; ".join(problems))
+        refused.rows_staged = profile.rows
+        raise refused
     return profile
 
 
@@ -101,7 +103,7 @@ def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt
     current = wh.current_state(TARGET_TABLES[entity])
     target = (wh.read_state(entity, current) if current
               else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
-    buckets = wh.buckets_for(entity, current or "")
+    buckets = wh.buckets_for(entity)
     merged = apply_variant(variant_of(entity, policy), target, batch, batch_id, now,
                            partition_to=buckets)
     observation = Observation(f"merge_{entity}_{batch_id}")
@@ -113,7 +115,7 @@ def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt
 
 
 def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.datetime,
-         policy: str = "lenient", job: str | None = None) -> LoadOutcome:
+         policy: str = "lenient", job: str | None = None, note: str | None = None) -> LoadOutcome:
     """Load one source extract as batch ``batch_id`` into the entity's table.
 
     ``policy`` matters for sales only: 'lenient' logs bad lines and loads
@@ -121,13 +123,22 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
     'restamp' upserts without checks or defaults and moves matched rows to
     the new batch. Raises LoadFailed (BatchRejected for a gate) after
     recording the failure.
+
+    A batch that already succeeded with the same ``now`` since the table was
+    last reset is not applied again, so rerunning it never undoes later
+    batches; the recorded outcome comes back. ``note`` is kept in the audit.
     """
     job = job or entity
+    done = wh.recorded_success(job, batch_id, now, TARGET_TABLES[entity])
+    if done is not None:
+        counts = {c: done[c] for c in ("rows_staged", "rows_inserted", "rows_updated", "rows_untouched")}
+        wh.append_audit(batch_id, job, "Succeeded", now, message=note or "already loaded", **counts)
+        return LoadOutcome(batch_id, job, "Succeeded", target_path=done["target_path"], **counts)
     outcome = LoadOutcome(batch_id, job, "Failed")
     for stopped in wh.unfinished_attempts(job, batch_id):
         wh.append_audit(batch_id, job, "Failed", now, target_table=TARGET_TABLES[entity],
                         message="stopped before recording an outcome", run_id=stopped)
-    wh.append_audit(batch_id, job, "Started", now, target_table=TARGET_TABLES[entity])
+    wh.append_audit(batch_id, job, "Started", now, target_table=TARGET_TABLES[entity], message=note)
     try:
         batch = stage_batch(wh, entity, source, batch_id, now)
         strict = entity == "sales" and policy == "strict"
@@ -143,7 +154,8 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
                 raise BatchRejected(outcome.check_log[-1][3])
         path, counts = publish(wh, entity, batch, batch_id, now, policy)
     except Exception as exc:
-        outcome.message = str(exc).splitlines()[0][:1000] if str(exc) else type(exc).__name__
+        outcome.message = str(exc) or type(exc).__name__
+        outcome.rows_staged = getattr(exc, "rows_staged", outcome.rows_staged)
         wh.append_audit(batch_id, job, "Failed", now, rows_staged=outcome.rows_staged,
                         rows_inserted=0, rows_updated=0, target_table=TARGET_TABLES[entity],
                         message=outcome.message)
@@ -157,7 +169,7 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
     wh.append_audit(batch_id, job, "Succeeded", now, rows_staged=outcome.rows_staged,
                     rows_inserted=counts.inserted, rows_updated=counts.updated,
                     rows_untouched=counts.untouched, target_table=TARGET_TABLES[entity],
-                    target_path=path)
+                    target_path=path, message=note)
     wh.clear_staging(entity, batch_id)
     return outcome
 
@@ -225,11 +237,14 @@ def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
     for batch_id in batch_ids:
         batch = wh.read_staging(entity, batch_id)
         micros = batch.agg(F.unix_micros(F.max("rowCreated"))).first()[0]
+        if micros is None:  # an empty batch changes nothing
+            outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=target_path))
+            continue
         now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
         check_batch(entity, batch)
         current = (wh.read_state(entity, target_path)
                    if target_path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
-        buckets = wh.buckets_for(entity, target_path or "")
+        buckets = wh.buckets_for(entity)
         merged = apply_variant(variant_of(entity, policy), current, batch, batch_id, now,
                                partition_to=buckets)
         columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]

@@ -27,9 +27,8 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfstar.schemas import (AUDIT_SCHEMA, CHECK_LOG_SCHEMA, KEYS, ROW_ISSUE_LOG_SCHEMA,
                                STAGING_SCHEMAS, TARGET_SCHEMAS, TARGET_TABLES)
@@ -139,19 +138,15 @@ class Warehouse:
         suffix = f"-buckets{buckets}" if buckets else ""
         return f"{self.root}/tables/{table}/batch{batch_id}-{uuid.uuid4().hex[:12]}{suffix}"
 
-    def buckets_for(self, entity: str, current: str | None = None) -> int | None:
-        """Bucket count of the entity's next state: that of ``current`` (None: look up
-        the current state; "": no state yet), else the warehouse default.
+    def buckets_for(self, entity: str) -> int | None:
+        """Bucket count of the entity's next state: the warehouse's own, so that a table
+        that has grown is bucketed anew by its next write.
 
         Tables keyed by ``rowKey`` are bucketed on it, so an upsert joins the
         batch to the table without shuffling the table. The calendar, a few
         thousand days, is not bucketed.
         """
-        if entity not in BUCKETED:
-            return None
-        if current is None:
-            current = self.current_state(TARGET_TABLES[entity])
-        return (state_buckets(current) if current else None) or self.buckets
+        return self.buckets if entity in BUCKETED else None
 
     def write_state(self, entity: str, df: DataFrame, batch_id: int,
                     buckets: int | None = None) -> str:
@@ -219,6 +214,17 @@ class Warehouse:
         return self.read_state(entity, path)
 
     # logs and audit -----------------------------------------------------
+    def recorded_success(self, job: str, batch_id: int, now: dt.datetime, table: str) -> Row | None:
+        """Audit row of this load's success with the same ``now``, unless its table was reset since."""
+        audit = self.read_audit().where((F.col("status") == "Succeeded"))
+        found = (audit.where((F.col("job") == job) & (F.col("batch_id") == batch_id) & (F.col("now") == F.lit(now)))
+                 .orderBy(F.col("logged_at").desc()).first())
+        if found is None:
+            return None
+        renewed = F.col("job").endswith("_reset") | F.col("job").endswith("_rebuild")
+        later = audit.where((F.col("target_table") == table) & renewed & (F.col("logged_at") > F.lit(found["logged_at"])))
+        return found if later.isEmpty() else None
+
     @property
     def audit_path(self) -> str:
         return f"{self.root}/audit"
@@ -248,11 +254,10 @@ class Warehouse:
         return sorted(r["run_id"] for r in rows if r["run_id"] != self.run_id)
 
     def write_row_issues(self, issues: DataFrame, batch_id: int) -> None:
-        """Replace the row-issue log partition of one batch."""
+        """Replace the row-issue log partition of one batch, also by no rows."""
         (issues.select([F.col(f.name).cast(f.dataType) for f in ROW_ISSUE_LOG_SCHEMA.fields])
-               .where(F.col("BatchId") == batch_id)
-               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("BatchId").parquet(f"{self.root}/logs/row_issues"))
+               .where(F.col("BatchId") == batch_id).drop("BatchId")
+               .write.mode("overwrite").parquet(f"{self.root}/logs/row_issues/BatchId={batch_id}"))
 
     def read_row_issues(self) -> DataFrame:
         path = f"{self.root}/logs/row_issues"
@@ -271,7 +276,3 @@ class Warehouse:
         if has_data_files(self.spark, path):
             return self.spark.read.schema(CHECK_LOG_SCHEMA).parquet(path)
         return self.spark.createDataFrame([], CHECK_LOG_SCHEMA)
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -2,9 +2,9 @@
 
 ``stream_sales_upsert`` reads new sales files as they arrive (declared
 schema, oldest file first) and loads each micro-batch as one warehouse batch
-with the lenient policy. The micro-batch's epoch fixes its batch id, and a
-batch whose audit row already says 'Succeeded' is skipped, so a restart from
-the checkpoint neither loses nor repeats a delivery. Within one micro-batch
+with the lenient policy. The audit names each delivery by its stream and
+micro-batch, and only a delivery with a success of its own is skipped, so
+neither a restart nor other loads lose or repeat one. Within one micro-batch
 a line id delivered twice keeps its latest delivery (newest file).
 
 ``stream_units_by_day_store`` keeps running totals of units and lines per
@@ -16,6 +16,7 @@ their rows in an output table whose states are written once per epoch.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,24 @@ def latest_delivery(batch: DataFrame) -> DataFrame:
             .select("id", "r.*"))
 
 
-def already_loaded(wh: Warehouse, job: str, batch_id: int) -> bool:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was made."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def batch_for(wh: Warehouse, note: str, first_batch_id: int) -> int | None:
+    """Warehouse batch for the delivery that ``note`` names; None when it is loaded already.
+
+    An attempt that stopped keeps its batch id; a new delivery takes the next free one.
+    """
     audit = wh.read_audit()
-    return audit.where((F.col("job") == job) & (F.col("batch_id") == batch_id)
-                       & (F.col("status") == "Succeeded")).limit(1).count() > 0
+    known = audit.where(F.col("message") == note).groupBy("batch_id").agg(F.max(F.col("status") == "Succeeded").alias("done")).collect()
+    if any(r["done"] for r in known):
+        return None
+    if known:
+        return min(r["batch_id"] for r in known)
+    last = audit.agg(F.max("batch_id")).first()[0]
+    return first_batch_id if last is None else max(first_batch_id, last + 1)
 
 
 def stream_sales_upsert(spark: SparkSession, input_folder: str, warehouse_root: str,
@@ -69,13 +84,14 @@ def stream_sales_upsert(spark: SparkSession, input_folder: str, warehouse_root:
         F.col("_metadata.file_path").alias("_file"))
 
     def load_micro_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = first_batch_id + int(epoch_id)
-        if already_loaded(wh, job, batch_id):
+        note = f"stream {stream_id(spark, checkpoint)} delivery {int(epoch_id)}"
+        batch_id = batch_for(wh, note, first_batch_id)
+        if batch_id is None:
             return
         deliveries = latest_delivery(batch)
         if deliveries.isEmpty():
             return
-        loads.load(wh, "sales", deliveries, batch_id, dt.datetime.now(dt.timezone.utc), job=job)
+        loads.load(wh, "sales", deliveries, batch_id, dt.datetime.now(dt.timezone.utc), job=job, note=note)
 
     writer = (stream.writeStream.foreachBatch(load_micro_batch)
               .option("checkpointLocation", checkpoint))
@@ -95,10 +111,11 @@ UNITS_STATE_SCHEMA = T.StructType([
 
 
 class TotalsTable:
-    """An output table of running totals, one complete state folder per epoch.
+    """An output table of running totals, one complete state folder per epoch of a stream.
 
-    ``epoch=<n>.<attempt>`` holds the totals after micro-batch ``n``. A
-    replayed epoch writes a new attempt folder from the state of the epoch
+    ``epoch=<turn>-<n>.<stream>.<attempt>`` holds the totals after micro-batch
+    ``n`` of the ``turn``-th stream that writes to the folder; a stream with a
+    new checkpoint counts from the start and so begins a new turn. A replayed epoch writes a new attempt folder from the state of the epoch
     before, so every attempt of an epoch holds the same rows and nothing is
     overwritten. Readers take the newest complete epoch.
     """
@@ -106,8 +123,8 @@ class TotalsTable:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
         self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), keys, schema
 
-    def epochs(self) -> list[tuple[int, str]]:
-        """Complete epoch folders as (epoch, folder name), oldest first."""
+    def epochs(self) -> list[tuple[int, int, str, str]]:
+        """Complete states as (turn, epoch, stream, folder name), oldest first."""
         p, fs = _hadoop_path(self.spark, self.root)
         if not fs.exists(p):
             return []
@@ -116,23 +133,36 @@ class TotalsTable:
         for status in fs.listStatus(p):
             name = status.getPath().getName()
             if name.startswith("epoch=") and fs.exists(hadoop_path(status.getPath(), "_SUCCESS")):
-                done.append((int(name[len("epoch="):].split(".", 1)[0]), name))
+                place, stream, _ = name[len("epoch="):].split(".")
+                turn, epoch = map(int, place.split("-"))
+                done.append((turn, epoch, stream, name))
         return sorted(done)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        epochs = [e for e in self.epochs() if before is None or e[0] < before]
+    def read(self) -> DataFrame:
+        """The newest totals."""
+        return self._state(self.epochs())
+
+    def _state(self, epochs: list[tuple[int, int, str, str]]) -> DataFrame:
         if not epochs:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{epochs[-1][1]}")
-
-    def apply(self, changed: DataFrame, epoch_id: int) -> None:
-        if changed.isEmpty():
-            return
-        previous = self.read(before=epoch_id)
-        kept = previous.join(changed.select(*self.keys), self.keys, "left_anti")
-        state = kept.unionByName(changed.select(*[f.name for f in self.schema.fields]))
-        state.write.mode("errorifexists").parquet(
-            f"{self.root}/epoch={epoch_id:012d}.{uuid.uuid4().hex[:12]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{epochs[-1][3]}")
+
+    def apply(self, changed: DataFrame, stream: str, epoch_id: int) -> None:
+        """Replace the changed rows of a stream's totals."""
+        changed = changed.persist()  # the stateful aggregate behind it must run once
+        try:
+            if changed.isEmpty():
+                return
+            every = self.epochs()
+            own = [e for e in every if e[2] == stream]
+            turn = own[0][0] if own else (every[-1][0] + 1 if every else 0)
+            previous = self._state([e for e in own if e[1] < epoch_id])
+            kept = previous.join(changed.select(*self.keys), self.keys, "left_anti")
+            state = kept.unionByName(changed.select(*[f.name for f in self.schema.fields]))
+            state.write.mode("errorifexists").parquet(
+                f"{self.root}/epoch={turn:06d}-{epoch_id:012d}.{stream}.{uuid.uuid4().hex[:12]}")
+        finally:
+            changed.unpersist()
 
 
 def stream_units_by_day_store(spark: SparkSession, input_folder: str, output_root: str,
@@ -150,7 +180,7 @@ def stream_units_by_day_store(spark: SparkSession, input_folder: str, output_roo
                    F.count(F.lit(1)).alias("lines")))
 
     def upsert_totals(changed: DataFrame, epoch_id: int) -> None:
-        table.apply(changed, int(epoch_id))
+        table.apply(changed, stream_id(spark, checkpoint), int(epoch_id))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(upsert_totals)
               .option("checkpointLocation", checkpoint))
