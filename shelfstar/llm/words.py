@@ -127,11 +127,18 @@ def hash_windows(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def gather_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The elements of all spans, one span after the other."""
-    total = int(lengths.sum())
-    if not total:
-        return data[:0]
-    before = np.cumsum(lengths) - lengths
-    return data[np.repeat(starts - before, lengths) + np.arange(total)]
+    ends = np.cumsum(lengths)
+    out = np.empty(int(ends[-1]) if len(ends) else 0, data.dtype)
+    i = done = 0
+    while i < len(ends):  # an index over all elements at once would take eight times the room of a text
+        j = max(int(np.searchsorted(ends, done + _CHUNK, "right")), i + 1)
+        before = ends[i:j] - lengths[i:j]
+        index = np.repeat(starts[i:j] - before, lengths[i:j])
+        index += np.arange(done, done + len(index))
+        np.take(data, index, out=out[done : done + len(index)])
+        done += len(index)
+        i = j
+    return out
 
 
 def span_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
