@@ -6,11 +6,14 @@ n-grams in which two sets differ are metrics, and the join prunes by both:
 1. Rings. A set's difference from the empty set is its size. By the triangle
    inequality two similar sets lie in one ring of sizes or near the edge
    between two, so sets near a ring's lower edge are copied up into it.
-2. Cells. A ring's n-grams are dealt by a hash into more parts than two similar
-   sets can differ in, so two such sets agree wholly in one part at least. Sets
-   that agree in a part share a cell, and chained cells make up a region.
-   (Against sampled documents as pivots nearly all documents lie at distances
-   of 0.95 to 1, where no cell would be smaller than the whole.)
+2. Cells. A ring's n-grams are dealt by a hash into parts, more than twice as
+   many as two similar sets can differ in. With ``most`` the largest number of
+   parts that can differ, two such sets share one of the ``most`` + 1 parts that
+   fewest documents hold. Sets that share such a part share a cell, and chained
+   cells make up a region. Counting first keeps passages that many documents
+   quote from making cells. (Against sampled documents as pivots nearly all
+   documents lie at distances of 0.95 to 1, where no cell would be smaller than
+   the whole.)
 3. Pivots. Within a region distances do tell sets apart. Pivots divide it into
    Voronoi cells; a set that is up to twice the join distance farther from
    another pivot than from its own is copied to that pivot's cell too, and each
@@ -25,7 +28,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstar.llm.components import connected_components
@@ -34,6 +37,8 @@ from shelfstar.llm.words import gather_spans, hash_windows, mix, span_sums, spli
 
 _SMALL = 48
 _PIVOTS = 8
+_PARTS = 16  # few n-grams in fewer parts would often leave nearly all of them empty
+_EMPTY = 255  # parts without n-grams come last
 
 
 def ngram_sets(column: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,14 +88,13 @@ def rings(largest: int) -> np.ndarray:
     return np.array(out)
 
 
-def cell_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the cells that each set falls in, and the set's index for each key.
+def parts_of(sets: np.ndarray, offsets: np.ndarray, percent: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Each ring's sets, the keys of their parts (one row a set), which parts hold n-grams, and how many to share a cell by.
 
-    Sets in one ring differ in at most ``most`` n-grams if they are similar.
-    With 2 * spare parts more than that, each set can leave out the ``spare``
-    parts that hold fewest of its n-grams, and one shared cell still remains.
+    Similar sets in one ring differ in ``most`` n-grams, so in ``most`` parts, at most.
+    In any order of keys that all sets follow, the first ``most`` + 1 keys of both have one in common.
     """
-    keys, owners = [], []
+    out = []
     sizes = np.diff(offsets)
     ends = rings(int(sizes.max(initial=1)) * 100 // percent + 1)
     for ring, (below, top) in enumerate(zip([0, *ends[:-1]], ends, strict=True)):
@@ -98,8 +102,7 @@ def cell_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.n
         if not len(own):
             continue
         most = int(2 * top * (100 - percent) // (100 + percent))
-        spare = (most + 1) // 16
-        parts = most + 1 + 2 * spare
+        parts = max(2 * most + 1, _PARTS)
         grams = gather_spans(sets, offsets[own], sizes[own])
         part = (mix(grams + np.uint64(ring)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         slot = np.repeat(np.arange(len(own)) * parts, sizes[own]) + part.astype(np.int64)
@@ -107,15 +110,8 @@ def cell_keys(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.n
         filled = np.bincount(slot, minlength=len(own) * parts)
         sums = span_sums(mix(grams ^ np.uint64(0x2545F4914F6CDD1D))[order], np.concatenate([[0], np.cumsum(filled)]))
         where = np.tile(np.arange(parts, dtype=np.uint64), len(own)) + np.uint64(ring << 32)
-        key = mix(sums + mix(where)).reshape(len(own), parts)
-        if spare:
-            full = np.argsort(filled.reshape(len(own), parts), axis=1, kind="stable")[:, spare:]
-            key = np.take_along_axis(key, full, axis=1)
-        keys.append(key.ravel())
-        owners.append(np.repeat(own, key.shape[1]))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        out.append((own, mix(sums + mix(where)).reshape(len(own), parts), filled.reshape(len(own), parts) > 0, most + 1))
+    return out
 
 
 class Region:
@@ -167,44 +163,91 @@ class Region:
                 self.link(one, others, self.shared(one, others))
 
 
+class Page:
+    """A page's n-gram sets, and the parts of the distinct ones among them."""
+
+    def __init__(self, table: pa.Table, n: int, percent: int):
+        self.ids = ids_of(table)
+        sets, offsets = ngram_sets(table["text"], n)
+        self.sizes = np.diff(offsets)
+        self.first = first_copies(sets, offsets, self.ids)
+        self.distinct = np.flatnonzero((self.first == self.ids) & (self.ids != NO_ID))
+        sizes = self.sizes[self.distinct]
+        sets = gather_spans(sets, offsets[self.distinct], sizes)
+        self.rings = parts_of(sets, np.concatenate([[0], np.cumsum(sizes)]), percent)
+        held = [keys[full] for _, keys, full, _ in self.rings]
+        self.keys, self.at, self.counts = np.unique(
+            np.concatenate(held) if held else np.zeros(0, np.uint64), return_inverse=True, return_counts=True
+        )
+
+
 def _ask(table: pa.Table, n: int, percent: int, shards: int) -> pa.Table:
-    """Cells of a page's distinct sets."""
-    ids = ids_of(table)
-    sets, offsets = ngram_sets(table["text"], n)
-    keys, owners = cell_keys(sets, offsets, percent)
-    first = (first_copies(sets, offsets, ids) == ids) & (ids != NO_ID)
-    keys, owners = keys[first[owners]], owners[first[owners]]
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], ids[owners[order]]
-    found, begins = by_shard(keys, shards)
+    """Parts that a page's distinct sets hold, with the number of sets that hold each.
+
+    Half a key is enough within a shard: parts that it takes for one only count as commoner than they are.
+    """
+    page = Page(table, n, percent)
+    found, begins = by_shard(page.keys, shards)
+    halves, counts = page.keys.astype(np.uint32), np.minimum(page.counts, 255).astype(np.uint8)
     spans = list(zip(begins[:-1], begins[1:], strict=True))
     return pa.table({
+        "page": pa.array([table["page"][0].as_py()] * len(found), pa.int32()),
         "shard": pa.array(found, pa.int32()),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-        "docs": pa.array([owners[a:b].tobytes() for a, b in spans], pa.binary()),
+        "keys": pa.array([halves[a:b].tobytes() for a, b in spans], pa.binary()),
+        "counts": pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
     })
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Links from each document of a cell to the cell's smallest."""
-    keys, docs = joined(table["keys"], np.uint64), joined(table["docs"], np.int64)
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    begins = runs(keys)
-    least = np.repeat(docs[begins], np.diff(np.append(begins, len(keys))))
-    links = np.unique(np.stack([docs, least])[:, docs != least], axis=1)
-    return pa.table({"a": links[0], "b": links[1]})
+def _count(table: pa.Table) -> pa.Table:
+    """How common each part is among all pages: 0 if one set holds it, and 8 more for each doubling."""
+    sizes = np.array([len(x) for x in table["counts"].to_pylist()])
+    _, at = np.unique(joined(table["keys"], np.uint32), return_inverse=True)
+    total = np.bincount(at, joined(table["counts"], np.uint8))
+    common = np.minimum(8 * np.log2(total), _EMPTY - 1).astype(np.uint8)[at]
+    ends = np.cumsum(sizes)
+    return pa.table({
+        "page": table["page"],
+        "shard": table["shard"],
+        "common": pa.array([common[a:b].tobytes() for a, b in zip(ends - sizes, ends, strict=True)], pa.binary()),
+    })
+
 
+def _lists(values: np.ndarray, owners: np.ndarray, rows: int) -> pa.Array:
+    """A list for each row, of the values that it owns; owners ascend."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(rows + 1)), pa.int32()), pa.array(values, pa.int64()))
 
-def _sized(table: pa.Table, n: int) -> pa.Table:
-    """Size of each text's set, and the first of its copies in the page."""
-    ids = ids_of(table)
-    sets, offsets = ngram_sets(table["text"], n)
-    first = first_copies(sets, offsets, ids)
+
+def _placed(table: pa.Table, told: pa.Table, n: int, percent: int) -> pa.Table:
+    """Size of each text's set, the first of its copies in the page, and its cells.
+
+    Only the first document of a cell in the page lists the cell; the others name that document as ``near``.
+    """
+    page = Page(table, n, percent)
+    common = joined(told.sort_by("shard")["common"], np.uint8)[page.at]
+    cells, owners, done = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for own, keys, full, share in page.rings:
+        rank = np.full(keys.shape, _EMPTY, np.uint64)
+        rank[full] = common[done : done + np.count_nonzero(full)]
+        done += np.count_nonzero(full)
+        chosen = np.argpartition(rank << np.uint64(56) | keys >> np.uint64(8), share - 1, axis=1)[:, :share]
+        shared = np.take_along_axis(rank, chosen, axis=1) > 0
+        cells.append(np.take_along_axis(keys, chosen, axis=1)[shared])
+        owners.append(np.repeat(page.distinct[own], np.count_nonzero(shared, axis=1)))
+    cells, owners = np.concatenate(cells), np.concatenate(owners)
+    order = np.lexsort((page.ids[owners], cells))
+    cells, owners = cells[order], owners[order]
+    begins = runs(cells)
+    leads = np.zeros(len(cells), bool)
+    leads[begins] = True
+    least = np.repeat(page.ids[owners[begins]], np.diff(np.append(begins, len(cells))))
+    near = np.unique(np.stack([owners[~leads], least[~leads]]), axis=1)
+    order = np.argsort(owners[leads], kind="stable")
     return pa.table({
         "doc_id": table["doc_id"],
-        "n_shingles": pa.array(np.diff(offsets), pa.int64()),
-        "first": pa.array(first, pa.int64(), mask=ids == NO_ID),
+        "n_shingles": pa.array(page.sizes, pa.int64()),
+        "first": pa.array(page.first, pa.int64(), mask=page.ids == NO_ID),
+        "cells": _lists(cells[leads][order].view(np.int64), owners[leads][order], len(page.ids)),
+        "near": _lists(near[1], near[0], len(page.ids)),
     })
 
 
@@ -266,8 +309,19 @@ def similar_documents(
     shards = shard_count(docs)
     pages = in_pages(docs, id_col, text_col)
     grouped = pages.groupBy("page")
-    cells = grouped.applyInArrow(_of_table(_ask, n=n, percent=percent, shards=shards), "shard int, keys binary, docs binary")
-    met = cells.groupBy("shard").applyInArrow(_of_table(_meet), "a long, b long")
+    asked = grouped.applyInArrow(_of_table(_ask, n=n, percent=percent, shards=shards), "page int, shard int, keys binary, counts binary")
+    told = asked.groupBy("shard").applyInArrow(_of_table(_count), "page int, shard int, common binary")
+
+    def place(table: pa.Table, told: pa.Table) -> pa.Table:
+        return _placed(table, told, n, percent)
+
+    placed = grouped.cogroup(told.groupBy("page")).applyInArrow(
+        place, "doc_id long, n_shingles long, first long, cells array<bigint>, near array<bigint>"
+    ).checkpoint()
+    # a cell has one row a page at most
+    cells = placed.select(F.col("doc_id").alias("a"), F.explode("cells").alias("cell"))
+    cells = cells.select("a", F.min("a").over(Window.partitionBy("cell")).alias("b")).where("a != b").distinct()
+    met = cells.union(placed.select("doc_id", F.explode("near")))
     regions = connected_components(met)
     regions = regions.join(regions.groupBy("component").agg(F.count("*").alias("size")), "component")
     regions = regions.select(page_of(F.col("node"), page_count(docs)).alias("page"), "node", "component", "size")
@@ -278,8 +332,7 @@ def similar_documents(
     sets = grouped.cogroup(regions.groupBy("page")).applyInArrow(sent, "bin int, region long, pair long, doc_id long, text string")
     links = sets.groupBy("bin").applyInArrow(_of_table(_join, n=n, percent=percent), "a long, b long")
     components = connected_components(links)
-    sized = grouped.applyInArrow(_of_table(_sized, n=n), "doc_id long, n_shingles long, first long")
-    return sized.join(components, F.col("first") == F.col("node"), "left").select(
+    return placed.join(components, F.col("first") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
 
