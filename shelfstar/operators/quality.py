@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -253,3 +253,19 @@ def duplicate_pairs(inventory: DataFrame) -> DataFrame:
                  F.min("InStock").cast("int").alias("min_stock"),
                  F.max("InStock").cast("int").alias("max_stock"))
             .where(F.col("copies") > 1))
+
+
+def issue_follow_up(log: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per batch and issue of the row-issue log: lines logged, sent again later, repaired and still open.
+
+    ``deliveries`` has the (BatchId, RowKey) of every line of every batch. A
+    line is repaired if the last batch that sent it, a later one, logged no
+    issue for it.
+    """
+    last = deliveries.groupBy("RowKey").agg(F.max("BatchId").alias("_last"))
+    lines = log.withColumn("_last_bad", F.max("BatchId").over(Window.partitionBy("RowKey"))).join(last, "RowKey", "left")
+    resent = F.coalesce(F.col("_last") > F.col("BatchId"), F.lit(False))
+    counts = lines.groupBy("BatchId", "Issue").agg(
+        F.count(F.lit(1)).alias("logged"), F.count_if(resent).alias("resent"),
+        F.count_if(resent & (F.col("_last_bad") < F.col("_last"))).alias("repaired"))
+    return counts.withColumn("still_open", F.col("logged") - F.col("repaired"))

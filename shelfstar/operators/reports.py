@@ -236,13 +236,55 @@ def stock_value_by_product(inventory: DataFrame, stores: DataFrame, products: Da
 
 
 def units_by_weekday_store(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
-    """Units and turnover per ISO weekday (1 Monday .. 7 Sunday) and store, over dated lines."""
+    """Units and turnover per ISO weekday (1 Monday .. 7 Sunday) and store, over dated lines.
+
+    Lines of an unknown product count in the units and add no turnover.
+    """
     lines = join_sales_calendar(sales, calendar, ["date"]).withColumn(
         "weekday", F.extract(F.lit("DAYOFWEEK_ISO"), F.col("date")).cast(T.IntegerType()))
-    per = product_totals(lines, ["weekday", "idStore"], products, ("price",))
-    return per.groupBy("weekday", "idStore").agg(
+    per = lines.groupBy("weekday", "idStore", "idProduct").agg(F.sum("unitsSold").alias("_units"))
+    prices = products.select(F.col("id").alias("idProduct"), "price")
+    return per.join(prices, "idProduct", "left").groupBy("weekday", "idStore").agg(
         F.sum("_units").cast(T.LongType()).alias("units"),
-        money_sum(group_turnover()).alias("turnover"))
+        F.coalesce(money_sum(group_turnover()), F.lit(0).cast(MONEY_SUM)).alias("turnover"))
+
+
+def turnover_and_cost_by_month_store(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, turnover and cost of goods per month and store."""
+    lines = join_sales_calendar(sales, calendar, ["date", "yearMonth"])
+    per = product_totals(lines, ["yearMonth", "idStore"], products, ("price", "cost"))
+    return per.groupBy(F.col("yearMonth").alias("yyyy_mm"), "idStore").agg(
+        F.sum("_units").cast(T.LongType()).alias("units"),
+        money_sum(group_turnover()).alias("turnover"), money_sum(group_cost()).alias("cogs"))
+
+
+def abc_product_classes(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product's turnover, its place in the running share of the total, and class A, B or C.
+
+    Products are ranked by turnover, equal ones by id. Those that begin below
+    80% of the total are A, below 95% B, the rest and those without turnover C.
+    The running total adds up bands of similar turnover first (a few thousand
+    at most), then the products within each band, so no task sorts them all.
+    """
+    units = sales.groupBy(F.col("idProduct").alias("id")).agg(F.sum("unitsSold").alias("_units"))
+    turnover = F.coalesce(F.col("_units") * F.col("price"), F.lit(0)).cast(MONEY_SUM)
+    per = products.join(units, "id", "left").select(F.col("id").alias("idProduct"), turnover.alias("turnover"))
+    per = per.withColumn("_band", F.when(F.col("turnover") > 0, F.floor(64 * F.log2(F.col("turnover").cast(T.DoubleType())))))
+    bands = per.where("_band IS NOT NULL").groupBy("_band").agg(money_sum(F.col("turnover")).alias("_sum"))
+    higher = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.select("_band", F.coalesce(F.sum("_sum").over(higher), F.lit(0)).cast(MONEY_SUM).alias("_before"),
+                         F.sum("_sum").over(Window.partitionBy()).cast(MONEY_SUM).alias("_total"))
+    own = Window.partitionBy("_band").orderBy(F.col("turnover").desc(), "idProduct").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per.where("_band IS NOT NULL").join(F.broadcast(bands), "_band").withColumn(
+        "_upto", (F.col("_before") + F.sum("turnover").over(own)).cast(MONEY_SUM))
+    before = (F.col("_upto") - F.col("turnover")) * 100
+    share = F.try_divide(F.col("_upto").cast(T.DoubleType()), F.col("_total").cast(T.DoubleType()))
+    ranked = ranked.select("idProduct", "turnover", share.alias("cumulative_share"),
+                           F.when(before < F.col("_total") * 80, "A").when(before < F.col("_total") * 95, "B")
+                           .otherwise("C").alias("class"))
+    rest = per.where("_band IS NULL").select(
+        "idProduct", "turnover", F.lit(None).cast(T.DoubleType()).alias("cumulative_share"), F.lit("C").alias("class"))
+    return ranked.union(rest)
 
 
 # --- margin, baskets, rankings -------------------------------------------
@@ -419,3 +461,18 @@ def sold_but_out_of_stock(inventory: DataFrame, sales: DataFrame, days: int = 28
                                                   ["idStore", "idProduct"], "inner")
             .select("idStore", "idProduct", F.col("stock").cast(T.LongType()),
                     F.col("units").cast(T.LongType()).alias("units_28d")))
+
+
+def stock_turnover_by_product(inventory: DataFrame, stores: DataFrame, products: DataFrame, sales: DataFrame,
+                              days: int = 28) -> DataFrame:
+    """Units sold in the recent window against units on hand, per stocked product.
+
+    A low stock_turnover marks a slow mover; it is NULL without stock on hand.
+    """
+    stock = join_inventory_star(inventory, stores, products).groupBy("idProduct").agg(
+        F.sum("InStock").cast(T.LongType()).alias("stock"))
+    units = recent_units(sales, days).groupBy("idProduct").agg(F.sum("units").alias("_units"))
+    sold = F.coalesce(F.col("_units"), F.lit(0)).cast(T.LongType())
+    return stock.join(units, "idProduct", "left").select(
+        "idProduct", "stock", sold.alias("units_28d"),
+        F.when(F.col("stock") > 0, sold.cast(T.DoubleType()) / F.col("stock").cast(T.DoubleType())).alias("stock_turnover"))

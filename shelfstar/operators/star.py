@@ -13,7 +13,10 @@ size at run time) and falls back to a shuffled join when they are larger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,3 +91,28 @@ def join_inventory_star(inventory: DataFrame, stores: DataFrame, products: DataF
     pr = products.select(F.col("id").alias("_pid"), F.col("name").alias("product_name"))
     return (inventory.join(st, inventory["idStore"] == st["_sid"], "inner")
             .join(pr, F.col("idProduct") == pr["_pid"], "inner").drop("_sid", "_pid"))
+
+
+def price_history(extracts: list[tuple[DataFrame, dt.date]]) -> DataFrame:
+    """One row per product and period of unchanged price and cost, from product extracts and their days of effect.
+
+    A product's first values hold from ever on (``valid_from`` is NULL) and its
+    last ones for good (``valid_to`` is NULL); ``valid_to`` is the day after the period.
+    """
+    rows = [products_as_loaded(df).select(F.col("id").alias("idProduct"), F.lit(day).alias("_day"), "price", "cost")
+            for df, day in extracts]
+    by_day = Window.partitionBy("idProduct").orderBy("_day")
+    values = F.struct("price", "cost")
+    changes = reduce(DataFrame.union, rows).withColumn("_old", F.lag(values).over(by_day)).where(
+        F.col("_old").isNull() | (F.col("_old") != values))
+    return changes.select("idProduct", F.when(F.col("_old").isNotNull(), F.col("_day")).alias("valid_from"),
+                          F.lead("_day").over(by_day).alias("valid_to"), "price", "cost")
+
+
+def join_price_history(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales with the price and cost in force on their ``date``."""
+    day = F.col("date")
+    in_force = ((F.col("valid_from").isNull() | (F.col("valid_from") <= day))
+                & (F.col("valid_to").isNull() | (day < F.col("valid_to"))))
+    return sales.join(history.withColumnRenamed("idProduct", "_pid"), (F.col("idProduct") == F.col("_pid")) & in_force
+                      ).drop("_pid", "valid_from", "valid_to")

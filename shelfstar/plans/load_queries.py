@@ -17,9 +17,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.operators import merge
+from shelfstar.operators import merge, quality, reports
 from shelfstar.operators.analysis import sales_star_wide as wide_rows
-from shelfstar.operators.star import products_as_loaded, sales_as_loaded
+from shelfstar.operators.star import (calendar_from_dimension, dimension_by_source_id, join_price_history,
+                                      join_sales_calendar, price_history, products_as_loaded, sales_as_loaded)
 from shelfstar.plans import loads
 from shelfstar.session import fresh_folder
 from shelfstar.sources.files import read_source
@@ -349,3 +350,84 @@ SELECT s.id, s.date, c.yearMonth AS yyyy_mm, st.name AS store_name, st.city, p.n
 FROM src_sales s JOIN src_calendar c ON s.date = c.date JOIN src_products p ON s.idProduct = p.id
 JOIN src_stores st ON s.idStore = st.id
 """
+
+
+def warehouse_turnover_after_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly units, turnover and cost per store from warehouse tables that took both extracts of products and sales."""
+    wh, _, _ = two_batch_sales(spark, folder, "warehouse_turnover_after_updates")
+    loads.load(wh, "calendar", read_source(spark, folder, "calendar"), 1, FIRST_LOAD)
+    loads.load(wh, "products", read_source(spark, folder, "products"), 1, FIRST_LOAD)
+    loads.load(wh, "products", read_source(spark, folder, "products", later=True), 2, SECOND_LOAD)
+    return reports.turnover_and_cost_by_month_store(
+        wh.read_table("sales"), calendar_from_dimension(wh.read_table("calendar")),
+        dimension_by_source_id(wh.read_table("products")))
+
+
+WAREHOUSE_TURNOVER_AFTER_UPDATES_SQL = """
+WITH s AS (SELECT * FROM src_sales_update
+           UNION ALL SELECT * FROM src_sales WHERE id NOT IN (SELECT id FROM src_sales_update)),
+     p AS (SELECT id, price, cost FROM src_products_update
+           UNION ALL SELECT id, price, cost FROM src_products WHERE id NOT IN (SELECT id FROM src_products_update))
+SELECT c.yearMonth AS yyyy_mm, COALESCE(s.idStore, 0) AS idStore, SUM(COALESCE(s.unitsSold, 0))::BIGINT AS units,
+       SUM(COALESCE(s.unitsSold, 0) * COALESCE(p.price, 0))::DECIMAL(38,2) AS turnover,
+       SUM(COALESCE(s.unitsSold, 0) * COALESCE(p.cost, 0))::DECIMAL(38,2) AS cogs
+FROM s JOIN src_calendar c ON s.date = c.date JOIN p ON COALESCE(s.idProduct, 0) = p.id
+GROUP BY 1, 2
+"""
+
+
+def logged_issue_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad sale lines that each of two batches logged, and how many of them the later one repaired."""
+    wh, _, _ = two_batch_sales(spark, folder, "logged_issue_follow_up")
+    sent = [read_source(spark, folder, "sales", later=later).select(
+        F.lit(batch).alias("BatchId"), F.col("id").cast("string").alias("RowKey")) for batch, later in ((1, False), (2, True))]
+    return quality.issue_follow_up(wh.read_row_issues(), sent[0].union(sent[1]))
+
+
+_FIRST_ISSUE_SQL = """CASE WHEN idStore IS NULL OR idStore < 0 THEN 'Invalid idStore'
+            WHEN idProduct IS NULL OR idProduct < 0 THEN 'Invalid idProduct'
+            WHEN receipt IS NULL OR trim(receipt, ' ') = '' THEN 'Invalid receipt'
+            WHEN unitsSold IS NULL OR unitsSold < 0 THEN 'Possible return or invalid unitsSold' END"""
+
+LOGGED_ISSUE_FOLLOW_UP_SQL = f"""
+WITH a AS (SELECT id, {_FIRST_ISSUE_SQL} AS Issue FROM src_sales),
+     b AS (SELECT id, {_FIRST_ISSUE_SQL} AS Issue FROM src_sales_update)
+SELECT 1 AS BatchId, a.Issue, COUNT(*)::BIGINT AS logged, COUNT(b.id)::BIGINT AS resent,
+       COUNT(*) FILTER (WHERE b.id IS NOT NULL AND b.Issue IS NULL)::BIGINT AS repaired,
+       (COUNT(*) - COUNT(*) FILTER (WHERE b.id IS NOT NULL AND b.Issue IS NULL))::BIGINT AS still_open
+FROM a LEFT JOIN b ON a.id = b.id WHERE a.Issue IS NOT NULL GROUP BY 2
+UNION ALL SELECT 2, Issue, COUNT(*), 0, 0, COUNT(*) FROM b WHERE Issue IS NOT NULL GROUP BY 2
+"""
+
+
+def turnover_with_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly units, turnover and cost per product, each sale at the price and cost in force on its date.
+
+    The later product extract takes effect on the day of the second load. The
+    price history is written as a table of its own and read back.
+    """
+    path = fresh_folder(spark, "price-history")
+    price_history([(read_source(spark, folder, "products"), FIRST_LOAD.date()),
+                   (read_source(spark, folder, "products", later=True), SECOND_LOAD.date())]).write.parquet(path)
+    sales = sales_as_loaded(read_source(spark, folder, "sales"))
+    days = join_sales_calendar(sales, read_source(spark, folder, "calendar"), ["date", "yearMonth"]).groupBy(
+        "date", "yearMonth", "idProduct").agg(F.sum("unitsSold").alias("_units"))
+    return join_price_history(days, spark.read.parquet(path)).groupBy(F.col("yearMonth").alias("yyyy_mm"), "idProduct").agg(
+        F.sum("_units").cast("long").alias("units"), reports.money_sum(reports.group_turnover()).alias("turnover"),
+        reports.money_sum(reports.group_cost()).alias("cogs"))
+
+
+TURNOVER_WITH_PRICE_HISTORY_SQL = """
+WITH h AS (SELECT p.id, COALESCE(p.price, 0) AS price, COALESCE(p.cost, 0) AS cost,
+                  COALESCE(u.price, 0) AS new_price, COALESCE(u.cost, 0) AS new_cost, u.id IS NOT NULL AS renewed
+           FROM src_products p LEFT JOIN src_products_update u ON p.id = u.id
+           UNION ALL SELECT id, COALESCE(price, 0), COALESCE(cost, 0), 0, 0, FALSE FROM src_products_update
+           WHERE id NOT IN (SELECT id FROM src_products))
+SELECT c.yearMonth AS yyyy_mm, h.id AS idProduct, SUM(COALESCE(s.unitsSold, 0))::BIGINT AS units,
+       SUM(COALESCE(s.unitsSold, 0) * CASE WHEN renewed AND s.date >= DATE '2024-01-02' THEN new_price ELSE price END
+          )::DECIMAL(38,2) AS turnover,
+       SUM(COALESCE(s.unitsSold, 0) * CASE WHEN renewed AND s.date >= DATE '2024-01-02' THEN new_cost ELSE cost END
+          )::DECIMAL(38,2) AS cogs
+FROM src_sales s JOIN src_calendar c ON s.date = c.date JOIN h ON s.idProduct = h.id
+GROUP BY 1, 2
+"""

@@ -306,8 +306,8 @@ def units_by_weekday_store(spark: SparkSession, folder: str) -> DataFrame:
 
 UNITS_BY_WEEKDAY_STORE_SQL = f"""
 SELECT isodow(s.date)::INTEGER AS weekday, s.idStore, SUM(s.unitsSold)::BIGINT AS units,
-       SUM(s.unitsSold * p.price)::DECIMAL(38,2) AS turnover
-FROM {_SALES_SQL} s JOIN src_calendar c ON s.date = c.date JOIN {_PRODUCTS_SQL} p ON s.idProduct = p.id
+       COALESCE(SUM(s.unitsSold * p.price), 0)::DECIMAL(38,2) AS turnover
+FROM {_SALES_SQL} s JOIN src_calendar c ON s.date = c.date LEFT JOIN {_PRODUCTS_SQL} p ON s.idProduct = p.id
 GROUP BY 1, 2
 """
 
@@ -510,3 +510,40 @@ SELECT st.idStore, st.idProduct, st.stock, u.units AS units_28d
 FROM st JOIN u ON st.idStore = u.idStore AND st.idProduct = u.idProduct
 WHERE st.stock <= 0 AND u.units > 0
 """
+
+
+def abc_product_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class A, B or C of every product by its part in total turnover, to share out shelf space."""
+    return reports.abc_product_classes(read_source(spark, folder, "sales"), _products(spark, folder))
+
+
+ABC_PRODUCT_CLASSES_SQL = f"""
+WITH t AS (SELECT p.id AS idProduct, COALESCE(u.units * p.price, 0)::DECIMAL(30,2) AS turnover
+           FROM {_PRODUCTS_SQL} p LEFT JOIN (SELECT idProduct, SUM(unitsSold)::BIGINT AS units FROM src_sales GROUP BY 1) u
+                ON u.idProduct = p.id),
+     r AS (SELECT *, SUM(turnover) OVER (ORDER BY turnover DESC, idProduct ROWS UNBOUNDED PRECEDING) AS upto,
+                  SUM(turnover) OVER () AS total
+           FROM t WHERE turnover > 0)
+SELECT idProduct, turnover::DECIMAL(38,2) AS turnover, upto::DOUBLE / total::DOUBLE AS cumulative_share,
+       CASE WHEN (upto - turnover) * 100 < total * 80 THEN 'A' WHEN (upto - turnover) * 100 < total * 95 THEN 'B'
+            ELSE 'C' END AS class
+FROM r
+UNION ALL SELECT idProduct, turnover::DECIMAL(38,2), NULL, 'C' FROM t WHERE turnover <= 0
+"""
+
+
+def stock_turnover_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold over the last 28 days against units on hand per product, to find slow movers."""
+    return reports.stock_turnover_by_product(_inventory(spark, folder), _stores(spark, folder), _products(spark, folder),
+                                             read_source(spark, folder, "sales"))
+
+
+STOCK_TURNOVER_BY_PRODUCT_SQL = """
+WITH st AS (SELECT i.idProduct, SUM(i.InStock)::BIGINT AS stock
+            FROM src_inventory i JOIN src_stores s ON i.idStore = s.id JOIN src_products p ON i.idProduct = p.id GROUP BY 1),
+     u AS (SELECT idProduct, SUM(unitsSold) AS units FROM src_sales
+           WHERE date > (SELECT MAX(date) FROM src_sales) - INTERVAL 28 DAY GROUP BY 1)
+SELECT st.idProduct, st.stock, COALESCE(u.units, 0)::BIGINT AS units_28d,
+       CASE WHEN st.stock > 0 THEN COALESCE(u.units, 0)::DOUBLE / st.stock::DOUBLE END AS stock_turnover
+FROM st LEFT JOIN u ON st.idProduct = u.idProduct
+"""
