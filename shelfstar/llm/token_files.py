@@ -173,8 +173,10 @@ def _pack(table: pa.Table, end_id: int) -> pa.Table:
     end = np.uint32(end_id).tobytes()
     coded = [x + end for x in table["ids"].to_pylist()]
     ids = np.frombuffer(b"".join(coded), "<u4")
-    symbols, index, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    frequencies = _scaled(counts)
+    counts = np.bincount(ids)  # no longer than the vocabulary
+    symbols = np.flatnonzero(counts)
+    index = (np.cumsum(counts > 0) - 1)[ids]
+    frequencies = _scaled(counts[symbols])
     blocks = [
         {"n_ids": min(BLOCK_IDS, len(ids) - at), "crc32": zlib.crc32(ids[at : at + BLOCK_IDS].tobytes()), "data": data}
         for at, data in zip(range(0, len(ids), BLOCK_IDS), compress(index, frequencies), strict=True)
