@@ -1,4 +1,4 @@
-"""Approximate reports and the weekly units forecast.
+"""Approximate reports, and forecasts of the units that will be sold.
 
 The approximate reports use Spark's mergeable sketches, which aggregate
 partially on every task: HyperLogLog++ for distinct baskets and a quantile
@@ -8,7 +8,10 @@ values themselves through a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +19,8 @@ from shelfstar.functions.text import basket_key
 from shelfstar.operators.reports import line_turnover
 from shelfstar.operators.star import join_sales_calendar, join_sales_star
 
+log = logging.getLogger(__name__)
+
 
 def approx_distinct_baskets_by_store_month(sales: DataFrame, calendar: DataFrame,
                                            rsd: float = 0.02) -> DataFrame:
@@ -51,71 +56,128 @@ def approx_top_products_by_units(sales: DataFrame, k: int = 20) -> DataFrame:
     return totals.orderBy(F.col("units").desc(), F.col("idProduct").asc()).limit(k)
 
 
-def _complete_weeks(calendar: DataFrame, latest: Column) -> DataFrame:
-    """ISO weeks of the calendar with all seven days on or before ``latest``, newest first ranked."""
-    weeks = (calendar.where(F.col("date") <= latest).groupBy("yearWeek")
-             .agg(F.min("date").alias("week_start"), F.count(F.lit(1)).alias("_days"))
-             .where(F.col("_days") == 7))
-    return weeks.withColumn("_age", F.row_number().over(Window.orderBy(F.col("yearWeek").desc())))
+def _daily_units(lines: DataFrame) -> dict[dt.date, float]:
+    """Units of all stores together, one entry a day."""
+    return {r["date"]: float(r["units"] or 0) for r in lines.where(F.col("date").isNotNull())
+            .groupBy("date").agg(F.sum("unitsSold").alias("units")).collect()}
 
 
-def weekly_units_forecast(sales: DataFrame, calendar: DataFrame, weeks: int = 8,
-                          history_end: Column | None = None) -> DataFrame:
-    """Next week's units per store and product: the mean of the last ``weeks`` ISO weeks.
+def season(daily: dict[dt.date, float], end: dt.date, days: int) -> float:
+    """Sales of the ``days`` days after ``end`` in earlier years, relative to the year around them.
 
-    The history window is the last ``weeks`` complete ISO weeks of the
-    calendar (seven calendar days up to the latest dated sale, or up to
-    ``history_end`` when given); a week without sales counts as zero. Pairs
-    with no sale in the window get no forecast. The calendar's week list is
-    bounded by its span, so it is broadcast.
+    Years are 364 days, so that weekdays match. Without a year of history it is 1.
     """
-    lines = join_sales_calendar(sales, calendar, ["date", "yearWeek"])
-    latest = lines.agg(F.max("date")).scalar()
-    if history_end is not None:
-        latest = F.least(latest, history_end)
-    ranked = _complete_weeks(calendar, latest)
-    window_weeks = ranked.where(F.col("_age") <= weeks).select("yearWeek")
-    recent = lines.join(F.broadcast(window_weeks), "yearWeek", "inner")
-    per_week = recent.groupBy("idStore", "idProduct", "yearWeek").agg(
-        F.sum("unitsSold").alias("units"))
-    last = ranked.where(F.col("_age") == 1)
-    last_label = last.select("yearWeek").scalar()
-    next_start = F.date_add(last.select("week_start").scalar(), 7)
-    next_label = F.format_string("%d-%02d", F.extract(F.lit("YEAROFWEEK"), next_start),
-                                 F.weekofyear(next_start))
-    pairs = per_week.groupBy("idStore", "idProduct").agg(
-        F.sum("units").alias("_total"), F.count(F.lit(1)).alias("weeks_with_sales"),
-        F.sum(F.when(F.col("yearWeek") == last_label, F.col("units"))).alias("_last_units"))
+    def mean(start: dt.date, length: int) -> float:
+        return sum(daily.get(start + dt.timedelta(i), 0.0) for i in range(length)) / length
+
+    first = min(daily, default=end)
+    then, around = 0.0, 0.0
+    start = end + dt.timedelta(1 - 364)
+    while start - dt.timedelta(182) >= first:
+        then += mean(start, days)
+        around += mean(start - dt.timedelta(182), 364)
+        start -= dt.timedelta(364)
+    return then / around if then > 0 and around > 0 else 1.0
+
+
+def expected_units(lines: DataFrame, daily: dict[dt.date, float], end: dt.date, days: int,
+                   half_life: int = 364) -> DataFrame:
+    """Units that each store and product ever sold together will sell in the ``days`` days after ``end``.
+
+    The forecast is the pair's mean daily sales over the whole history, in
+    which a day counts half as much as one ``half_life`` days later, times the
+    season. ``last_units`` are those of the ``days`` days up to ``end``,
+    ``actual_units`` those of the days forecast, where the lines have them.
+    Weights are decimals, so that sums don't depend on the order of rows.
+    """
+    history = (end - min(daily, default=end)).days + 1
+    weights = sum(0.5 ** (age / half_life) for age in range(max(history, 1)))
+    scale = days * season({d: u for d, u in daily.items() if d <= end}, end, days) / weights
+    age = F.datediff(F.lit(end), F.col("date"))
+    weight = F.pow(F.lit(0.5), age / F.lit(float(half_life))).cast(T.DecimalType(10, 9))
+    units = F.col("unitsSold")
+    pairs = lines.where(F.col("date") <= F.lit(end + dt.timedelta(days))).groupBy("idStore", "idProduct").agg(
+        F.sum(F.when(age >= 0, weight * units)).cast(T.DoubleType()).alias("_weighted"),
+        F.sum(F.when((age >= 0) & (age < days), units)).alias("last"),
+        F.sum(F.when(age < 0, units)).alias("actual"))
     return pairs.select(
-        "idStore", "idProduct", next_label.alias("forecast_week"),
-        (F.col("_total").cast(T.DoubleType()) / F.lit(float(weeks))).alias("forecast_units"),
-        F.col("weeks_with_sales").cast(T.LongType()),
-        F.coalesce(F.col("_last_units"), F.lit(0)).cast(T.LongType()).alias("last_week_units"))
+        "idStore", "idProduct",
+        F.greatest(F.coalesce("_weighted", F.lit(0.0)) * F.lit(scale), F.lit(0.0)).alias("forecast_units"),
+        F.coalesce("last", F.lit(0)).cast(T.LongType()).alias("last_units"),
+        F.coalesce("actual", F.lit(0)).cast(T.LongType()).alias("actual_units"))
+
+
+def forecast_error(forecast: DataFrame) -> DataFrame:
+    """How far ``expected_units`` was from the units then sold, over all pairs, in one row.
+
+    ``mae`` is the mean absolute error, ``wape`` the sum of absolute errors
+    over the units sold, and ``repeat_wape`` the same for a forecast that
+    repeats each pair's last units.
+    """
+    def missed(column: str) -> Column:
+        return F.sum(F.abs(F.col(column) - F.col("actual_units")).cast(T.DoubleType()))
 
+    sold = F.sum("actual_units").cast(T.DoubleType())
+    return forecast.agg(
+        F.count(F.lit(1)).alias("pairs"), sold.alias("actual_units"), F.sum("forecast_units").alias("forecast_units"),
+        F.try_divide(missed("forecast_units"), F.count(F.lit(1))).alias("mae"),
+        F.try_divide(missed("forecast_units"), sold).alias("wape"),
+        F.try_divide(missed("last_units"), sold).alias("repeat_wape"))
 
-def weekly_units_forecast_accuracy(sales: DataFrame, calendar: DataFrame, weeks: int = 8) -> DataFrame:
-    """Error of the weekly forecast on the last complete week, held out from its history.
 
-    The forecast is made from the ``weeks`` weeks before the held-out week
-    and compared per (store, product) with the units actually sold in it; a
-    pair missing on either side counts as zero there. One row: the held-out
-    week, pairs compared, actual and forecast units, mean absolute error and
-    weighted absolute percentage error (sum of absolute errors over actual
-    units).
+def _last_sunday(daily: dict[dt.date, float]) -> dt.date:
+    """End of the last ISO week that the sales reach the end of."""
+    latest = max(daily, default=dt.date(2000, 1, 2))
+    return latest - dt.timedelta(latest.isoweekday() % 7)
+
+
+def _week_label(day: dt.date) -> str:
+    year, week, _ = day.isocalendar()
+    return f"{year}-{week:02d}"
+
+
+def weekly_units_forecast(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Units per store and product in the ISO week after the last complete one, from the whole history.
+
+    Every pair ever sold has a row. Lines without a date in the calendar don't count.
+    """
+    lines = join_sales_calendar(sales, calendar, ["date"])
+    daily = _daily_units(lines)
+    end = _last_sunday(daily)
+    return expected_units(lines.where(F.col("date") <= F.lit(end)), daily, end, 7).select(
+        "idStore", "idProduct", F.lit(_week_label(end + dt.timedelta(1))).alias("forecast_week"), "forecast_units",
+        F.col("last_units").alias("last_week_units"))
+
+
+def weekly_units_forecast_accuracy(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Error of the weekly forecast on the last complete week, held out from its history; one row."""
+    lines = join_sales_calendar(sales, calendar, ["date"])
+    daily = _daily_units(lines)
+    end = _last_sunday(daily) - dt.timedelta(7)
+    return forecast_error(expected_units(lines, daily, end, 7)).select(
+        F.lit(_week_label(end + dt.timedelta(1))).alias("held_out_week"), "*")
+
+
+def reorder_proposal(inventory: DataFrame, sales: DataFrame, stores: DataFrame, products: DataFrame,
+                     days: int = 28) -> DataFrame:
+    """Units of each stocked product that a store should order to cover the next ``days`` days of sales.
+
+    One row per known store and product in the inventory. Before it proposes
+    anything, the forecast is tried on the last ``days`` days, and a warning is
+    logged if repeating the days before would have come closer.
     """
-    lines = join_sales_calendar(sales, calendar, ["date", "yearWeek"])
-    ranked = _complete_weeks(calendar, lines.agg(F.max("date")).scalar())
-    held = ranked.where(F.col("_age") == 1)
-    held_week = held.select("yearWeek").scalar()
-    history_end = F.date_sub(held.select("week_start").scalar(), 1)
-    forecast = weekly_units_forecast(sales, calendar, weeks, history_end).select(
-        "idStore", "idProduct", "forecast_units")
-    actual = (lines.where(F.col("yearWeek") == held_week).groupBy("idStore", "idProduct")
-              .agg(F.sum("unitsSold").cast(T.DoubleType()).alias("actual_units")))
-    both = forecast.join(actual, ["idStore", "idProduct"], "full_outer").select(
-        F.coalesce("forecast_units", F.lit(0.0)).alias("f"), F.coalesce("actual_units", F.lit(0.0)).alias("a"))
-    return both.agg(
-        F.count(F.lit(1)).alias("pairs"), F.sum("a").alias("actual_units"),
-        F.sum("f").alias("forecast_units"), F.avg(F.abs(F.col("f") - F.col("a"))).alias("mae"),
-        F.try_divide(F.sum(F.abs(F.col("f") - F.col("a"))), F.sum("a")).alias("wape")
-    ).select(held_week.alias("held_out_week"), "*")
+    daily = _daily_units(sales)
+    latest = max(daily, default=dt.date(2000, 1, 2))
+    error = forecast_error(expected_units(sales, daily, latest - dt.timedelta(days), days)).first()
+    worse = (error["wape"] or 0) > (error["repeat_wape"] or 0)
+    log.log(logging.WARNING if worse else logging.INFO, "held-out error %s of the units sold, %s by repeating the %d days before",
+            error["wape"], error["repeat_wape"], days)
+    known = (inventory.join(stores.select(F.col("id").alias("idStore")).distinct(), "idStore", "left_semi")
+             .join(products.select(F.col("id").alias("idProduct")).distinct(), "idProduct", "left_semi"))
+    stock = known.groupBy("idStore", "idProduct").agg(
+        F.coalesce(F.sum("InStock"), F.lit(0)).cast(T.LongType()).alias("stock"))
+    forecast = expected_units(sales, daily, latest, days).select("idStore", "idProduct", "forecast_units")
+    both = stock.join(forecast, ["idStore", "idProduct"], "left").select(
+        "idStore", "idProduct", "stock", F.coalesce("forecast_units", F.lit(0.0)).alias("forecast_units"))
+    missing = F.ceil(F.col("forecast_units") - F.col("stock"))
+    return both.withColumn("order_units", F.greatest(missing, F.lit(0)).cast(T.LongType()))

@@ -348,18 +348,15 @@ def previous_month(yyyy_mm: Column) -> Column:
 def turnover_month_over_month(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly turnover per store beside the immediately preceding month's, with growth.
 
-    The previous month is found by an equi-join on (store, month - 1) of the
-    monthly totals, so a month without sales gives NULL rather than an older
-    month.
+    The store's last month with sales counts only if it is the month before;
+    after a month without sales there is NULL.
     """
     monthly = turnover_by_period(sales, calendar, products, "month", by=("idStore",))
-    prev = monthly.select(F.col("idStore").alias("_s"), F.col("yyyy_mm").alias("_m"),
-                          F.col("turnover").alias("prev_turnover"))
-    joined = monthly.join(prev, (monthly["idStore"] == prev["_s"])
-                          & (previous_month(monthly["yyyy_mm"]) == prev["_m"]), "left")
-    growth = F.when(F.col("prev_turnover").isNotNull() & (F.col("prev_turnover") != 0),
-                    (F.col("turnover") - F.col("prev_turnover")).cast(T.DoubleType())
-                    / F.col("prev_turnover").cast(T.DoubleType()))
+    w = Window.partitionBy("idStore").orderBy("yyyy_mm")
+    follows = F.lag("yyyy_mm").over(w) == previous_month(F.col("yyyy_mm"))
+    joined = monthly.withColumn("prev_turnover", F.when(follows, F.lag("turnover").over(w)))
+    growth = F.try_divide((F.col("turnover") - F.col("prev_turnover")).cast(T.DoubleType()),
+                          F.col("prev_turnover").cast(T.DoubleType()))
     return joined.select("yyyy_mm", "idStore", "turnover", "prev_turnover", growth.alias("growth"))
 
 

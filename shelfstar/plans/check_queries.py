@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.defaults import PRODUCT_DEFAULTS, SALES_DEFAULTS, fill_defaults
@@ -134,12 +134,10 @@ def quality_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
         staging.stage_sales(read_source(spark, folder, "sales", later=True), 2, SECOND_LOAD),
     ]
     both = batches[0].unionByName(batches[1])
-    sizes = both.groupBy(F.col("rowBatchKey").alias("BatchId")).agg(F.count(F.lit(1)).alias("_rows"))
-    issues = (both.select(F.col("rowBatchKey").alias("BatchId"), quality.first_issue().alias("Issue"))
-              .where(F.col("Issue").isNotNull())
-              .groupBy("BatchId", "Issue").agg(F.count(F.lit(1)).alias("lines")))
-    return issues.join(F.broadcast(sizes), "BatchId").select(
-        "BatchId", "Issue", "lines", (F.col("lines") / F.col("_rows")).alias("share"))
+    counts = (both.groupBy(F.col("rowBatchKey").alias("BatchId"), quality.first_issue().alias("Issue"))
+              .agg(F.count(F.lit(1)).alias("lines")))
+    total = F.sum("lines").over(Window.partitionBy("BatchId"))  # a few issues a batch
+    return counts.withColumn("share", F.col("lines") / total).where(F.col("Issue").isNotNull())
 
 
 QUALITY_ISSUE_SUMMARY_SQL = f"""

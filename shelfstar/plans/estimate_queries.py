@@ -36,3 +36,8 @@ def weekly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_units_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.weekly_units_forecast_accuracy(sales_as_loaded(read_source(spark, folder, "sales")),
                                                     read_source(spark, folder, "calendar"))
+
+
+def reorder_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that cover the next 28 days of sales at every store."""
+    return estimates.reorder_proposal(*(read_source(spark, folder, x) for x in ("inventory", "sales", "stores", "products")))

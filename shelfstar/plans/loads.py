@@ -174,26 +174,6 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
     return outcome
 
 
-def load_calendar(wh, source, batch_id, now):
-    return load(wh, "calendar", source, batch_id, now)
-
-
-def load_stores(wh, source, batch_id, now):
-    return load(wh, "stores", source, batch_id, now)
-
-
-def load_products(wh, source, batch_id, now):
-    return load(wh, "products", source, batch_id, now)
-
-
-def load_inventory(wh, source, batch_id, now):
-    return load(wh, "inventory", source, batch_id, now)
-
-
-def load_sales(wh, source, batch_id, now, policy: str = "lenient"):
-    return load(wh, "sales", source, batch_id, now, policy=policy)
-
-
 AUDIT_COLUMNS = ["batch_id", "job", "status", "rows_staged", "rows_inserted", "rows_updated",
                  "rows_untouched"]
 

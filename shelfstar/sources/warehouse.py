@@ -6,19 +6,23 @@ Layout below the root:
   overwrites only its own partition folder, so a rerun of the same batch
   replaces it instead of doubling it.
 * ``tables/<table>/<state>/`` each published state of a table, written once
-  to a fresh folder and never changed. A reader always sees a complete state.
+  to a fresh folder and never changed. Folder names begin with a number that
+  counts up, so which state is newer doesn't depend on any machine's clock. A reader always sees a complete state.
   Tables keyed by ``rowKey`` are bucketed on it (the folder name records the
   bucket count), so an upsert shuffles only the incoming batch.
 * ``audit/`` one row per load attempt. The current state of a table is the
-  folder named by its latest successful audit row, so a load that stops
+  highest numbered folder of a successful audit row, so a load that stops
   before recording success leaves the previous state in place.
 * ``logs/row_issues/BatchId=<n>/`` the lenient sales row-issue log, one
   partition per batch, replaced when the batch is rerun so each bad line is
   logged once.
 * ``logs/check_log/`` the strict sales check log, appended per gate run.
 
+* ``staging_cleared/`` batches of other runs that were cleared from staging.
+
 Clearing a batch from staging deletes its partition folder only if this
-warehouse object staged it during the current run.
+warehouse object staged it during the current run. The files of another run's
+batch stay; the batch is recorded as cleared and readers skip it.
 """
 
 from __future__ import annotations
@@ -27,12 +31,14 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.schemas import (AUDIT_SCHEMA, CHECK_LOG_SCHEMA, KEYS, ROW_ISSUE_LOG_SCHEMA,
                                STAGING_SCHEMAS, TARGET_SCHEMAS, TARGET_TABLES)
 
+_CLEARED = "entity string, batch_id int, number long, cleared boolean"
+
 # Entities whose tables are bucketed on their key.
 BUCKETED = frozenset({"stores", "products", "sales", "inventory"})
 
@@ -43,6 +49,11 @@ def state_buckets(path: str) -> int | None:
     return int(found.group(1)) if found else None
 
 
+def state_number() -> Column:
+    """Number of the state that an audit row names."""
+    return F.regexp_extract("target_path", r"/state(\d+)-[^/]*$", 1).try_cast("long")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,6 +100,27 @@ class Warehouse:
         (rows.where(F.col("rowBatchKey") == batch_id).drop("rowBatchKey")
              .write.mode("overwrite").parquet(self.batch_path(entity, batch_id)))
         self._staged_here.add((entity, batch_id))
+        if batch_id in self._cleared(entity):
+            self._record_cleared(entity, batch_id, False)
+
+    @property
+    def cleared_path(self) -> str:
+        return f"{self.root}/staging_cleared"
+
+    def _cleared(self, entity: str) -> dict[int, int]:
+        """Batches recorded as cleared and not staged again, with the number of records about each."""
+        if not has_data_files(self.spark, self.cleared_path):
+            return {}
+        rows = (self.spark.read.schema(_CLEARED).parquet(self.cleared_path).where(F.col("entity") == entity)
+                .groupBy("batch_id").agg(F.max("number").alias("n"), F.max_by("cleared", "number").alias("cleared")))
+        return {r["batch_id"]: r["n"] for r in rows.where("cleared").collect()}
+
+    def _record_cleared(self, entity: str, batch_id: int, cleared: bool) -> None:
+        number = 1
+        if has_data_files(self.spark, self.cleared_path):
+            number += self.spark.read.schema(_CLEARED).parquet(self.cleared_path).count()
+        (self.spark.createDataFrame([(entity, batch_id, number, cleared)], _CLEARED).coalesce(1)
+             .write.mode("append").parquet(self.cleared_path))
 
     def batch_path(self, entity: str, batch_id: int) -> str:
         return f"{self.staging_path(entity)}/rowBatchKey={batch_id}"
@@ -101,6 +133,9 @@ class Warehouse:
             df = self.spark.read.schema(schema).parquet(path)
         else:
             df = self.spark.createDataFrame([], schema)
+        cleared = list(self._cleared(entity))
+        if cleared:
+            df = df.where(~F.col("rowBatchKey").isin(cleared))
         if batch_id is not None:
             df = df.where(F.col("rowBatchKey") == batch_id)
         return df
@@ -115,19 +150,21 @@ class Warehouse:
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith("rowBatchKey="):
                 ids.append(int(name.split("=", 1)[1]))
-        return sorted(ids)
+        return sorted(set(ids) - set(self._cleared(entity)))
 
     def clear_staging(self, entity: str, batch_id: int | None = None) -> bool:
-        """Remove one staged batch (or, with no batch id, every batch) that this object staged in this run.
+        """Remove one staged batch or, with no batch id, every batch from staging.
 
-        Returns True when a partition was removed. A batch that is absent, or
-        that another run staged, is left alone.
+        Returns True when there was something to remove. Files are deleted
+        only if this object staged them; other batches are skipped from now on.
         """
         if batch_id is None:
-            mine = sorted(b for e, b in self._staged_here if e == entity)
-            return any([self.clear_staging(entity, b) for b in mine])
+            return any([self.clear_staging(entity, b) for b in self.staged_batches(entity)])
         if (entity, batch_id) not in self._staged_here:
-            return False
+            if batch_id not in self.staged_batches(entity):
+                return False
+            self._record_cleared(entity, batch_id, True)
+            return True
         p, fs = _hadoop_path(self.spark, self.batch_path(entity, batch_id))
         removed = bool(fs.exists(p)) and bool(fs.delete(p, True))
         self._staged_here.discard((entity, batch_id))
@@ -136,7 +173,10 @@ class Warehouse:
     # table states -------------------------------------------------------
     def new_state_path(self, table: str, batch_id: int, buckets: int | None = None) -> str:
         suffix = f"-buckets{buckets}" if buckets else ""
-        return f"{self.root}/tables/{table}/batch{batch_id}-{uuid.uuid4().hex[:12]}{suffix}"
+        p, fs = _hadoop_path(self.spark, f"{self.root}/tables/{table}")
+        names = [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+        number = 1 + max((int(x.group(1)) for x in map(re.compile(r"state(\d+)-").match, names) if x), default=0)
+        return f"{self.root}/tables/{table}/state{number:06d}-batch{batch_id}-{uuid.uuid4().hex[:12]}{suffix}"
 
     def buckets_for(self, entity: str) -> int | None:
         """Bucket count of the entity's next state: the warehouse's own, so that a table
@@ -203,7 +243,7 @@ class Warehouse:
         audit = self.read_audit()
         row = (audit.where((F.col("target_table") == table) & (F.col("status") == "Succeeded")
                            & F.col("target_path").isNotNull())
-               .orderBy(F.col("logged_at").desc()).select("target_path").first())
+               .orderBy(state_number().desc_nulls_last(), F.col("logged_at").desc()).select("target_path").first())
         return row["target_path"] if row else None
 
     def read_table(self, entity: str) -> DataFrame:
@@ -216,13 +256,14 @@ class Warehouse:
     # logs and audit -----------------------------------------------------
     def recorded_success(self, job: str, batch_id: int, now: dt.datetime, table: str) -> Row | None:
         """Audit row of this load's success with the same ``now``, unless its table was reset since."""
-        audit = self.read_audit().where((F.col("status") == "Succeeded"))
+        audit = self.read_audit().where((F.col("status") == "Succeeded") & F.col("target_path").isNotNull())
+        audit = audit.withColumn("state", F.coalesce(state_number(), F.lit(0)))
         found = (audit.where((F.col("job") == job) & (F.col("batch_id") == batch_id) & (F.col("now") == F.lit(now)))
-                 .orderBy(F.col("logged_at").desc()).first())
+                 .orderBy(F.col("state").desc(), F.col("logged_at").desc()).first())
         if found is None:
             return None
         renewed = F.col("job").endswith("_reset") | F.col("job").endswith("_rebuild")
-        later = audit.where((F.col("target_table") == table) & renewed & (F.col("logged_at") > F.lit(found["logged_at"])))
+        later = audit.where((F.col("target_table") == table) & renewed & (F.col("state") > found["state"]))
         return found if later.isEmpty() else None
 
     @property

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import pandas as pd
 import pytest
 
 from oracle import duckdb_rows
+from shelfstar.operators import estimates
 from shelfstar.plans import estimate_queries
 
 BASKETS_SQL = """
@@ -71,43 +74,53 @@ def test_top_products_are_the_twenty_largest(spark, request, folder):
         assert heavy <= set(got)
 
 
-def test_forecast_is_mean_of_last_complete_weeks(spark, small_dir):
-    con = duckdb.connect()
-    sales = con.sql(f"SELECT * FROM read_parquet('{small_dir}/src_sales.parquet')").df()
-    cal = con.sql(f"SELECT * FROM read_parquet('{small_dir}/src_calendar.parquet')").df()
-    sales["idStore"] = sales["idStore"].fillna(0)
-    sales["idProduct"] = sales["idProduct"].fillna(0)
-    sales["unitsSold"] = sales["unitsSold"].fillna(0)
-    lines = sales.merge(cal[["date", "yearWeek"]], on="date")
-    latest = lines["date"].max()
-    days = cal[cal["date"] <= latest].groupby("yearWeek").size()
-    weeks = sorted(days[days == 7].index)[-8:]
-    recent = lines[lines["yearWeek"].isin(weeks)]
-    expected = (recent.groupby(["idStore", "idProduct"])["unitsSold"].sum() / 8.0).to_dict()
-    got = {(r["idStore"], r["idProduct"]): r["forecast_units"]
-           for r in estimate_queries.weekly_units_forecast(spark, small_dir).collect()}
-    assert set(got) == set(expected)
-    for k, v in expected.items():
-        assert got[k] == pytest.approx(v)
-
-
-def test_forecast_accuracy_matches_pandas(spark, small_dir):
-    con = duckdb.connect()
-    sales = con.sql(f"SELECT * FROM read_parquet('{small_dir}/src_sales.parquet')").df()
-    cal = con.sql(f"SELECT * FROM read_parquet('{small_dir}/src_calendar.parquet')").df()
-    for c in ("idStore", "idProduct", "unitsSold"):
-        sales[c] = sales[c].fillna(0)
-    lines = sales.merge(cal[["date", "yearWeek"]], on="date")
-    days = cal[cal["date"] <= lines["date"].max()].groupby("yearWeek").size()
-    complete = sorted(days[days == 7].index)
-    held, history = complete[-1], complete[-9:-1]
-    fc = lines[lines["yearWeek"].isin(history)].groupby(["idStore", "idProduct"])["unitsSold"].sum() / 8.0
-    act = lines[lines["yearWeek"] == held].groupby(["idStore", "idProduct"])["unitsSold"].sum().astype(float)
-    both = pd.concat([fc.rename("f"), act.rename("a")], axis=1).fillna(0.0)
-    err = (both["f"] - both["a"]).abs()
-    got = estimate_queries.weekly_units_forecast_accuracy(spark, small_dir).first()
-    assert got["held_out_week"] == held and got["pairs"] == len(both)
-    assert got["actual_units"] == pytest.approx(both["a"].sum())
-    assert got["forecast_units"] == pytest.approx(both["f"].sum())
-    assert got["mae"] == pytest.approx(err.mean())
-    assert got["wape"] == pytest.approx(err.sum() / both["a"].sum())
+def made_up_lines(spark, rows):
+    """Invented sale lines from (date, store, product, units)."""
+    return spark.createDataFrame(rows, "date date, idStore long, idProduct long, unitsSold short")
+
+
+def test_forecast_of_steady_sales_is_their_rate(spark):
+    start = dt.date(2021, 1, 4)
+    rows = [(start + dt.timedelta(i), 1, 1, 2) for i in range(70)] + [(start, 2, 9, 7), (start, 3, 9, -4), (None, 4, 9, 1)]
+    lines = made_up_lines(spark, rows)
+    end = start + dt.timedelta(55)
+    daily = {start + dt.timedelta(i): 1.0 for i in range(70)}
+    got = {(r.idStore, r.idProduct): r for r in estimates.expected_units(lines, daily, end, 7).collect()}
+    assert got[1, 1].forecast_units == pytest.approx(14.0, abs=1e-5)
+    assert (got[1, 1].last_units, got[1, 1].actual_units) == (14, 14)
+    assert 7 * 7 / 56 * 0.9 < got[2, 9].forecast_units < 7 * 7 / 56  # an old sale still counts, a little less
+    assert got[3, 9].forecast_units == 0.0
+    assert set(got) == {(1, 1), (2, 9), (3, 9)}
+
+
+def test_season_finds_last_years_peak():
+    start = dt.date(2018, 1, 1)
+    days = [start + dt.timedelta(i) for i in range(1100)]
+    daily = {d: 3.0 if d.month == 12 else 1.0 for d in days}
+    assert estimates.season(daily, dt.date(2020, 12, 3), 7) > 2
+    assert estimates.season(daily, dt.date(2020, 6, 3), 7) < 1
+    assert estimates.season({}, start, 7) == 1.0
+
+
+def test_forecast_covers_every_pair_and_beats_repeating(spark, mid_dir):
+    sold = duckdb.sql(f"""SELECT DISTINCT COALESCE(idStore, 0), COALESCE(idProduct, 0) FROM read_parquet('{mid_dir}/src_sales.parquet')
+        WHERE date IN (SELECT date FROM read_parquet('{mid_dir}/src_calendar.parquet'))""").fetchall()
+    got = estimate_queries.weekly_units_forecast(spark, mid_dir).collect()
+    assert len(got) >= 0.99 * len(sold) and {(r.idStore, r.idProduct) for r in got} <= set(sold)
+    error = estimate_queries.weekly_units_forecast_accuracy(spark, mid_dir).first()
+    assert error["wape"] < error["repeat_wape"]
+
+
+def test_reorder_by_hand(spark):
+    start = dt.date(2021, 1, 4)
+    sales = made_up_lines(spark, [(start + dt.timedelta(i), 1, 1, 2) for i in range(100)])
+    inventory = spark.createDataFrame(
+        [(1, 1, 1, 10), (2, 1, 1, None), (3, 1, 2, -3), (4, 1, 99, 5), (5, 2, 1, 5)], "id long, idStore long, idProduct long, InStock int")
+    stores, products = spark.createDataFrame([(1,)], "id long"), spark.createDataFrame([(1,), (2,)], "id long")
+    got = {(r.idStore, r.idProduct): (r.stock, round(r.forecast_units, 3), r.order_units)
+           for r in estimates.reorder_proposal(inventory, sales, stores, products).collect()}
+    assert got[1, 2] == (-3, 0.0, 3)
+    assert got[1, 1][:2] == (10, 56.0) and got[1, 1][2] in (46, 47)
+    assert len(got) == 2
+    empty = estimates.reorder_proposal(inventory, sales.where("false"), stores, products).collect()
+    assert {r.order_units for r in empty} == {0, 3}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfstar.plans import loads
 from shelfstar.schemas import SOURCE_SCHEMAS
@@ -63,3 +64,28 @@ def test_streams_on_a_loaded_warehouse_lose_nothing(spark):
     assert len(units(wh)) == 3
     sales_stream.stream_units_by_day_store(spark, inbox, f"{root}/totals", f"{root}/t2")
     assert [r["units"] for r in totals.read().collect()] == [106]
+
+
+def test_clearing_a_batch_of_another_run(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "clearing"))
+    for batch_id in (1, 2):
+        loads.stage_batch(wh, "sales", sales(spark, (batch_id, 1, 5)), batch_id, FIRST)
+    other = Warehouse(spark, wh.root)
+    assert other.clear_staging("sales", 7) is False
+    assert other.clear_staging("sales", 1) is True and other.clear_staging("sales", 1) is False
+    assert wh.staged_batches("sales") == [2]
+    assert [r["rowKey"] for r in wh.read_staging("sales").collect()] == ["2"]
+    loads.stage_batch(other, "sales", sales(spark, (3, 1, 5)), 1, SECOND)
+    assert wh.staged_batches("sales") == [1, 2]
+    assert [r["rowKey"] for r in wh.read_staging("sales", 1).collect()] == ["3"]
+
+
+def test_current_state_does_not_depend_on_clocks(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "clocks"), buckets=2)
+    loads.load(wh, "sales", sales(spark, (1, 1, 5)), 1, FIRST)
+    loads.load(wh, "sales", sales(spark, (1, 1, 7)), 2, SECOND)
+    # The second load's machine, made up for this test, has a clock that runs a day late.
+    late = F.when(F.col("batch_id") == 2, F.col("logged_at") - F.expr("INTERVAL 1 DAY")).otherwise(F.col("logged_at"))
+    audit = wh.read_audit().withColumn("logged_at", late)
+    wh.read_audit = lambda: audit
+    assert list(units(wh).values()) == [7]
