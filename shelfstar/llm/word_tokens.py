@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfstar.llm.pages import by_shard, in_pages, joined, shard_count
+from shelfstar.llm.pages import by_shard, in_pages, shard_count
 from shelfstar.llm.words import gather_spans, split_words, strings
 
 #: Printable letters, digits and signs that normalisation leaves alone but for their case.
@@ -81,6 +82,17 @@ def _encoder(content: str) -> WordEncoder:
     return WordEncoder(content)
 
 
+def _squeezed(values: np.ndarray) -> bytes:
+    """Compressed 32-bit numbers: all lowest bytes first, as the highest are mostly zero."""
+    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
+
+
+def _expanded(column: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all values of a column, one value after the other."""
+    parts = [np.frombuffer(zlib.decompress(x), np.uint8).reshape(4, -1).T.ravel() for x in column.to_pylist()]
+    return np.concatenate([np.zeros(0, np.uint8), *parts]).view("<u4")
+
+
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids) of every document; ``ids`` holds 32-bit little-endian token ids.
 
@@ -105,35 +117,31 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         return pa.table({
             "page": pa.array([table["page"][0].as_py()] * len(found), pa.int32()),
             "shard": pa.array(found, pa.int32()),
-            "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-            "words": pa.array([data[ends[a] : ends[b]].tobytes() for a, b in spans], pa.binary()),
+            "words": pa.array([zlib.compress(data[ends[a] : ends[b]], 1) for a, b in spans], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        keys = joined(table["keys"], np.uint64)
-        sizes = np.array([len(x) // 8 for x in table["keys"].to_pylist()])
-        distinct, at, inverse = np.unique(keys, return_index=True, return_inverse=True)
-        words = b"".join(table["words"].to_pylist()).split(b"\n")
-        codes = _encoder(content).encode([words[k].decode() for k in at])
+        words = split_words(pa.array([zlib.decompress(x) for x in table["words"].to_pylist()], pa.large_binary()))
+        _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        data = words.data.tobytes()
+        codes = _encoder(content).encode([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
         counts = np.fromiter(map(len, codes), np.int64, len(codes))
         ids = np.fromiter((i for code in codes for i in code), np.uint32, int(counts.sum()))
         begins = np.cumsum(counts) - counts
-        ends = np.cumsum(sizes)
-        own = [inverse[a:b] for a, b in zip(ends - sizes, ends, strict=True)]
+        own = [inverse[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         return pa.table({
             "page": table["page"],
-            "keys": table["keys"],
-            "counts": pa.array([counts[x].astype(np.uint32).tobytes() for x in own], pa.binary()),
-            "ids": pa.array([gather_spans(ids, begins[x], counts[x]).tobytes() for x in own], pa.binary()),
+            "shard": table["shard"],
+            "counts": pa.array([_squeezed(counts[x]) for x in own], pa.binary()),
+            "ids": pa.array([_squeezed(gather_spans(ids, begins[x], counts[x])) for x in own], pa.binary()),
         })
 
     def place(table: pa.Table, told: pa.Table) -> pa.Table:
         words = split_words(table["text"])
-        keys = joined(told["keys"], np.uint64)
-        counts = joined(told["counts"], np.uint32).astype(np.int64)
-        ids = joined(told["ids"], np.uint32)
-        order = np.argsort(keys)
-        at = order[np.searchsorted(keys, words.hashes, sorter=order)] if len(keys) else np.zeros(0, np.int64)
+        told = told.sort_by("shard")  # shards hold ascending ranges of hashes, and each answers in its words' order
+        counts = _expanded(told["counts"]).astype(np.int64)
+        ids = _expanded(told["ids"])
+        at = np.unique(words.hashes, return_inverse=True)[1]
         each = counts[at]
         data = gather_spans(ids, (np.cumsum(counts) - counts)[at], each)
         ends = np.concatenate([[0], np.cumsum(each)])[words.first]
@@ -143,8 +151,8 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
             "ids": pa.array([data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
         })
 
-    asked = pages.applyInArrow(lambda table: ask(table), "page int, shard int, keys binary, words binary")
-    told = asked.groupBy("shard").applyInArrow(lambda table: answer(table), "page int, keys binary, counts binary, ids binary")
+    asked = pages.applyInArrow(lambda table: ask(table), "page int, shard int, words binary")
+    told = asked.groupBy("shard").applyInArrow(lambda table: answer(table), "page int, shard int, counts binary, ids binary")
     return pages.cogroup(told.groupBy("page")).applyInArrow(place, "doc_id long, n_tokens long, ids binary")
 
 
