@@ -82,6 +82,17 @@ def _encoder(content: str) -> WordEncoder:
     return WordEncoder(content)
 
 
+def _with_squeezed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for the shuffle, which moves every one of them; a null one is empty."""
+    for batch in batches:
+        texts = [zlib.compress(x or b"", 1) for x in batch["text"].cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["page"], batch["doc_id"], pa.array(texts, pa.binary())], ["page", "doc_id", "text"])
+
+
+def _inflated(column: pa.ChunkedArray) -> pa.Array:
+    return pa.array([zlib.decompress(x) for x in column.to_pylist()], pa.large_binary())
+
+
 def _squeezed(values: np.ndarray) -> bytes:
     """Compressed 32-bit numbers: all lowest bytes first, as the highest are mostly zero."""
     return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
@@ -103,10 +114,10 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """
     shards = shard_count(docs)
     content = read_tokenizer(tokenizer)
-    pages = in_pages(docs, id_col, text_col).groupBy("page")
+    pages = in_pages(docs, id_col, text_col).mapInArrow(_with_squeezed_texts, "page int, doc_id long, text binary").groupBy("page")
 
     def ask(table: pa.Table) -> pa.Table:
-        words = split_words(table["text"])
+        words = split_words(_inflated(table["text"]))
         keys, at = np.unique(words.hashes, return_index=True)
         found, begins = by_shard(keys, shards)
         lengths = (words.ends - words.starts)[at] + 1
@@ -121,7 +132,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        words = split_words(pa.array([zlib.decompress(x) for x in table["words"].to_pylist()], pa.large_binary()))
+        words = split_words(_inflated(table["words"]))
         _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         data = words.data.tobytes()
         codes = _encoder(content).encode([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
@@ -137,7 +148,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         })
 
     def place(table: pa.Table, told: pa.Table) -> pa.Table:
-        words = split_words(table["text"])
+        words = split_words(_inflated(table["text"]))
         told = told.sort_by("shard")  # shards hold ascending ranges of hashes, and each answers in its words' order
         counts = _expanded(told["counts"]).astype(np.int64)
         ids = _expanded(told["ids"])
