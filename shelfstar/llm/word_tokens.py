@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfstar.llm.pages import by_shard, in_pages, shard_count
+from shelfstar.llm.pages import by_shard, in_pages, runs, shard_count
 from shelfstar.llm.words import gather_spans, split_words, strings
 
 #: Printable letters, digits and signs that normalisation leaves alone but for their case.
@@ -167,6 +167,14 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     return pages.cogroup(told.groupBy("page")).applyInArrow(place, "doc_id long, n_tokens long, ids binary")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of whole documents, about half a million ids each: decoding takes many times their room."""
+    for batch in batches:
+        begins = runs(np.cumsum([len(x or b"") for x in batch["ids"].to_pylist()]) >> 21)
+        for a, b in zip(begins, np.append(begins[1:], len(batch)), strict=True):
+            yield batch.slice(a, b - a)
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with the text of its ``ids``, special tokens included, as ``decoded``.
 
@@ -187,7 +195,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
         lengths = np.array([len(x) for x in data])
         begins = np.cumsum(lengths) - lengths
         data = np.frombuffer(b"".join(data), np.uint8)
-        for batch in batches:
+        for batch in _slices(batches):
             coded = batch["ids"].to_pylist()
             counts = np.array([len(x or b"") // 4 for x in coded], np.int64)
             ids = np.frombuffer(b"".join(x or b"" for x in coded), np.uint32)
