@@ -2,9 +2,9 @@
 
 A text is a set of paragraph digests. An invertible Bloom lookup table adds
 each digest to three of its cells; subtracting two tables cancels what both
-texts hold, and cells left with a single digest give it away and are peeled
-until nothing is left. Tables are sized by the texts, in strata of about
-STRATUM digests, and pairs whose table can't be peeled get a larger one.
+texts hold, and cells left with a single digest, as their check values tell, give
+it away and are peeled until nothing is left. Tables are sized by the texts, in
+strata of about STRATUM digests, and pairs whose table can't be peeled get a larger one.
 Everything is DataFrame expressions.
 """
 
@@ -40,23 +40,8 @@ def _with(value: Column, f: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), f)[0]
 
 
-def fingerprint(digest_set: Column, width: int = 4) -> Column:
-    """A table of three times ``width`` cells as text: each cell's digest count and exclusive or."""
-    placed = F.transform(digest_set, lambda h: F.struct(h.alias("h"), F.array(*[_cell(h, k, width) for k in range(3)]).alias("at")))
-
-    def cell(own: Column) -> Column:
-        bits = F.aggregate(own, F.lit(0).cast("long"), lambda total, p: total.bitwiseXOR(p["h"]))
-        return F.concat(F.size(own).cast("string"), F.lit(":"), F.lower(F.hex(bits)))
-
-    def cells(all_placed: Column) -> Column:
-        held = lambda c: F.filter(all_placed, lambda p: F.array_contains(p["at"], c))
-        return F.transform(F.sequence(F.lit(0), F.lit(3 * width - 1)), lambda c: _with(held(c), cell))
-
-    return F.array_join(_with(placed, cells), "-")
-
-
 def _peeled(cells: Column, width: int) -> Column:
-    """(left, n): cells of a subtracted table that can't be peeled, and how many digests came out."""
+    """(left, out): cells of a subtracted table that can't be peeled, and the digests that came out, with n = 1 or -1 for the text that holds them."""
 
     def step(state: Column, _: Column) -> Column:
         pure = F.filter(state["left"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.xxhash64(c["h"])))
@@ -72,15 +57,62 @@ def _peeled(cells: Column, width: int) -> Column:
                 ),
             ))
             rest = F.filter(rest, lambda c: (c["n"] != 0) | (c["h"] != 0))
-            return F.struct(rest.alias("left"), (state["n"] + F.size(found)).alias("n"))
+            return F.struct(rest.alias("left"), F.concat(state["out"], F.transform(found, lambda o: F.struct(o["h"].alias("h"), o["n"].alias("n")))).alias("out"))
 
         return _with(out, take)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), F.struct(cells.alias("left"), F.lit(0).alias("n")), step)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), F.struct(cells.alias("left"), F.array().cast("array<struct<h:bigint,n:int>>").alias("out")), step)
+
+
+def _sided(out: Column, n: int) -> Column:
+    """Peeled digests that only one of the texts holds: the first for n = 1, the second for n = -1."""
+    return F.transform(F.filter(out, lambda o: o["n"] == n), lambda o: o["h"])
+
+
+def sketches(docs: DataFrame, versions: list[str], shown: list[str], width: int = STRATUM) -> DataFrame:
+    """Tables of every document's digest sets, and the digests in which the later sets differ from the first.
+
+    ``docs`` has a unique ``doc_id`` and an array of distinct digests for each
+    of ``versions``. All tables of a document have the size that its first set
+    asks for: room for as many digests again. Returns doc_id, and for each version in ``shown``
+    ``<version>_table``: the number of strata, then stratum, cell, digest count,
+    exclusive or of digests and of check values of each cell in use. For each later version ``<version>_out`` has
+    the digests peeled from the difference of those tables, null if it can't be peeled.
+    """
+    strata = F.greatest(F.ceil(2 * F.size(versions[0]) / STRATUM), F.lit(1)).cast("int")
+    numbered = lambda v, k: F.transform(v, lambda h: F.struct(h.alias("h"), F.lit(k).alias("of")))
+    held = F.concat(*[numbered(v, k) for k, v in enumerate(versions)])
+    # all rows of a document stay in the task that holds it, so the groupings below shuffle nothing
+    entries = docs.repartition(shard_count(docs), "doc_id").select("doc_id", strata.alias("strata"), F.explode_outer(held).alias("e"))
+    entries = entries.select("doc_id", "strata", F.coalesce(F.pmod(F.xxhash64("e.h", F.lit("stratum")), "strata"), F.lit(0)).cast("int").alias("stratum"), "e.h", "e.of")
+    entries = entries.select("*", F.xxhash64("h").alias("check"), F.explode(F.array(*[_cell(F.col("h"), k, width) for k in range(3)])).alias("cell"))
+    sums = []
+    for k, v in enumerate(versions):
+        own = F.col("of") == k
+        sums += [F.count(F.when(own, 1)).cast("int").alias(f"{v}_n")]
+        sums += [F.coalesce(F.bit_xor(F.when(own, F.col(x))), F.lit(0).cast("long")).alias(f"{v}_{x}") for x in ("h", "check")]
+    cells = entries.groupBy("doc_id", "strata", "stratum", "cell").agg(*sums)
+    hexed = lambda x: F.lower(F.hex(x))
+    first, columns, whole = versions[0], [], []
+    for v in shown:
+        text = F.concat_ws(":", "stratum", "cell", f"{v}_n", hexed(F.col(f"{v}_h")), hexed(F.col(f"{v}_check")))
+        columns.append(F.array_join(F.array_sort(F.collect_list(F.when(F.col(f"{v}_n") > 0, text))), "-").alias(f"{v}_table"))
+        parts = F.transform(F.array_sort(F.collect_list(F.struct("stratum", F.col(f"{v}_table").alias("table")))), lambda p: p["table"])
+        whole.append(F.concat_ws("-", F.first("strata"), F.filter(parts, lambda p: p != "")).alias(f"{v}_table"))
+    for v in versions[1:]:
+        n, h, check = F.col(f"{first}_n") - F.col(f"{v}_n"), F.col(f"{first}_h").bitwiseXOR(F.col(f"{v}_h")), F.col(f"{first}_check").bitwiseXOR(F.col(f"{v}_check"))
+        columns.append(F.collect_list(F.when((n != 0) | (h != 0), F.struct("cell", n.alias("n"), h.alias("h"), check.alias("check")))).alias(f"{v}_cells"))
+        stuck = F.max(F.size(f"{v}_peeled.left") > 0)
+        whole.append(F.when(~stuck, F.flatten(F.collect_list(f"{v}_peeled.out"))).alias(f"{v}_out"))
+    tables = cells.groupBy("doc_id", "strata", "stratum").agg(*columns)
+    peeled = [_peeled(F.col(f"{v}_cells"), width).alias(f"{v}_peeled") for v in versions[1:]]
+    return tables.select("doc_id", "strata", "stratum", *[f"{v}_table" for v in shown], *peeled).groupBy("doc_id").agg(*whole)
 
 
 def differences(pairs: DataFrame) -> DataFrame:
-    """(pair, differing): in how many paragraph digests the sets ``one`` and ``other`` of each pair differ.
+    """(pair, differing, out): the digests that only one of the sets ``one`` and ``other`` of each pair holds, and their number.
+
+    ``out`` has n = 1 for digests of ``one`` and -1 for those of ``other``.
 
     ``pairs`` has a unique ``pair`` and two arrays of distinct digests. Pairs
     whose tables leave cells unpeeled are tried again with tables four times as
@@ -103,9 +135,9 @@ def differences(pairs: DataFrame) -> DataFrame:
         tables = cells.groupBy("pair", "stratum").agg(F.collect_list(F.when((F.col("n") != 0) | (F.col("h") != 0), left)).alias("cells"))
         tables = tables.select("pair", _peeled(F.col("cells"), width).alias("peeled"))
         tried = tables.groupBy("pair").agg(
-            F.sum("peeled.n").alias("differing"), F.max(F.size("peeled.left") > 0).alias("stuck")
+            F.flatten(F.collect_list("peeled.out")).alias("out"), F.max(F.size("peeled.left") > 0).alias("stuck")
         ).checkpoint()
-        good = tried.where("NOT stuck").select("pair", "differing")
+        good = tried.where("NOT stuck").select("pair", F.size("out").alias("differing"), "out")
         done = good if done is None else done.union(good)
         stuck = tried.where("stuck").select("pair")
         if stuck.isEmpty():
@@ -136,8 +168,8 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
 
 
 def likeness(differing: Column, one: Column, other: Column) -> Column:
-    """Jaccard similarity of two digest sets from the number of digests in which they differ."""
-    both = F.size(one) + F.size(other)
+    """Jaccard similarity of two digest sets from their sizes and the number of digests in which they differ."""
+    both = one + other
     return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing)).cast("double")
 
 
@@ -145,7 +177,8 @@ def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version that ends like the next document.
 
     The edit replaces the last half of the characters by as many from the start
-    of the next document. Empty texts are alike.
+    of the next document. Empty texts are alike. ``removed`` and ``added`` are
+    the paragraph digests that only the document or only its edited version holds.
     """
     docs = with_next(spark.read.parquet(f"{folder}/documents.parquet"))
     text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
@@ -156,13 +189,18 @@ def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following"),
     ).checkpoint()
-    kinds = F.explode(F.array(F.struct(F.lit(0).alias("kind"), F.col("changed").alias("other")), F.struct(F.lit(1).alias("kind"), F.col("following").alias("other"))))
-    pairs = docs.select("doc_id", "own", kinds.alias("p")).select(F.struct("doc_id", "p.kind").alias("pair"), F.col("own").alias("one"), "p.other")
-    found = differences(pairs).groupBy("pair.doc_id").agg(
-        F.max(F.when(F.col("pair.kind") == 0, F.col("differing"))).alias("to_edited"), F.max(F.when(F.col("pair.kind") == 1, F.col("differing"))).alias("to_next")
+    found = sketches(docs, ["own", "changed", "following"], ["own", "changed"]).checkpoint()
+    # texts too different for tables of the first one's size
+    missed = docs.join(found.where("changed_out IS NULL OR following_out IS NULL").select("doc_id", "changed_out", "following_out"), "doc_id")
+    pair = lambda v: missed.where(f"{v}_out IS NULL").select(F.struct("doc_id", F.lit(v).alias("version")).alias("pair"), F.col("own").alias("one"), F.col(v).alias("other"))
+    larger = differences(pair("changed").union(pair("following"))).groupBy("pair.doc_id").agg(
+        *[F.first(F.when(F.col("pair.version") == v, F.col("out")), ignorenulls=True).alias(f"{v}_larger") for v in ("changed", "following")]
     )
-    return docs.join(found, "doc_id").select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("to_edited"), F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("to_next"), F.col("own"), F.col("following")).alias("near_next"),
+    out = lambda v: F.coalesce(f"{v}_out", f"{v}_larger")
+    sizes = [F.size(v).alias(f"{v}_size") for v in ("own", "changed", "following")]
+    return docs.select("doc_id", "n_chars", "edited_sha256", *sizes).join(found, "doc_id").join(larger, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", F.col("own_table").alias("fingerprint"), F.col("changed_table").alias("edited_fingerprint"),
+        likeness(F.size(out("changed")), F.col("own_size"), F.col("changed_size")).alias("near_edited"),
+        likeness(F.size(out("following")), F.col("own_size"), F.col("following_size")).alias("near_next"),
+        _sided(out("changed"), 1).alias("removed"), _sided(out("changed"), -1).alias("added"),
     )

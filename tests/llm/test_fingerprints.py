@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from shelfstar.llm.fingerprints import differences, edited_document_fingerprints, with_next
+from shelfstar.llm.fingerprints import differences, digests, edited_document_fingerprints, with_next
 
 
 def test_peeling_finds_every_difference(spark):
@@ -13,8 +13,9 @@ def test_peeling_finds_every_difference(spark):
         pool = [rng.getrandbits(63) for _ in range(rng.choice([4, 30, 200]))]
         rows.append((i, [x for x in pool if rng.random() < 0.7], [x for x in pool if rng.random() < 0.7]))
     pairs = spark.createDataFrame(rows, "pair long, one array<long>, other array<long>")
-    got = {r.pair: r.differing or 0 for r in differences(pairs).collect()}
-    assert got == {i: len(set(a) ^ set(b)) for i, a, b in rows}
+    found = differences(pairs).collect()
+    assert {r.pair: r.differing or 0 for r in found} == {i: len(set(a) ^ set(b)) for i, a, b in rows}
+    assert {r.pair: {(o.h, o.n) for o in r.out} for r in found} == {i: {(x, 1) for x in set(a) - set(b)} | {(x, -1) for x in set(b) - set(a)} for i, a, b in rows}
 
 
 def test_next_document_wraps_around(spark):
@@ -43,3 +44,30 @@ def test_edited_versions(spark, tmp_path):
         assert abs(got[i].near_edited - alike(text, edited)) < 1e-12
         assert abs(got[i].near_next - alike(text, following)) < 1e-12
     assert got[3].fingerprint == got[4].fingerprint != got[5].fingerprint
+
+
+def test_fingerprints_alone_give_back_what_an_edit_changed(spark, tmp_path):
+    rng = random.Random(4)
+    texts = ["\n".join(f"line {rng.random()}" for _ in range(n)) for n in (1, 30, 31, 300, 290, 2)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in edited_document_fingerprints(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + texts[(i + 1) % len(texts)][:half]
+        sets = []
+        for t in (text, edited):
+            row = spark.createDataFrame([(t,)], "text string").select(digests("text").alias("d")).first()
+            sets.append(set(row.d))
+        assert (set(got[i].removed), set(got[i].added)) == (sets[0] - sets[1], sets[1] - sets[0])
+        assert len(got[i].removed) + len(got[i].added) == len(sets[0] ^ sets[1])
+        tables = []
+        for table in (got[i].fingerprint, got[i].edited_fingerprint):
+            strata, *cells = table.split("-")
+            tables.append({tuple(c.split(":")[:2]): [int(c.split(":")[2]), *(int(x, 16) for x in c.split(":")[3:])] for c in cells})
+            assert int(strata) == max(-(-2 * len(sets[0]) // 16), 1)
+        single = set()
+        for at in tables[0].keys() | tables[1].keys():
+            a, b = tables[0].get(at, [0, 0, 0]), tables[1].get(at, [0, 0, 0])
+            if abs(a[0] - b[0]) == 1:
+                single.add(a[1] ^ b[1])
+        assert len(single & {x % 2**64 for x in sets[0] ^ sets[1]}) > 0.8 * len(sets[0] ^ sets[1])
