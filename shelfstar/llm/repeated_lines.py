@@ -11,7 +11,7 @@ of the lines to keep, never text.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +156,7 @@ def lines_to_keep(
     return gone.mapInArrow(_bitmaps, "doc_id long, keep binary")
 
 
-def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apply(batches: Iterator[pa.RecordBatch], carry: Sequence[str]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         data, starts, ends, first = line_spans(batch["text"])
         stays = np.ones(len(starts), bool)
@@ -174,19 +174,21 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.zeros(len(n_kept), np.int64)
         sizes[n_kept > 0] = np.diff(np.append(0, last)) - 1
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(np.diff(first)), pa.array(np.diff(first) - n_kept), strings(np.delete(text, last - 1), sizes)],
-            ["doc_id", "n_lines", "n_dropped", "text"],
+            [batch["doc_id"], pa.array(np.diff(first)), pa.array(np.diff(first) - n_kept), strings(np.delete(text, last - 1), sizes), *[batch[x] for x in carry]],
+            ["doc_id", "n_lines", "n_dropped", "text", *carry],
         )
 
 
-def keep_lines(docs: DataFrame, keep: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_lines(docs: DataFrame, keep: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """(doc_id, n_lines, n_dropped, text) of every document with only the lines that its bitmap keeps.
 
-    Documents without a bitmap stay whole; a null text is one empty line.
+    Documents without a bitmap stay whole; a null text is one empty line. The
+    columns named in ``carry`` follow unchanged.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    both = texts.join(keep.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "keep")
-    return both.mapInArrow(_apply, "doc_id long, n_lines long, n_dropped long, text string")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *carry)
+    both = texts.join(keep.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "keep", *carry)
+    kinds = "".join(f", {x} {docs.schema[x].dataType.simpleString()}" for x in carry)
+    return both.mapInArrow(lambda batches: _apply(batches, carry), "doc_id long, n_lines long, n_dropped long, text string" + kinds)
 
 
 def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,14 @@ input, so removing one passage never brings back or removes another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.pages import by_shard, ids_of, in_pages, is_in, joined, runs, shard_count
+from shelfstar.llm.pages import by_shard, ids_of, in_pages, is_in, joined, page_count, page_of, runs, shard_count
 from shelfstar.llm.words import Words, gather_spans, hash_windows, split_words, strings
 
 _SHORTEST = 8
@@ -62,7 +64,7 @@ def first_documents(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", layout: bool = False
+    docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text", layout: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """(doc_id, n_words, n_removed, text) of every document, without the passages that an earlier one holds.
 
@@ -70,7 +72,7 @@ def remove_repeated_passages(
     space of the text instead. A null text has no words and gives an empty
     text. Documents with fewer words than a window stay whole. A missing id
     counts as later than all others, and rows with one id as one document.
-    Other columns of the input are not read.
+    The columns named in ``carry`` follow unchanged; others are not read.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
@@ -136,17 +138,20 @@ def remove_repeated_passages(
             "n_words": pa.array(n_words, pa.int64()),
             "n_removed": pa.array(n_words - n_kept, pa.int64()),
             "text": with_layout(table["text"], words, keep) if layout else joined_words(words, keep, n_kept),
+            **{x: table[x] for x in carry},
         })
 
     def asking(length: int, before: int):
         return lambda table, known=None: ask(table, known, length, before)
 
+    whole = docs.select(page_of(F.col(id_col), page_count(docs)).alias("page"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *carry)
+    kinds = "".join(f", {x} {docs.schema[x].dataType.simpleString()}" for x in carry)
     known = None
     for before, length in zip([0, *lengths], lengths, strict=False):
         f = asking(length, before)
         asked = _with_answers(pages, known, f, _REQUEST) if before else pages.groupBy("page").applyInArrow(_single(f), _REQUEST)
         known = asked.groupBy("shard").applyInArrow(_single(answer, length == window), _ANSWER)
-    return _with_answers(pages, known, cut, "doc_id long, n_words long, n_removed long, text string")
+    return _with_answers(whole, known, cut, "doc_id long, n_words long, n_removed long, text string" + kinds)
 
 
 def _single(f, *rest):
