@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.llm.similar_documents import similar_documents
 from shelfstar.llm.words import mix, span_sums, split_words
 
 _ROWS = "doc_id long, piece int, start long, length long, bin string, position int, bin_offset long"
@@ -117,6 +118,17 @@ def with_lengths(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return texts.mapInArrow(measure, "doc_id long, source string, length long, copies long")
 
 
+def with_near_copies(lengths: DataFrame, docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``lengths`` with one value of ``copies`` for all documents linked by similar n-grams of words.
+
+    Rows without an id keep the value that only equal texts share.
+    """
+    near = similar_documents(docs, n, percent).where("doc_id IS NOT NULL").select("doc_id", "component_id").dropDuplicates(["doc_id"])
+    both = lengths.join(near.hint("shuffle_hash"), "doc_id", "left")
+    return both.select("doc_id", "source", "length", F.when(F.col("copies").isNotNull(), F.coalesce("component_id", "copies")).alias("copies"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in sequences of 4,096 words."""
-    return pack(with_lengths(spark.read.parquet(f"{folder}/documents.parquet")))
+    """Every document's place in sequences of 4,096 words, apart from its near copies."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return pack(with_near_copies(with_lengths(docs), docs))

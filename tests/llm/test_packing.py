@@ -3,7 +3,7 @@ from __future__ import annotations
 import collections
 import random
 
-from shelfstar.llm.packing import best_fit, pack, with_lengths
+from shelfstar.llm.packing import best_fit, pack, packed_documents, with_lengths
 
 
 def test_takes_the_tightest_compatible_bin():
@@ -47,3 +47,11 @@ def test_lengths_and_copies(spark):
     assert [got[i].length for i in range(1, 5)] == [2, 2, 2, 0]
     assert got[1].copies == got[2].copies != got[3].copies and got[4].copies is None
     assert pack(with_lengths(docs.limit(0))).collect() == []
+
+
+def test_near_copies_lie_apart(spark, tmp_path):
+    words = [f"w{k}" for k in range(200)]
+    rows = [(i, " ".join([*words, f"end{i}"]), f"s{i}") for i in range(6)] + [(9, "", "s")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    places = packed_documents(spark, str(tmp_path)).collect()
+    assert len(places) == 7 and len({r.bin for r in places if r.doc_id < 6}) == 6
