@@ -18,20 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.pages import runs, shard_count
-from shelfstar.llm.words import gather_spans, hash_spans, strings, text_buffer
+from shelfstar.llm.pages import shard_count
+from shelfstar.llm.words import gather_spans, hash_spans, strings, text_buffer, text_slices
 
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 _ORDER = ["key", "doc_id", "position"]
-_SLICE = 1 << 21
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches in parts of whole texts, about two megabytes each: the arrays made of a text take many times its room."""
-    for batch in batches:
-        begins = runs(text_buffer(batch["text"])[1][:-1] // _SLICE)
-        for a, b in zip(begins, np.append(begins[1:], len(batch)), strict=True):
-            yield batch.slice(a, b - a)
 
 
 def line_spans(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,7 +37,7 @@ def line_spans(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
 
 def _keys(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[pa.RecordBatch]:
     """A row for each line that has a key; ``fresh`` marks a key's first line in its document."""
-    for batch in _slices(batches):
+    for batch in text_slices(batches):
         data, starts, ends, first = line_spans(batch["text"])
         solid = np.flatnonzero(~_SPACE[data])
         a, b = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
@@ -157,7 +148,7 @@ def lines_to_keep(
 
 
 def _apply(batches: Iterator[pa.RecordBatch], carry: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
+    for batch in text_slices(batches):
         data, starts, ends, first = line_spans(batch["text"])
         stays = np.ones(len(starts), bool)
         for k, packed in enumerate(batch["keep"].to_pylist()):

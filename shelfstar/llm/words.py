@@ -7,15 +7,19 @@ task spends a few nanoseconds a byte instead of a Python step a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+from shelfstar.llm.pages import runs
+
 _BASE = np.uint64(0x9E3779B97F4A7C17)  # odd, and 3 modulo 4: few factors of two in powers less one
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _CHUNK = 1 << 19
+_SLICE = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _MARKS = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
@@ -55,6 +59,14 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of whole texts, about two megabytes each: the arrays made of a text take many times its room."""
+    for batch in batches:
+        begins = runs(text_buffer(batch["text"])[1][:-1] // _SLICE)
+        for a, b in zip(begins, np.append(begins[1:], len(batch)), strict=True):
+            yield batch.slice(a, b - a)
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = False) -> np.ndarray:
     """64-bit hash of each span of bytes; spans ascend and don't overlap. ``fold`` reads A-Z as a-z."""
     codes = _BYTE_CODES
