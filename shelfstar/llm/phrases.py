@@ -3,17 +3,18 @@
 Only phrases made of frequent phrases can be frequent. A sample of the
 documents proposes phrases; one pass over all documents then counts these and
 their border, the phrases that are not proposed though all their parts are.
-If the border holds frequent phrases, the sample missed something, and further
-passes count what these make possible, until nothing new is found. All counts
-are exact, whatever the sample holds.
+If the border holds frequent phrases, the sample missed something, and another
+pass counts every phrase around these that is made of frequent pairs, which
+closes the search. All counts are exact, whatever the sample holds.
 
-Tasks look up the phrases to build on in a Bloom filter of limited size. A
-false positive costs a needless count and changes no result.
+Phrases are counted by 64-bit keys; a last pass looks up the words of the
+frequent ones. Tasks test which phrases to build on in a Bloom filter of
+limited size, whose false positives cost needless counts and change no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfstar.llm.pages import runs
+from shelfstar.llm.pages import is_in, runs
 from shelfstar.llm.words import gather_spans, hash_spans, hash_windows, mix, strings, text_buffer, text_slices
 
 _BLANK, _END = 1, 2
@@ -32,7 +33,7 @@ _KIND[[0x20, 0x09]] = _BLANK
 _KIND[np.frombuffer(b".,;:!?\n\v\f\r", np.uint8)] = _END
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_COUNTS = "lang string, phrase string, size int, n long"
+_COUNTS = "key long, size int, n long"
 _PAGE_BITS = 1 << 16
 _PROBES = 3
 
@@ -48,6 +49,10 @@ class Pieces:
     room: np.ndarray  # words from this one to the end of its piece
     row: np.ndarray  # text of each word
 
+    def keys(self, size: int) -> np.ndarray:
+        """Key of the phrase of ``size`` words that begins at each word, as far as there is one."""
+        return self.hashes if size == 1 else hash_windows(self.hashes, size)
+
 
 def split_pieces(batch: pa.RecordBatch) -> Pieces:
     """Words of (lang, text), which end at blanks, and pieces, which end at marks, line breaks and the text's end."""
@@ -71,7 +76,7 @@ def split_pieces(batch: pa.RecordBatch) -> Pieces:
     text = gather_spans(data, starts, lengths)
     after = np.cumsum(lengths)
     text[after - 1] = 32
-    return Pieces(text, after - lengths, after - 1, mix(hash_spans(data, starts, ends) + salt[row]), room, row)
+    return Pieces(text, after - lengths, after - 1, mix(hash_spans(data, starts, ends) + np.uint64(3) * salt[row]), room, row)
 
 
 class PhraseFilter:
@@ -92,24 +97,20 @@ class PhraseFilter:
         return found
 
     def plus(self, phrases: DataFrame) -> PhraseFilter:
-        """A filter that also has (lang, phrase, size). The driver gets its set pages, never phrases."""
+        """A filter that also has the column ``key`` of phrases. The driver gets its set pages, never keys."""
         bits = 8 * len(self.data)
 
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                words = split_pieces(batch)
-                first = np.searchsorted(words.row, np.arange(len(batch)))
-                sizes = batch["size"].to_numpy()
-                for size in np.unique(sizes):
-                    at = np.unique(self.places(hash_windows(words.hashes, size)[first[sizes == size]], bits))
-                    yield pa.RecordBatch.from_arrays([pa.array(at // _PAGE_BITS), pa.array(at % _PAGE_BITS)], ["page", "bit"])
+            for batch in batches:
+                at = np.unique(self.places(batch["key"].to_numpy().view(np.uint64), bits))
+                yield pa.RecordBatch.from_arrays([pa.array(at // _PAGE_BITS), pa.array(at % _PAGE_BITS)], ["page", "bit"])
 
         def page(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             marked = np.zeros(_PAGE_BITS, bool)
             marked[rows["bit"].to_numpy()] = True
             return pa.table({"page": [key[0].as_py()], "data": pa.array([np.packbits(marked, bitorder="little").tobytes()], pa.binary())})
 
-        rows = phrases.select("lang", F.col("phrase").alias("text"), "size").mapInArrow(places, "page long, bit long").distinct()
+        rows = phrases.select("key").mapInArrow(places, "page long, bit long").distinct()
         out = PhraseFilter(bits)
         out.data[:] = self.data
         for found in rows.groupBy("page").applyInArrow(page, "page long, data binary").toLocalIterator():
@@ -118,70 +119,116 @@ class PhraseFilter:
         return out
 
 
-def _possible(words: Pieces, known: PhraseFilter, size: int) -> Iterator[np.ndarray]:
-    """For 2, 3 ... ``size`` words: whether the phrase at each word is made of known phrases one word shorter."""
-    shorter = known.has(hash_windows(words.hashes, 1))
+def _at(where: np.ndarray, words: Pieces, size: int, *filters: PhraseFilter) -> list[np.ndarray]:
+    """For each filter, which phrases of ``size`` words it has among those that begin at the marked words."""
+    at = np.flatnonzero(where)
+    keys = words.keys(size)[at] if len(at) else np.zeros(0, np.uint64)
+    out = [np.zeros(len(where), bool) for _ in filters]
+    for found, known in zip(out, filters, strict=True):
+        found[at] = known.has(keys)
+    return out
+
+
+def _after(where: np.ndarray, words: int = 1) -> np.ndarray:
+    """What is marked so many words later."""
+    return np.concatenate([where[words:], np.zeros(min(words, len(where)), bool)])
+
+
+def _border(words: Pieces, known: PhraseFilter, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where phrases of 2, 3 ... ``size`` words begin whose two parts, one word shorter, are known."""
+    [shorter] = _at(words.room > 0, words, 1, known)
     for k in range(2, size + 1):
-        both = np.zeros(len(shorter), bool)
-        both[:-1] = shorter[:-1] & shorter[1:] & (words.room[:-1] >= k)
-        yield both
-        if k == size:
-            return
-        shorter = np.zeros(len(both), bool)
-        at = np.flatnonzero(both)
-        if len(at):
-            shorter[at] = known.has(hash_windows(words.hashes, k)[at])
+        both = shorter & _after(shorter) & (words.room >= k)
+        yield k, both
+        if k < size:
+            [shorter] = _at(both, words, k, known)
 
 
-def _counted(batch: pa.RecordBatch, words: Pieces, at: np.ndarray, size: int) -> pa.RecordBatch:
-    """Number of each phrase of ``size`` words that begins at one of the words ``at``."""
-    hashes = hash_windows(words.hashes, size)[at] if len(at) else np.zeros(0, np.uint64)
-    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-    at = at[first]
-    starts, ends = words.starts[at], words.ends[at + size - 1]
-    phrases = strings(gather_spans(words.text, starts, ends - starts), ends - starts)
-    return pa.RecordBatch.from_arrays(
-        [batch["lang"].take(pa.array(words.row[at])), phrases, pa.array(np.full(len(at), size, np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"])
+def _around(words: Pieces, known: PhraseFilter, missed_by: PhraseFilter, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where longer phrases begin that are made of known pairs and hold a known phrase that the other filter lacks."""
+    pairs, old = _at(words.room >= 2, words, 2, known, missed_by)
+    chain, missed = pairs, pairs & ~old
+    for k in range(3, size + 1):
+        chain = chain & _after(pairs, k - 2) & (words.room >= k)
+        missed = (missed | _after(missed)) & chain
+        yield k, missed
+        if k < size:
+            new, old = _at(chain, words, k, known, missed_by)
+            missed = missed | (new & ~old)
 
 
-def _sum(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+def _counted(words: Pieces, at: np.ndarray, size: int) -> list[pa.Array]:
+    """Key, size and number of each phrase of ``size`` words that begins at one of the words ``at``."""
+    keys, n = np.unique(words.keys(size)[at], return_counts=True) if len(at) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    return [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int32)), pa.array(n)]
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(lang, phrase, size, n) of all single words of (lang, text)."""
+    """(lang, key, size, n) of all single words of (lang, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             words = split_pieces(batch)
-            yield _counted(batch, words, np.arange(len(words.starts)), 1)
+            _, first = np.unique(words.hashes, return_index=True)
+            yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(words.row[first])), *_counted(words, np.arange(len(words.starts)), 1)], ["lang", "key", "size", "n"])
 
-    return _sum(texts.mapInArrow(count, _COUNTS))
+    return texts.mapInArrow(count, "lang string, " + _COUNTS).groupBy("lang", "key", "size").agg(F.sum("n").alias("n"))
 
 
 def expand(texts: DataFrame, known: PhraseFilter, min_count: float, size: int) -> tuple[DataFrame, PhraseFilter]:
-    """Phrases of 2 to ``size`` words counted ``min_count`` times or more, and the filter with them.
+    """Phrases (key, size, n) of 2 to ``size`` words counted ``min_count`` times or more, and the filter with them.
 
-    The first pass counts all phrases made of known ones. Each further pass
-    counts what the frequent phrases found last make possible.
+    ``known`` has all frequent words and any longer phrases. The first pass
+    counts all phrases made of known ones, and so every pair of frequent words.
+    If frequent ones are new to the filter, what they make possible is counted
+    too: a frequent phrase not counted before is made of frequent pairs and
+    holds a new one.
     """
-    spark = texts.sparkSession
-    found, before = None, None
-    while True:
-        now, earlier = spark.sparkContext.broadcast(known), before and spark.sparkContext.broadcast(before)
 
-        def count(batches: Iterator[pa.RecordBatch], now=now, earlier=earlier) -> Iterator[pa.RecordBatch]:
+    def counts(begins: Callable[[Pieces], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 words = split_pieces(batch)
-                done = _possible(words, earlier.value, size) if earlier else None
-                for k, possible in enumerate(_possible(words, now.value, size), 2):
-                    yield _counted(batch, words, np.flatnonzero(possible & ~next(done) if done else possible), k)
+                for k, where in begins(words):
+                    yield pa.RecordBatch.from_arrays(_counted(words, np.flatnonzero(where), k), ["key", "size", "n"])
+
+        rows = texts.mapInArrow(count, _COUNTS).groupBy("key", "size").agg(F.sum("n").alias("n"))
+        return rows.where(F.col("n") >= min_count).checkpoint()
+
+    share = texts.sparkSession.sparkContext.broadcast
+    old = share(known)
+    found = counts(lambda words: _border(words, old.value, size))
+    grown = known.plus(found.where(F.col("size") < size))
+    if np.array_equal(grown.data, known.data):
+        return found, grown
+    new = share(grown)
+    more = counts(lambda words: _around(words, new.value, old.value, size))
+    # a false positive of the filter can have had a phrase counted before
+    found = found.union(more).groupBy("key", "size").agg(F.max("n").alias("n"))
+    return found, grown.plus(more.where(F.col("size") < size))
+
+
+def name_phrases(texts: DataFrame, counts: DataFrame, known: PhraseFilter, size: int) -> DataFrame:
+    """(lang, phrase, size, n) of counted phrases; ``known`` has all of them but the longest."""
+    all_of_them = texts.sparkSession.sparkContext.broadcast(known.plus(counts))
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = np.zeros(0, np.uint64)  # a task names a phrase once
+        for batch in text_slices(batches):
+            words = split_pieces(batch)
+            for k, where in [(1, words.room > 0), *_border(words, all_of_them.value, size)]:
+                [found] = _at(where, words, k, all_of_them.value)
+                at = np.flatnonzero(found)
+                keys, first = np.unique(words.keys(k)[at], return_index=True) if len(at) else (np.zeros(0, np.uint64), at)
+                new = ~is_in(keys, named)
+                at, keys = at[first[new]], keys[new]
+                named = np.sort(np.concatenate([named, keys]))
+                starts, ends = words.starts[at], words.ends[at + k - 1]
+                phrases = strings(gather_spans(words.text, starts, ends - starts), ends - starts)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["lang"].take(pa.array(words.row[at])), phrases], ["key", "lang", "phrase"])
 
-        new = _sum(texts.mapInArrow(count, _COUNTS)).where(F.col("n") >= min_count).checkpoint()
-        found = new if found is None else found.union(new)
-        before, known = known, known.plus(new.where(F.col("size") < size))
-        if np.array_equal(before.data, known.data):  # every frequent phrase was known: nothing more is possible
-            return found, known
+    names = texts.mapInArrow(name, "key long, lang string, phrase string").groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+    return counts.join(names, "key").select("name.lang", "name.phrase", "size", "n")
 
 
 def frequent_phrases(
@@ -203,8 +250,9 @@ def frequent_phrases(
         bits *= 2
     known = PhraseFilter(bits).plus(words)
     _, proposed = expand(some, known, max(2, min_count * sample / 2), size)
-    phrases, _ = expand(texts, proposed, min_count, size)
-    return words.union(phrases), every.groupBy("lang").agg(F.sum("n").alias("n_words"))
+    phrases, known = expand(texts, proposed, min_count, size)
+    named = name_phrases(texts, words.select("key", "size", "n").union(phrases), known, size)
+    return named.checkpoint(), every.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
 
 def collocations(counts: DataFrame, totals: DataFrame, covered: int = 100) -> DataFrame:

@@ -39,8 +39,8 @@ def by_hand(rows, min_count, longest=5):
 @pytest.mark.parametrize("sample", [0.0, 0.3, 1.0])
 def test_same_as_by_hand_whatever_the_sample(spark, sample):
     rng = random.Random(1)
-    pool = ["new", "york", "New York", "new york city", "a b c d e f", "the the", "é", "É", ".", ",", "\n", "\t", "x" * 40, "one"]
-    rows = [(i, rng.choice(["en", "fr", None, ""]), " ".join(rng.choices(pool, k=rng.randint(0, 12)))) for i in range(300)]
+    pool = ["new", "york", "New York", "new york city", "a b c d e f", "the the", "é", "É", ".", ",", "\n", "\t", "x" * 40, "one", "en", "fr"]
+    rows = [(i, rng.choice(["en", "fr", None, ""]), " ".join(rng.choices(pool, k=rng.randint(0, 12)))) for i in range(500)]
     rows += [(None, "en", None), (5, "en", "new york"), (5, "en", "new york"), (6, "de", "a.b"), (7, "en", "the " * 9000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, lang string, text string, n int")
     got = collocations(*frequent_phrases(docs, 8, sample=sample)).collect()
