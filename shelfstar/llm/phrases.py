@@ -209,26 +209,42 @@ def expand(texts: DataFrame, known: PhraseFilter, min_count: float, size: int) -
 
 
 def name_phrases(texts: DataFrame, counts: DataFrame, known: PhraseFilter, size: int) -> DataFrame:
-    """(lang, phrase, size, n) of counted phrases; ``known`` has all of them but the longest."""
-    all_of_them = texts.sparkSession.sparkContext.broadcast(known.plus(counts))
+    """(lang, phrase, size, n) of counted phrases; ``known`` has all of them but the longest.
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = np.zeros(0, np.uint64)  # a task names a phrase once
-        for batch in text_slices(batches):
-            words = split_pieces(batch)
-            for k, where in [(1, words.room > 0), *_border(words, all_of_them.value, size)]:
-                [found] = _at(where, words, k, all_of_them.value)
-                at = np.flatnonzero(found)
-                keys, first = np.unique(words.keys(k)[at], return_index=True) if len(at) else (np.zeros(0, np.uint64), at)
-                new = ~is_in(keys, named)
-                at, keys = at[first[new]], keys[new]
-                named = np.sort(np.concatenate([named, keys]))
-                starts, ends = words.starts[at], words.ends[at + k - 1]
-                phrases = strings(gather_spans(words.text, starts, ends - starts), ends - starts)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["lang"].take(pa.array(words.row[at])), phrases], ["key", "lang", "phrase"])
+    A frequent phrase stands in many places, and one is enough to read it from:
+    at first each place has a chance of one in 32. A second pass looks
+    everywhere for the phrases left over.
+    """
+    share = texts.sparkSession.sparkContext.broadcast
+    known = share(known)
 
-    names = texts.mapInArrow(name, "key long, lang string, phrase string").groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
-    return counts.join(names, "key").select("name.lang", "name.phrase", "size", "n")
+    def names(wanted: PhraseFilter, chance: int) -> DataFrame:
+        wanted = share(wanted)
+
+        def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            named = np.zeros(0, np.uint64)  # a task names a phrase once
+            for batch in text_slices(batches):
+                words = split_pieces(batch)
+                turn = np.bitwise_xor.reduce(words.hashes)
+                for k, where in [(1, words.room > 0), *_border(words, known.value, size)]:
+                    [found] = _at(where, words, k, wanted.value)
+                    at = np.flatnonzero(found)
+                    keys = words.keys(k)[at] if len(at) else np.zeros(0, np.uint64)
+                    keys, first = np.unique(keys, return_index=True)
+                    new = ((keys ^ turn) % np.uint64(chance) == 0) & ~is_in(keys, named)
+                    at, keys = at[first[new]], keys[new]
+                    named = np.sort(np.concatenate([named, keys]))
+                    starts, ends = words.starts[at], words.ends[at + k - 1]
+                    phrases = strings(gather_spans(words.text, starts, ends - starts), ends - starts)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch["lang"].take(pa.array(words.row[at])), phrases], ["key", "lang", "phrase"])
+
+        found = texts.mapInArrow(name, "key long, lang string, phrase string").groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+        return found.join(counts, "key").checkpoint()
+
+    nothing = PhraseFilter(8 * len(known.value.data))
+    some = names(nothing.plus(counts), 32)
+    rest = names(nothing.plus(counts.join(some, "key", "left_anti")), 1).join(some, "key", "left_anti")
+    return some.unionByName(rest).select("name.lang", "name.phrase", "size", "n")
 
 
 def frequent_phrases(
@@ -252,7 +268,7 @@ def frequent_phrases(
     _, proposed = expand(some, known, max(2, min_count * sample / 2), size)
     phrases, known = expand(texts, proposed, min_count, size)
     named = name_phrases(texts, words.select("key", "size", "n").union(phrases), known, size)
-    return named.checkpoint(), every.groupBy("lang").agg(F.sum("n").alias("n_words"))
+    return named, every.groupBy("lang").agg(F.sum("n").alias("n_words"))
 
 
 def collocations(counts: DataFrame, totals: DataFrame, covered: int = 100) -> DataFrame:
