@@ -76,6 +76,13 @@ def quality_row_issues(stg: DataFrame, batch_id: int, now: dt.datetime | None =
     return out
 
 
+def next_quarantine(held: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Lines held back after a batch: its bad lines, and earlier ones that it doesn't send again."""
+    bad = batch.withColumn("Issue", first_issue()).where(F.col("Issue").isNotNull())
+    bad = bad.withColumn("BatchId", F.lit(batch_id)).select(held.columns)
+    return held.join(batch.select("rowKey"), "rowKey", "left_anti").select(held.columns).union(bad)
+
+
 # Strict gates.
 RECORDS_EXISTENCE = "Records Existence"
 FIELD_EMPTINESS = "Field Emptiness Check"

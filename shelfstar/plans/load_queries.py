@@ -431,3 +431,46 @@ SELECT c.yearMonth AS yyyy_mm, h.id AS idProduct, SUM(COALESCE(s.unitsSold, 0)):
 FROM src_sales s JOIN src_calendar c ON s.date = c.date JOIN h ON s.idProduct = h.id
 GROUP BY 1, 2
 """
+
+
+def withdraw_sales_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact after an old extract, loaded again by mistake as batch 3, was withdrawn."""
+    wh = new_warehouse(spark, "withdraw_sales_batch")
+    for batch_id, later in ((1, False), (2, True), (3, False)):
+        now = FIRST_LOAD + dt.timedelta(days=batch_id - 1)
+        loads.load(wh, "sales", read_source(spark, folder, "sales", later=later), batch_id, now, keep_staged=True)
+    loads.withdraw_batch(wh, "sales", 3, FIRST_LOAD + dt.timedelta(days=3))
+    return wh.read_table("sales")
+
+
+WITHDRAW_SALES_BATCH_SQL = UPSERT_SALES_SECOND_BATCH_SQL
+
+
+def load_sales_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact lines and lines held back after both sales extracts, each with the batch that delivered it."""
+    wh = new_warehouse(spark, "load_sales_with_quarantine")
+    loads.load(wh, "sales", read_source(spark, folder, "sales"), 1, FIRST_LOAD, policy="quarantine")
+    loads.load(wh, "sales", read_source(spark, folder, "sales", later=True), 2, SECOND_LOAD, policy="quarantine")
+    values = ["date", "idStore", "idProduct", "unitsSold", "receipt"]
+    fact = wh.read_table("sales").select(
+        "rowKey", F.lit(False).alias("quarantined"), F.lit(None).cast("string").alias("Issue"),
+        F.col("rowBatchKey").alias("BatchId"), *values)
+    return fact.union(wh.read_quarantine().select("rowKey", F.lit(True), "Issue", "BatchId", *values))
+
+
+_DELIVERED_SQL = """SELECT CAST(id AS VARCHAR) AS rowKey, {batch} AS BatchId, date, idStore, idProduct, unitsSold,
+       substr(receipt, 1, 200) AS receipt,
+       CASE WHEN idStore IS NULL OR idStore < 0 THEN 'Invalid idStore'
+            WHEN idProduct IS NULL OR idProduct < 0 THEN 'Invalid idProduct'
+            WHEN receipt IS NULL OR trim(receipt, ' ') = '' THEN 'Invalid receipt'
+            WHEN unitsSold IS NULL OR unitsSold < 0 THEN 'Possible return or invalid unitsSold' END AS Issue
+FROM {table}"""
+
+LOAD_SALES_WITH_QUARANTINE_SQL = f"""
+WITH d AS ({_DELIVERED_SQL.format(batch=1, table='src_sales')} UNION ALL
+           {_DELIVERED_SQL.format(batch=2, table='src_sales_update')}),
+     latest AS (SELECT *, max(BatchId) OVER (PARTITION BY rowKey) AS last,
+                       max(BatchId) OVER (PARTITION BY rowKey, Issue IS NULL) AS last_such FROM d)
+SELECT rowKey, Issue IS NOT NULL AS quarantined, Issue, BatchId::INTEGER AS BatchId, date, idStore, idProduct, unitsSold, receipt
+FROM latest WHERE BatchId = CASE WHEN Issue IS NULL THEN last_such ELSE last END
+"""

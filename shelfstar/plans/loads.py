@@ -115,18 +115,22 @@ def publish(wh: Warehouse, entity: str, batch: DataFrame, batch_id: int, now: dt
 
 
 def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.datetime,
-         policy: str = "lenient", job: str | None = None, note: str | None = None) -> LoadOutcome:
+         policy: str = "lenient", job: str | None = None, note: str | None = None,
+         keep_staged: bool = False) -> LoadOutcome:
     """Load one source extract as batch ``batch_id`` into the entity's table.
 
     ``policy`` matters for sales only: 'lenient' logs bad lines and loads
     them with defaults, 'strict' rejects the batch when a gate fails,
     'restamp' upserts without checks or defaults and moves matched rows to
-    the new batch. Raises LoadFailed (BatchRejected for a gate) after
+    the new batch, 'quarantine' does the same with the good lines and holds
+    back the bad ones until a later batch repairs them. Raises LoadFailed (BatchRejected for a gate) after
     recording the failure.
 
     A batch that already succeeded with the same ``now`` since the table was
     last reset is not applied again, so rerunning it never undoes later
     batches; the recorded outcome comes back. ``note`` is kept in the audit.
+    ``keep_staged`` keeps the batch in staging, so that it can be replayed when
+    another one is withdrawn.
     """
     job = job or entity
     done = wh.recorded_success(job, batch_id, now, TARGET_TABLES[entity])
@@ -144,7 +148,7 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
         strict = entity == "sales" and policy == "strict"
         profile = check_batch(entity, batch, count_empty=strict)
         outcome.rows_staged = profile.rows
-        if entity == "sales" and policy == "lenient":
+        if entity == "sales" and policy in ("lenient", "quarantine"):
             wh.write_row_issues(quality.quality_row_issues(batch, batch_id, now), batch_id)
         if strict:
             gates = quality.GateResult(profile.rows, profile.empty_rows)
@@ -152,7 +156,13 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
             wh.append_check_log(outcome.check_log, now)
             if not gates.passed:
                 raise BatchRejected(outcome.check_log[-1][3])
-        path, counts = publish(wh, entity, batch, batch_id, now, policy)
+        if entity == "sales" and policy == "quarantine":
+            good = batch.where(quality.first_issue().isNull())
+            path, counts = publish(wh, entity, good, batch_id, now, "restamp")
+            # neither table changes for readers before the audit row names their common state
+            wh.write_quarantine(quality.next_quarantine(wh.read_quarantine(), batch, batch_id), path)
+        else:
+            path, counts = publish(wh, entity, batch, batch_id, now, policy)
     except Exception as exc:
         outcome.message = str(exc) or type(exc).__name__
         outcome.rows_staged = getattr(exc, "rows_staged", outcome.rows_staged)
@@ -170,7 +180,8 @@ def load(wh: Warehouse, entity: str, source: DataFrame, batch_id: int, now: dt.d
                     rows_inserted=counts.inserted, rows_updated=counts.updated,
                     rows_untouched=counts.untouched, target_table=TARGET_TABLES[entity],
                     target_path=path, message=note)
-    wh.clear_staging(entity, batch_id)
+    if not keep_staged:
+        wh.clear_staging(entity, batch_id)
     return outcome
 
 
@@ -202,37 +213,87 @@ def load_all(wh: Warehouse, sources: dict[str, DataFrame], now: dt.datetime,
     return outcomes
 
 
-def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
-                         batch_ids: list[int] | None = None) -> list[LoadOutcome]:
-    """Rebuild a table from an empty state by replaying staged batches in batch order.
+def _replay(wh: Warehouse, entity: str, batch_ids: list[int], state: str | None,
+            policy: str) -> tuple[list[LoadOutcome], str | None]:
+    """Publish staged batches in order on top of ``state`` (None: an empty table).
 
-    Each staged batch is published with the ``now`` it was staged at (its
+    Each batch is published with the ``now`` it was staged at (its
     ``rowCreated``), and each replayed state is written before the next batch
     applies to it, so lineage never grows with the number of batches.
     """
-    batch_ids = batch_ids if batch_ids is not None else wh.staged_batches(entity)
     outcomes = []
-    table = TARGET_TABLES[entity]
-    target_path = None
     for batch_id in batch_ids:
         batch = wh.read_staging(entity, batch_id)
         micros = batch.agg(F.unix_micros(F.max("rowCreated"))).first()[0]
         if micros is None:  # an empty batch changes nothing
-            outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=target_path))
+            outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=state))
             continue
         now = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
         check_batch(entity, batch)
-        current = (wh.read_state(entity, target_path)
-                   if target_path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
+        current = (wh.read_state(entity, state)
+                   if state else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity]))
         buckets = wh.buckets_for(entity)
         merged = apply_variant(variant_of(entity, policy), current, batch, batch_id, now,
                                partition_to=buckets)
         columns = [f"`{f.name}`" for f in TARGET_SCHEMAS[entity].fields]
-        target_path = wh.write_state(entity, merged.select(columns), batch_id, buckets)
-        outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=target_path))
+        state = wh.write_state(entity, merged.select(columns), batch_id, buckets)
+        outcomes.append(LoadOutcome(batch_id, entity, "Succeeded", target_path=state))
+    return outcomes, state
+
+
+def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
+                         batch_ids: list[int] | None = None) -> list[LoadOutcome]:
+    """Rebuild a table from an empty state by replaying staged batches in batch order."""
+    batch_ids = batch_ids if batch_ids is not None else wh.staged_batches(entity)
+    outcomes, target_path = _replay(wh, entity, batch_ids, None, policy)
     if target_path:
         last = batch_ids[-1]
         wh.append_audit(last, f"{entity}_rebuild", "Succeeded", dt.datetime.now(dt.timezone.utc),
-                        target_table=table, target_path=target_path,
+                        target_table=TARGET_TABLES[entity], target_path=target_path,
                         message=f"rebuilt from batches {batch_ids}")
     return outcomes
+
+
+def withdraw_batch(wh: Warehouse, entity: str, batch_id: int, now: dt.datetime,
+                   policy: str = "lenient") -> LoadOutcome:
+    """Take a loaded batch out of the entity's table, as if it had never arrived.
+
+    The table goes back to its last state before the batch, and the batches
+    loaded since are applied to it again in their order, so only these must
+    have been kept in staging (``keep_staged``). The new state becomes current
+    with one audit row. Withdrawing a batch twice changes nothing; a withdrawn
+    batch can be loaded again. ``policy`` is the one that the batches were
+    loaded under.
+    """
+    job, table = f"{entity}_withdrawal", TARGET_TABLES[entity]
+    history = wh.state_history(table)
+    first: dict[int, int] = {}
+    order: list[int] = []
+    withdrawn: set[int] = set()
+    for row in history:
+        batch = row["batch_id"]
+        if row["job"] == job:
+            withdrawn.add(batch)
+        elif not row["job"].endswith(("_reset", "_rebuild")):
+            first.setdefault(batch, row["state"])
+            order = [b for b in order if b != batch] + [batch]
+            withdrawn.discard(batch)
+    if batch_id not in first:
+        raise LoadFailed(f"{entity} batch {batch_id} is not in the table")
+    if batch_id in withdrawn:
+        return LoadOutcome(batch_id, job, "Succeeded", target_path=history[-1]["target_path"], message="already withdrawn")
+    withdrawn.add(batch_id)
+    begin = min(first[b] for b in withdrawn)  # no state before this one holds any withdrawn batch
+    since = {r["batch_id"] for r in history if r["state"] >= begin}
+    replay = [b for b in order if b in since and b not in withdrawn]
+    lost = sorted(set(replay) - set(wh.staged_batches(entity)))
+    if lost:
+        raise LoadFailed(f"{entity} batches {lost} were not kept in staging and can't be applied again")
+    before = [r["target_path"] for r in history if r["state"] < begin]
+    _, path = _replay(wh, entity, replay, before[-1] if before else None, policy)
+    if not path or path in before:
+        rows = wh.read_state(entity, path) if path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity])
+        path = wh.write_state(entity, rows, batch_id)
+    message = f"withdrawn; applied again: {replay}"
+    wh.append_audit(batch_id, job, "Succeeded", now, target_table=table, target_path=path, message=message)
+    return LoadOutcome(batch_id, job, "Succeeded", target_path=path, message=message)

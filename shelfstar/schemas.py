@@ -164,6 +164,18 @@ def _target_schema(entity: str) -> T.StructType:
 TARGET_SCHEMAS: dict[str, T.StructType] = {e: _target_schema(e) for e in STAGING_SCHEMAS}
 
 # One row per bad staged sale line, naming its first failing rule.
+# Sale lines held back by a load, as they were delivered, with the rule that each one fails.
+QUARANTINE_SCHEMA = T.StructType([
+    field("rowKey", T.StringType()),
+    field("Issue", T.StringType()),
+    field("BatchId", T.IntegerType()),
+    field("date", T.DateType()),
+    field("idStore", T.LongType()),
+    field("idProduct", T.LongType()),
+    field("unitsSold", T.ShortType()),
+    field("receipt", T.StringType()),
+])
+
 ROW_ISSUE_LOG_SCHEMA = T.StructType([
     field("BatchId", T.IntegerType(), False),
     text("RowKey", 255),

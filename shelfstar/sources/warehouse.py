@@ -18,6 +18,9 @@ Layout below the root:
   logged once.
 * ``logs/check_log/`` the strict sales check log, appended per gate run.
 
+* ``quarantine/<state>/`` sale lines held back, in a folder named like the
+  state of the sales fact they belong to. The audit row that names the fact's
+  state makes both current at once.
 * ``staging_cleared/`` batches of other runs that were cleared from staging.
 
 Clearing a batch from staging deletes its partition folder only if this
@@ -34,7 +37,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.schemas import (AUDIT_SCHEMA, CHECK_LOG_SCHEMA, KEYS, ROW_ISSUE_LOG_SCHEMA,
+from shelfstar.schemas import (AUDIT_SCHEMA, CHECK_LOG_SCHEMA, KEYS, QUARANTINE_SCHEMA, ROW_ISSUE_LOG_SCHEMA,
                                STAGING_SCHEMAS, TARGET_SCHEMAS, TARGET_TABLES)
 
 _CLEARED = "entity string, batch_id int, number long, cleared boolean"
@@ -233,6 +236,8 @@ class Warehouse:
         """
         empty = self.spark.createDataFrame([], TARGET_SCHEMAS[entity])
         path = self.write_state(entity, empty, batch_id)
+        if entity == "sales":
+            self.write_quarantine(self.spark.createDataFrame([], QUARANTINE_SCHEMA), path)
         self.append_audit(batch_id, f"{entity}_reset", "Succeeded", now,
                           target_table=TARGET_TABLES[entity], target_path=path, rows_inserted=0,
                           rows_updated=0)
@@ -253,9 +258,33 @@ class Warehouse:
             return self.spark.createDataFrame([], TARGET_SCHEMAS[entity])
         return self.read_state(entity, path)
 
+    def state_history(self, table: str) -> list[Row]:
+        """(state, job, batch_id, target_path) of every state that was current since the table's last reset, oldest first."""
+        states = (self.read_audit().where((F.col("target_table") == table) & (F.col("status") == "Succeeded") & F.col("target_path").isNotNull())
+                  .select(state_number().alias("state"), "job", "batch_id", "target_path").orderBy("state").collect())
+        resets = [i for i, r in enumerate(states) if r["job"].endswith("_reset")]
+        return states[resets[-1]:] if resets else states
+
+    # lines held back -----------------------------------------------------
+    def quarantine_path(self, state: str) -> str:
+        return f"{self.root}/quarantine/{state.rstrip('/').rsplit('/', 1)[-1]}"
+
+    def write_quarantine(self, lines: DataFrame, state: str) -> None:
+        """Write all sale lines held back beside the fact state ``state``."""
+        columns = [F.col(f.name).cast(f.dataType) for f in QUARANTINE_SCHEMA.fields]
+        lines.select(columns).write.mode("errorifexists").parquet(self.quarantine_path(state))
+
+    def read_quarantine(self) -> DataFrame:
+        """Sale lines held back now. Loads that hold nothing back leave them as they are."""
+        for row in reversed(self.state_history(TARGET_TABLES["sales"])):
+            path = self.quarantine_path(row["target_path"])
+            if path_exists(self.spark, path):
+                return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+        return self.spark.createDataFrame([], QUARANTINE_SCHEMA)
+
     # logs and audit -----------------------------------------------------
     def recorded_success(self, job: str, batch_id: int, now: dt.datetime, table: str) -> Row | None:
-        """Audit row of this load's success with the same ``now``, unless its table was reset since."""
+        """Audit row of this load's success with the same ``now``, unless its table was reset or the batch withdrawn since."""
         audit = self.read_audit().where((F.col("status") == "Succeeded") & F.col("target_path").isNotNull())
         audit = audit.withColumn("state", F.coalesce(state_number(), F.lit(0)))
         found = (audit.where((F.col("job") == job) & (F.col("batch_id") == batch_id) & (F.col("now") == F.lit(now)))
@@ -263,7 +292,8 @@ class Warehouse:
         if found is None:
             return None
         renewed = F.col("job").endswith("_reset") | F.col("job").endswith("_rebuild")
-        later = audit.where((F.col("target_table") == table) & renewed & (F.col("state") > found["state"]))
+        withdrawn = F.col("job").endswith("_withdrawal") & (F.col("batch_id") == batch_id)
+        later = audit.where((F.col("target_table") == table) & (renewed | withdrawn) & (F.col("state") > found["state"]))
         return found if later.isEmpty() else None
 
     @property
