@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstar.functions.text import basket_key
-from shelfstar.operators.reports import line_turnover
+from shelfstar.operators.reports import calendar_periods, line_turnover
 from shelfstar.operators.star import join_sales_calendar, join_sales_star
 
 log = logging.getLogger(__name__)
@@ -181,3 +181,22 @@ def reorder_proposal(inventory: DataFrame, sales: DataFrame, stores: DataFrame,
         "idStore", "idProduct", "stock", F.coalesce("forecast_units", F.lit(0.0)).alias("forecast_units"))
     missing = F.ceil(F.col("forecast_units") - F.col("stock"))
     return both.withColumn("order_units", F.greatest(missing, F.lit(0)).cast(T.LongType()))
+
+
+def basket_sketches(sales: DataFrame, lg_size: int = 12) -> DataFrame:
+    """(date, idStore, baskets): a sketch of the distinct baskets of every store and day, of 2**lg_size registers at most."""
+    return sales.groupBy("date", "idStore").agg(F.hll_sketch_agg(basket_key(), lg_size).alias("baskets"))
+
+
+def baskets_by_period(sketches: DataFrame, calendar: DataFrame, grains: tuple[str, ...] = ("year", "month", "week")) -> DataFrame:
+    """(grain, period, idStore, baskets) from stored sketches alone; ``idStore`` is NULL for all stores together.
+
+    Sketches merge without counting a basket twice, so one that spans days or
+    stores counts once in what covers them.
+    """
+    dated = join_sales_calendar(sketches, calendar, ["date", "year", "yearMonth", "yearWeek"])
+    parts = dated.select("idStore", "baskets", calendar_periods()).where(F.col("grain").isin(*grains))
+    merged = F.hll_union_agg("baskets").alias("baskets")
+    stores = parts.groupBy("grain", "period", "idStore").agg(merged)
+    every = stores.groupBy("grain", "period").agg(merged).select("grain", "period", F.lit(None).cast("long").alias("idStore"), "baskets")
+    return stores.union(every).withColumn("baskets", F.hll_sketch_estimate("baskets"))

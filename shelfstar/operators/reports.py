@@ -473,3 +473,27 @@ def stock_turnover_by_product(inventory: DataFrame, stores: DataFrame, products:
     return stock.join(units, "idProduct", "left").select(
         "idProduct", "stock", sold.alias("units_28d"),
         F.when(F.col("stock") > 0, sold.cast(T.DoubleType()) / F.col("stock").cast(T.DoubleType())).alias("stock_turnover"))
+
+
+def calendar_periods() -> Column:
+    """(grain, period) of each year, month, week and day that a line with calendar attributes belongs to."""
+    texts = {"year": F.col("year"), "month": F.col("yearMonth"), "week": F.col("yearWeek"), "day": F.col("date").cast("string")}
+    return F.inline(F.array(*[F.struct(F.lit(g).alias("grain"), p.alias("period")) for g, p in texts.items()]))
+
+
+def totals_all_periods(sales: DataFrame, calendar: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, turnover and cost per year, month, week and day, by store and product, with all subtotals.
+
+    ``idStore`` or ``idProduct`` is NULL where a row covers all of them. One
+    scan feeds all grains: lines are summed by day first, then by period, and
+    the subtotals are made of these sums.
+    """
+    by_day = sales.groupBy("date", "idStore", "idProduct").agg(F.sum("unitsSold").alias("_units"))
+    dated = join_sales_calendar(by_day, calendar, ["date", "year", "yearMonth", "yearWeek"])
+    sums = dated.select("idStore", "idProduct", "_units", calendar_periods()).groupBy("grain", "period", "idStore", "idProduct").agg(F.sum("_units").alias("_units"))
+    prices = products.select(F.col("id").alias("idProduct"), "price", "cost")
+    valued = sums.join(prices, "idProduct", "left").withColumns({"_turnover": group_turnover(), "_cost": group_cost()})
+    breakdowns = [["idStore", "idProduct"], ["idStore"], ["idProduct"], []]
+    sets = valued.groupingSets([["grain", "period", *b] for b in breakdowns], "grain", "period", "idStore", "idProduct")
+    money = lambda c: F.coalesce(money_sum(F.col(c)), F.lit(0).cast(MONEY_SUM))
+    return sets.agg(F.sum("_units").alias("units"), money("_turnover").alias("turnover"), money("_cost").alias("cogs"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.operators import estimates
 from shelfstar.operators.star import products_as_loaded, sales_as_loaded
+from shelfstar.session import fresh_folder
 from shelfstar.sources.files import read_source
 
 
@@ -41,3 +42,10 @@ def weekly_units_forecast_accuracy(spark: SparkSession, folder: str) -> DataFram
 def reorder_proposal(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that cover the next 28 days of sales at every store."""
     return estimates.reorder_proposal(*(read_source(spark, folder, x) for x in ("inventory", "sales", "stores", "products")))
+
+
+def baskets_for_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated baskets per year, month and week, by store and in all, from summaries stored per store and day."""
+    path = fresh_folder(spark, "basket_sketches")
+    estimates.basket_sketches(sales_as_loaded(read_source(spark, folder, "sales"))).write.parquet(path)
+    return estimates.baskets_by_period(spark.read.parquet(path), read_source(spark, folder, "calendar"))

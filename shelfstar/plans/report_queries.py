@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.operators import reports
+from shelfstar.operators import baskets, matching, reports
 from shelfstar.operators.star import join_inventory_star, products_as_loaded, sales_as_loaded
 from shelfstar.sources.files import read_source
 
@@ -547,3 +547,41 @@ SELECT st.idProduct, st.stock, COALESCE(u.units, 0)::BIGINT AS units_28d,
        CASE WHEN st.stock > 0 THEN COALESCE(u.units, 0)::DOUBLE / st.stock::DOUBLE END AS stock_turnover
 FROM st LEFT JOIN u ON st.idProduct = u.idProduct
 """
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share baskets, and how much more often than by chance."""
+    return baskets.products_bought_together(read_source(spark, folder, "sales"), read_source(spark, folder, "products"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT lower(rtrim(receipt, ' ')) AS basket, idProduct AS p FROM src_sales
+           WHERE trim(receipt, ' ') <> '' AND unitsSold > 0 AND idProduct IN (SELECT id FROM src_products)),
+     n AS (SELECT p, COUNT(*)::DOUBLE AS n FROM b GROUP BY 1)
+SELECT x.p AS product_a, y.p AS product_b, COUNT(*) AS baskets,
+       COUNT(*) * (SELECT COUNT(DISTINCT basket) FROM b)::DOUBLE / (any_value(nx.n) * any_value(ny.n)) AS lift
+FROM b x JOIN b y ON x.basket = y.basket AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p
+GROUP BY 1, 2
+"""
+
+
+def sales_totals_all_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, turnover and cost of all years, months, weeks and days, by store and product, with subtotals."""
+    return reports.totals_all_periods(_sales(spark, folder), _calendar(spark, folder), _products(spark, folder))
+
+
+SALES_TOTALS_ALL_PERIODS_SQL = f"""
+WITH l AS (SELECT s.idStore, s.idProduct, s.unitsSold, p.price, p.cost, c.*
+           FROM {_SALES_SQL} s JOIN src_calendar c ON s.date = c.date LEFT JOIN {_PRODUCTS_SQL} p ON p.id = s.idProduct),
+     g AS (SELECT 'year' AS grain, year AS period, * FROM l UNION ALL SELECT 'month', yearMonth, * FROM l
+           UNION ALL SELECT 'week', yearWeek, * FROM l UNION ALL SELECT 'day', CAST(date AS VARCHAR), * FROM l)
+SELECT grain, period, idStore, idProduct, SUM(unitsSold)::BIGINT AS units,
+       COALESCE(SUM(unitsSold * price), 0)::DECIMAL(38,2) AS turnover, COALESCE(SUM(unitsSold * cost), 0)::DECIMAL(38,2) AS cogs
+FROM g GROUP BY GROUPING SETS ((grain, period, idStore, idProduct), (grain, period, idStore), (grain, period, idProduct), (grain, period))
+"""
+
+
+def products_under_two_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of both extracts that were entered under more than one id, with their main id."""
+    later = read_source(spark, folder, "products", later=True)
+    return matching.products_under_two_ids(later.union(read_source(spark, folder, "products").join(later, "id", "left_anti")))
