@@ -1,13 +1,19 @@
 """Source extracts: whole tables read under their declared schemas.
 
 A source is read with its declared schema, never an inferred one. Before the
-read, the file schema is compared with the declaration, so a missing column
-or a column of another type fails the job instead of turning into NULLs.
+read, the schema of every file is held against the declaration, so a missing
+column or a column of another type fails the job instead of turning into NULLs.
+
+Spark fills a column that a file lacks with the column's default. The check
+reads with defaults that no declared value can take, and looks for them. The
+statistics in a file's footer rule them out where the column is there, so
+tasks read no more than footers, however many files there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstar.schemas import SOURCE_SCHEMAS, SOURCE_TABLES, UPDATE_TABLES
@@ -48,13 +54,52 @@ def check_schema(stored: T.StructType, declared: T.StructType) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
+def _absent(declared: T.DataType) -> tuple[T.DataType, str]:
+    """A type that holds every declared value, and a literal of it that stands for a missing column."""
+    if isinstance(declared, (T.ShortType, T.IntegerType)):
+        return T.LongType(), f"{2**40}L"
+    if isinstance(declared, T.DecimalType):
+        return T.DecimalType(declared.precision + 1, declared.scale), f"1{'0' * (declared.precision - declared.scale)}.{'0' * declared.scale}BD"
+    # ids, texts and dates that no source uses
+    return declared, {T.LongType: f"{-2**62}L", T.StringType: "'\x00absent'", T.DateType: "DATE'0001-01-01'"}[type(declared)]
+
+
+def with_absent_values(schema: T.StructType) -> T.StructType:
+    """The schema with a default for each column that shows where a file lacks it."""
+    fields = []
+    for f in schema.fields:
+        wide, literal = _absent(f.dataType)
+        fields.append(T.StructField(f.name, wide, True, {"EXISTS_DEFAULT": literal, "CURRENT_DEFAULT": literal}))
+    return T.StructType(fields)
+
+
+def is_absent(f: T.StructField) -> Column:
+    """Whether a value read by ``with_absent_values`` stands for a missing column."""
+    return F.col(f"`{f.name}`") == F.expr(_absent(f.dataType)[1])
+
+
+def check_files(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Raise SchemaMismatch if any Parquet file at ``path`` lacks a declared column."""
+    rows = spark.read.schema(with_absent_values(schema)).parquet(path)
+    absent, names = F.lit(False), []
+    for f in schema.fields:
+        absent = absent | is_absent(f)
+        names.append(F.when(is_absent(f), F.lit(f.name)))
+    found = rows.where(absent).agg(F.min(F.struct(F.col("_metadata.file_path").alias("file"), F.concat_ws(", ", *names).alias("columns"))).alias("first")).first()
+    if found["first"]:
+        raise SchemaMismatch(f"missing column {found['first']['columns']} in {found['first']['file']}")
+
+
 def read_parquet_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet at ``path`` under ``schema`` after checking the stored schema.
+    """Read Parquet at ``path`` under ``schema`` after checking the stored schema of each file.
 
-    The check reads file footers only. The scan itself uses the declared
+    The checks read file footers only. The scan itself uses the declared
     schema, so Parquet column pruning and filter pushdown apply as usual.
     """
-    check_schema(spark.read.parquet(path).schema, schema)
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema)  # one file's footer
+    if len(stored.inputFiles()) > 1:
+        check_files(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

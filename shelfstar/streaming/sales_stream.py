@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from shelfstar.operators.star import sales_as_loaded
 from shelfstar.plans import loads
 from shelfstar.schemas import SOURCE_SCHEMAS
+from shelfstar.sources.files import is_absent, with_absent_values
 from shelfstar.sources.warehouse import Warehouse, _hadoop_path
 
 SALES_FIELDS = [f.name for f in SOURCE_SCHEMAS["sales"].fields]
@@ -33,12 +34,18 @@ SALES_FIELDS = [f.name for f in SOURCE_SCHEMAS["sales"].fields]
 
 def read_sales_stream(spark: SparkSession, input_folder: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
-    """New sales files below ``input_folder`` (any depth) under the declared schema, oldest first."""
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS["sales"]).option("latestFirst", "false")
+    """New sales files below ``input_folder`` (any depth) under the declared schema, oldest first.
+
+    A file that lacks a declared column stops the stream.
+    """
+    schema = SOURCE_SCHEMAS["sales"]
+    reader = (spark.readStream.schema(with_absent_values(schema)).option("latestFirst", "false")
               .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(input_folder)
+    checked = {f.name: F.when(is_absent(f), F.raise_error(F.lit(f"a sales file lacks the column {f.name}")))
+               .otherwise(F.col(f.name)).cast(f.dataType) for f in schema.fields}
+    return reader.parquet(input_folder).withColumns(checked)
 
 
 def latest_delivery(batch: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from shelfstar.session import fresh_folder
 from shelfstar.sources.files import SchemaMismatch, read_source
+from shelfstar.streaming.sales_stream import stream_units_by_day_store
 
 
 def test_declared_schema_and_all_rows(spark, small_dir):
@@ -33,3 +34,28 @@ def test_missing_column_fails(spark):
         f"{folder}/src_inventory.parquet")
     with pytest.raises(SchemaMismatch):
         read_source(spark, folder, "inventory")
+
+
+@pytest.mark.parametrize("entity", ["sales", "products", "calendar"])
+def test_any_file_without_a_column_fails(spark, small_dir, entity):
+    rows = read_source(spark, small_dir, entity).limit(50)
+    for column in rows.columns:
+        folder = fresh_folder(spark, "sources")
+        path = f"{folder}/src_{entity}.parquet"
+        rows.repartition(3).write.parquet(path)
+        assert read_source(spark, folder, entity).count() == 50
+        rows.drop(column).coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch, match=f"missing column {column}"):
+            read_source(spark, folder, entity)
+
+
+def test_a_stream_stops_at_a_file_without_a_column(spark, small_dir):
+    root = fresh_folder(spark, "stream_sources")
+    rows = read_source(spark, small_dir, "sales").limit(20)
+    rows.write.parquet(f"{root}/inbox/a")
+    totals = stream_units_by_day_store(spark, f"{root}/inbox", f"{root}/totals", f"{root}/checkpoint")
+    before = sorted(totals.read().collect())
+    rows.drop("receipt", "idStore").write.parquet(f"{root}/inbox/b")
+    with pytest.raises(Exception, match="lacks the column"):
+        stream_units_by_day_store(spark, f"{root}/inbox", f"{root}/totals", f"{root}/checkpoint")
+    assert sorted(totals.read().collect()) == before
