@@ -3,19 +3,20 @@
 A text is a set of paragraph digests. An invertible Bloom lookup table adds
 each digest to three of its cells; subtracting two tables cancels what both
 texts hold, and cells left with a single digest, as their check values tell, give
-it away and are peeled until nothing is left. Tables are sized by the texts, in
+it away and are peeled until nothing is left. A text's table is sized by this text, in
 strata of about STRATUM digests, and pairs whose table can't be peeled get a larger one.
 Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.pages import shard_count
+from shelfstar.session import fresh_folder
 
 #: Characters of a paragraph; longer lines are cut into several.
 PARAGRAPH = 128
@@ -73,40 +74,49 @@ def sketches(docs: DataFrame, versions: list[str], shown: list[str], width: int
     """Tables of every document's digest sets, and the digests in which the later sets differ from the first.
 
     ``docs`` has a unique ``doc_id`` and an array of distinct digests for each
-    of ``versions``. All tables of a document have the size that its first set
-    asks for: room for as many digests again. Returns doc_id, and for each version in ``shown``
-    ``<version>_table``: the number of strata, then stratum, cell, digest count,
+    of ``versions``. A set has a table with room for as many digests again,
+    whatever it is compared with. Returns doc_id, and for each version in ``shown``
+    ``<version>_table``: the number of strata, a power of two, then stratum, cell, digest count,
     exclusive or of digests and of check values of each cell in use. For each later version ``<version>_out`` has
-    the digests peeled from the difference of those tables, null if it can't be peeled.
+    the digests peeled from its difference to the first one, both in tables of the first one's size, null if it can't be peeled.
     """
-    strata = F.greatest(F.ceil(2 * F.size(versions[0]) / STRATUM), F.lit(1)).cast("int")
+    strata = {v: F.pow(F.lit(2), F.ceil(F.log2(F.greatest(2 * F.size(v) / STRATUM, F.lit(1))))).cast("int") for v in versions}
+    first = versions[0]
+    # a shown version that asks for another size than the first one has a table of its own besides
+    sized = [F.struct(strata[first].alias("strata"), F.lit(-1).alias("only"))]
+    sized += [F.when(strata[v] != strata[first], F.struct(strata[v].alias("strata"), F.lit(k).alias("only"))) for k, v in enumerate(versions) if v in shown and k]
     numbered = lambda v, k: F.transform(v, lambda h: F.struct(h.alias("h"), F.lit(k).alias("of")))
     held = F.concat(*[numbered(v, k) for k, v in enumerate(versions)])
     # all rows of a document stay in the task that holds it, so the groupings below shuffle nothing
-    entries = docs.repartition(shard_count(docs), "doc_id").select("doc_id", strata.alias("strata"), F.explode_outer(held).alias("e"))
-    entries = entries.select("doc_id", "strata", F.coalesce(F.pmod(F.xxhash64("e.h", F.lit("stratum")), "strata"), F.lit(0)).cast("int").alias("stratum"), "e.h", "e.of")
+    entries = docs.repartition(shard_count(docs), "doc_id").select("doc_id", held.alias("held"), F.explode(F.filter(F.array(*sized), lambda x: x.isNotNull())).alias("size"))
+    wanted = F.filter("held", lambda e: (F.col("size.only") == -1) | (e["of"] == F.col("size.only")))
+    entries = entries.select("doc_id", "size.strata", "size.only", F.explode_outer(wanted).alias("e"))
+    entries = entries.select("doc_id", "strata", "only", F.coalesce(F.pmod(F.xxhash64("e.h", F.lit("stratum")), "strata"), F.lit(0)).cast("int").alias("stratum"), "e.h", "e.of")
     entries = entries.select("*", F.xxhash64("h").alias("check"), F.explode(F.array(*[_cell(F.col("h"), k, width) for k in range(3)])).alias("cell"))
     sums = []
     for k, v in enumerate(versions):
         own = F.col("of") == k
         sums += [F.count(F.when(own, 1)).cast("int").alias(f"{v}_n")]
         sums += [F.coalesce(F.bit_xor(F.when(own, F.col(x))), F.lit(0).cast("long")).alias(f"{v}_{x}") for x in ("h", "check")]
-    cells = entries.groupBy("doc_id", "strata", "stratum", "cell").agg(*sums)
+    cells = entries.groupBy("doc_id", "strata", "only", "stratum", "cell").agg(*sums)
     hexed = lambda x: F.lower(F.hex(x))
-    first, columns, whole = versions[0], [], []
+    columns, whole = [], []
     for v in shown:
         text = F.concat_ws(":", "stratum", "cell", f"{v}_n", hexed(F.col(f"{v}_h")), hexed(F.col(f"{v}_check")))
         columns.append(F.array_join(F.array_sort(F.collect_list(F.when(F.col(f"{v}_n") > 0, text))), "-").alias(f"{v}_table"))
-        parts = F.transform(F.array_sort(F.collect_list(F.struct("stratum", F.col(f"{v}_table").alias("table")))), lambda p: p["table"])
-        whole.append(F.concat_ws("-", F.first("strata"), F.filter(parts, lambda p: p != "")).alias(f"{v}_table"))
+        # of two sizes the version's own is the one made for it alone
+        part = F.struct((F.col("only") == -1).alias("shared"), "strata", "stratum", F.col(f"{v}_table").alias("table"))
+        parts = F.array_sort(F.collect_list(F.when(F.col("only").isin(-1, versions.index(v)), part)))
+        own = _with(parts, lambda p: F.filter(p, lambda x: x["shared"] == p[0]["shared"]))
+        whole.append(_with(own, lambda p: F.concat_ws("-", p[0]["strata"], F.filter(F.transform(p, lambda x: x["table"]), lambda t: t != ""))).alias(f"{v}_table"))
     for v in versions[1:]:
         n, h, check = F.col(f"{first}_n") - F.col(f"{v}_n"), F.col(f"{first}_h").bitwiseXOR(F.col(f"{v}_h")), F.col(f"{first}_check").bitwiseXOR(F.col(f"{v}_check"))
         columns.append(F.collect_list(F.when((n != 0) | (h != 0), F.struct("cell", n.alias("n"), h.alias("h"), check.alias("check")))).alias(f"{v}_cells"))
         stuck = F.max(F.size(f"{v}_peeled.left") > 0)
         whole.append(F.when(~stuck, F.flatten(F.collect_list(f"{v}_peeled.out"))).alias(f"{v}_out"))
-    tables = cells.groupBy("doc_id", "strata", "stratum").agg(*columns)
-    peeled = [_peeled(F.col(f"{v}_cells"), width).alias(f"{v}_peeled") for v in versions[1:]]
-    return tables.select("doc_id", "strata", "stratum", *[f"{v}_table" for v in shown], *peeled).groupBy("doc_id").agg(*whole)
+    tables = cells.groupBy("doc_id", "strata", "only", "stratum").agg(*columns)
+    peeled = [F.when(F.col("only") == -1, _peeled(F.col(f"{v}_cells"), width)).alias(f"{v}_peeled") for v in versions[1:]]
+    return tables.select("doc_id", "strata", "only", "stratum", *[f"{v}_table" for v in shown], *peeled).groupBy("doc_id").agg(*whole)
 
 
 def differences(pairs: DataFrame) -> DataFrame:
@@ -145,62 +155,45 @@ def differences(pairs: DataFrame) -> DataFrame:
         pairs, width = pairs.join(stuck, "pair", "left_semi"), width * 4
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, text, next_text) by ascending id; the first document follows the last.
-
-    Ids must be unique; rows without one are left out. Documents are dealt to
-    tasks by ranges of ids, and each range also gets the first document of the
-    next, so no task sorts more than its range.
-    """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    n = shard_count(docs)
-    edges = sorted({int(x) for x in texts.approxQuantile("doc_id", [k / n for k in range(1, n)], 0.2 / n)}) if n > 1 else []
-    part = F.size(F.filter(F.array(*[F.lit(x) for x in edges]).cast("array<bigint>"), lambda x: x <= F.col("doc_id")))
-    # one row for each range
-    firsts = sorted((r["part"], r["doc_id"]) for r in texts.groupBy(part.alias("part")).agg(F.min("doc_id").alias("doc_id")).collect())
-    follow = {first: firsts[k - 1][0] for k, (_, first) in enumerate(firsts)}
-    own = texts.select(part.alias("part"), F.lit(0).alias("late"), "doc_id", "text")
-    if follow:
-        before = F.element_at(F.create_map(*[F.lit(x) for pair in follow.items() for x in pair]), F.col("doc_id"))
-        own = own.union(texts.where(F.col("doc_id").isin(list(follow))).select(before.alias("part"), F.lit(1).alias("late"), "doc_id", "text"))
-    order = Window.partitionBy("part").orderBy("late", "doc_id")
-    return own.withColumn("next_text", F.lead("text").over(order)).where("late = 0").select("doc_id", "text", "next_text")
-
-
 def likeness(differing: Column, one: Column, other: Column) -> Column:
     """Jaccard similarity of two digest sets from their sizes and the number of digests in which they differ."""
     both = one + other
     return F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing)).cast("double")
 
 
-def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version that ends like the next document.
+def compare_versions(versions: DataFrame, id_col: str = "doc_id", carry: Sequence[str] = ()) -> DataFrame:
+    """Fingerprints of texts and of their versions, and what these and other texts have in common with them.
 
-    The edit replaces the last half of the characters by as many from the start
-    of the next document. Empty texts are alike. ``removed`` and ``added`` are
-    the paragraph digests that only the document or only its edited version holds.
+    ``versions`` has a unique id, ``text``, ``edited`` (a later version) and
+    ``other`` (another text); nulls are empty texts. Returns doc_id,
+    ``fingerprint`` and ``edited_fingerprint``, which depend on nothing but the
+    text they are made of; ``near_edited`` and ``near_other``, from 0 to 1 (two
+    empty texts are alike); and the paragraph digests ``removed`` and ``added``
+    that only the text or only its later version holds. The columns named in
+    ``carry`` follow unchanged.
     """
-    docs = with_next(spark.read.parquet(f"{folder}/documents.parquet"))
-    text, following = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), following.alias("next_text"), F.length(text).cast("long").alias("n_chars"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", "n_chars", "text", "next_text", edited.alias("edited")).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following"),
-    ).checkpoint()
-    found = sketches(docs, ["own", "changed", "following"], ["own", "changed"]).checkpoint()
+    sets = versions.select(
+        F.col(id_col).alias("doc_id"), *carry, digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("other")).alias("following"))
+    sets = _written(sets)
+    found = _written(sketches(sets, ["own", "changed", "following"], ["own", "changed"]))
     # texts too different for tables of the first one's size
-    missed = docs.join(found.where("changed_out IS NULL OR following_out IS NULL").select("doc_id", "changed_out", "following_out"), "doc_id")
+    missed = sets.join(found.where("changed_out IS NULL OR following_out IS NULL").select("doc_id", "changed_out", "following_out"), "doc_id")
     pair = lambda v: missed.where(f"{v}_out IS NULL").select(F.struct("doc_id", F.lit(v).alias("version")).alias("pair"), F.col("own").alias("one"), F.col(v).alias("other"))
     larger = differences(pair("changed").union(pair("following"))).groupBy("pair.doc_id").agg(
         *[F.first(F.when(F.col("pair.version") == v, F.col("out")), ignorenulls=True).alias(f"{v}_larger") for v in ("changed", "following")]
     )
     out = lambda v: F.coalesce(f"{v}_out", f"{v}_larger")
     sizes = [F.size(v).alias(f"{v}_size") for v in ("own", "changed", "following")]
-    return docs.select("doc_id", "n_chars", "edited_sha256", *sizes).join(found, "doc_id").join(larger, "doc_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", F.col("own_table").alias("fingerprint"), F.col("changed_table").alias("edited_fingerprint"),
+    return sets.select("doc_id", *carry, *sizes).join(found, "doc_id").join(larger, "doc_id", "left").select(
+        "doc_id", *carry, F.col("own_table").alias("fingerprint"), F.col("changed_table").alias("edited_fingerprint"),
         likeness(F.size(out("changed")), F.col("own_size"), F.col("changed_size")).alias("near_edited"),
-        likeness(F.size(out("following")), F.col("own_size"), F.col("following_size")).alias("near_next"),
+        likeness(F.size(out("following")), F.col("own_size"), F.col("following_size")).alias("near_other"),
         _sided(out("changed"), 1).alias("removed"), _sided(out("changed"), -1).alias("added"),
     )
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, read back from a compressed table in the shared folder."""
+    path = fresh_folder(rows.sparkSession, "fingerprints")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,8 @@
 from __future__ import annotations
 
-import hashlib
 import random
 
-from shelfstar.llm.fingerprints import differences, digests, edited_document_fingerprints, with_next
+from shelfstar.llm.fingerprints import compare_versions, differences, digests
 
 
 def test_peeling_finds_every_difference(spark):
@@ -18,42 +17,25 @@ def test_peeling_finds_every_difference(spark):
     assert {r.pair: {(o.h, o.n) for o in r.out} for r in found} == {i: {(x, 1) for x in set(a) - set(b)} | {(x, -1) for x in set(b) - set(a)} for i, a, b in rows}
 
 
-def test_next_document_wraps_around(spark):
-    ids = random.Random(1).sample(range(-500, 500), 97)
-    docs = spark.createDataFrame([(i, str(i)) for i in ids] + [(None, "x")], "doc_id long, text string")
-    ordered = sorted(ids)
-    got = {r.doc_id: r.next_text for r in with_next(docs).collect()}
-    assert got == {i: str(ordered[(k + 1) % len(ordered)]) for k, i in enumerate(ordered)}
-    assert with_next(docs.limit(0)).collect() == []
+def test_equal_texts_have_equal_fingerprints(spark):
+    rng = random.Random(6)
+    texts = [None, "", "one line", *["\n".join(f"line {rng.random()}" for _ in range(n)) for n in (3, 9, 17, 40, 200)]]
+    rows = [(i * 100 + k, a, b, rng.choice(texts), k) for i, a in enumerate(texts) for k, b in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string, fingerprint int")
+    prints = {}
+    for r in compare_versions(versions).collect():
+        prints.setdefault(texts[r.doc_id // 100] or "", set()).add(r.fingerprint)
+        prints.setdefault(texts[r.doc_id % 100] or "", set()).add(r.edited_fingerprint)
+    assert [len(p) for p in prints.values()] == [1] * (len(texts) - 1)
+    assert len(set().union(*prints.values())) == len(texts) - 1
 
 
-def test_edited_versions(spark, tmp_path):
-    rng = random.Random(9)
-    texts = [None, "", "é", "a\nb\nc\nd", "a\nb\nc\nd"] + ["\n".join(f"line {rng.random()}" for _ in range(rng.randint(1, 60))) for _ in range(40)]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r for r in edited_document_fingerprints(spark, str(tmp_path)).collect()}
-    plain = [t or "" for t in texts]
-    parts = lambda t: {x[k : k + 128] for x in t.split("\n") for k in range(0, len(x), 128)}
-    alike = lambda a, b: len(parts(a) & parts(b)) / len(parts(a) | parts(b)) if parts(a) | parts(b) else 1
-    for i, text in enumerate(plain):
-        following = plain[(i + 1) % len(plain)]
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        assert got[i].n_chars == len(text)
-        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert abs(got[i].near_edited - alike(text, edited)) < 1e-12
-        assert abs(got[i].near_next - alike(text, following)) < 1e-12
-    assert got[3].fingerprint == got[4].fingerprint != got[5].fingerprint
-
-
-def test_fingerprints_alone_give_back_what_an_edit_changed(spark, tmp_path):
+def test_fingerprints_alone_give_back_what_an_edit_changed(spark):
     rng = random.Random(4)
     texts = ["\n".join(f"line {rng.random()}" for _ in range(n)) for n in (1, 30, 31, 300, 290, 2)]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
-    got = {r.doc_id: r for r in edited_document_fingerprints(spark, str(tmp_path)).collect()}
-    for i, text in enumerate(texts):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + texts[(i + 1) % len(texts)][:half]
+    halves = [(t, t[: len(t) - len(t) // 2] + texts[(i + 1) % len(texts)][: len(t) // 2]) for i, t in enumerate(texts)]
+    got = {r.doc_id: r for r in compare_versions(spark.createDataFrame([(i, *h, None) for i, h in enumerate(halves)], "doc_id long, text string, edited string, other string")).collect()}
+    for i, (text, edited) in enumerate(halves):
         sets = []
         for t in (text, edited):
             row = spark.createDataFrame([(t,)], "text string").select(digests("text").alias("d")).first()
@@ -61,13 +43,15 @@ def test_fingerprints_alone_give_back_what_an_edit_changed(spark, tmp_path):
         assert (set(got[i].removed), set(got[i].added)) == (sets[0] - sets[1], sets[1] - sets[0])
         assert len(got[i].removed) + len(got[i].added) == len(sets[0] ^ sets[1])
         tables = []
-        for table in (got[i].fingerprint, got[i].edited_fingerprint):
+        for table, held in ((got[i].fingerprint, sets[0]), (got[i].edited_fingerprint, sets[1])):
             strata, *cells = table.split("-")
-            tables.append({tuple(c.split(":")[:2]): [int(c.split(":")[2]), *(int(x, 16) for x in c.split(":")[3:])] for c in cells})
-            assert int(strata) == max(-(-2 * len(sets[0]) // 16), 1)
-        single = set()
-        for at in tables[0].keys() | tables[1].keys():
-            a, b = tables[0].get(at, [0, 0, 0]), tables[1].get(at, [0, 0, 0])
-            if abs(a[0] - b[0]) == 1:
-                single.add(a[1] ^ b[1])
+            assert int(strata) / 2 < max(len(held) / 8, 1) <= int(strata)
+            tables.append((int(strata), [[int(x, 16 if k > 2 else 10) for k, x in enumerate(c.split(":"))] for c in cells]))
+        common, left = min(tables)[0], {}
+        for sign, (_, cells) in zip((1, -1), tables, strict=True):
+            for stratum, cell, n, digest, _ in cells:  # a larger table folds down to the smaller one
+                of = left.setdefault((stratum % common, cell), [0, 0])
+                of[0] += sign * n
+                of[1] ^= digest
+        single = {digest for n, digest in left.values() if abs(n) == 1}
         assert len(single & {x % 2**64 for x in sets[0] ^ sets[1]}) > 0.8 * len(sets[0] ^ sets[1])
