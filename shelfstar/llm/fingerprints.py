@@ -70,53 +70,60 @@ def _sided(out: Column, n: int) -> Column:
     return F.transform(F.filter(out, lambda o: o["n"] == n), lambda o: o["h"])
 
 
-def sketches(docs: DataFrame, versions: list[str], shown: list[str], width: int = STRATUM) -> DataFrame:
-    """Tables of every document's digest sets, and the digests in which the later sets differ from the first.
+def _strata(digests: str) -> Column:
+    """Strata of a set's table, a power of two: room for as many digests again."""
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(2 * F.size(digests) / STRATUM, F.lit(1))))).cast("int")
+
+
+def _stratum() -> Column:
+    return F.coalesce(F.pmod(F.xxhash64("h", F.lit("stratum")), "strata"), F.lit(0)).cast("int").alias("stratum")
+
+
+def tables(docs: DataFrame, versions: list[str], width: int = STRATUM) -> DataFrame:
+    """(doc_id, <version>_table ...): the table of each set of digests, which depends on this set alone.
+
+    A table is written as the number of strata, then stratum, cell, digest
+    count, exclusive or of digests and of check values of each cell in use.
+    """
+    sets = F.array(*[F.struct(F.lit(k).alias("of"), _strata(v).alias("strata"), F.col(v).alias("digests")) for k, v in enumerate(versions)])
+    # all rows of a document stay in the task that holds it, so the groupings below shuffle nothing
+    entries = docs.repartition(shard_count(docs), "doc_id").select("doc_id", F.inline(sets)).select("doc_id", "of", "strata", F.explode_outer("digests").alias("h"))
+    entries = entries.select("*", _stratum(), F.explode(F.array(*[_cell(F.col("h"), k, width) for k in range(3)])).alias("cell"))
+    cells = entries.groupBy("doc_id", "of", "strata", "stratum", "cell").agg(
+        F.count("h").alias("n"), F.bit_xor("h").alias("digests"), F.bit_xor(F.xxhash64("h")).alias("checks"))
+    hexed = lambda x: F.lower(F.hex(x))
+    cell = F.when(F.col("n") > 0, F.struct("stratum", "cell", F.concat_ws(":", "stratum", "cell", "n", hexed("digests"), hexed("checks")).alias("text")))
+    whole = cells.groupBy("doc_id", "of", "strata").agg(F.array_sort(F.collect_list(cell)).alias("cells"))
+    table = F.concat_ws("-", "strata", F.transform("cells", lambda c: c["text"]))
+    return whole.groupBy("doc_id").agg(*[F.first(F.when(F.col("of") == k, table), ignorenulls=True).alias(f"{v}_table") for k, v in enumerate(versions)])
+
+
+def peeled_differences(docs: DataFrame, versions: list[str], width: int = STRATUM) -> DataFrame:
+    """(doc_id, <version>_out ...): the digests in which each later set differs from the first.
 
     ``docs`` has a unique ``doc_id`` and an array of distinct digests for each
-    of ``versions``. A set has a table with room for as many digests again,
-    whatever it is compared with. Returns doc_id, and for each version in ``shown``
-    ``<version>_table``: the number of strata, a power of two, then stratum, cell, digest count,
-    exclusive or of digests and of check values of each cell in use. For each later version ``<version>_out`` has
-    the digests peeled from its difference to the first one, both in tables of the first one's size, null if it can't be peeled.
+    of ``versions``. The digests are peeled from the difference of two tables
+    of the first set's size, and null if this can't be done.
     """
-    strata = {v: F.pow(F.lit(2), F.ceil(F.log2(F.greatest(2 * F.size(v) / STRATUM, F.lit(1))))).cast("int") for v in versions}
     first = versions[0]
-    # a shown version that asks for another size than the first one has a table of its own besides
-    sized = [F.struct(strata[first].alias("strata"), F.lit(-1).alias("only"))]
-    sized += [F.when(strata[v] != strata[first], F.struct(strata[v].alias("strata"), F.lit(k).alias("only"))) for k, v in enumerate(versions) if v in shown and k]
     numbered = lambda v, k: F.transform(v, lambda h: F.struct(h.alias("h"), F.lit(k).alias("of")))
     held = F.concat(*[numbered(v, k) for k, v in enumerate(versions)])
-    # all rows of a document stay in the task that holds it, so the groupings below shuffle nothing
-    entries = docs.repartition(shard_count(docs), "doc_id").select("doc_id", held.alias("held"), F.explode(F.filter(F.array(*sized), lambda x: x.isNotNull())).alias("size"))
-    wanted = F.filter("held", lambda e: (F.col("size.only") == -1) | (e["of"] == F.col("size.only")))
-    entries = entries.select("doc_id", "size.strata", "size.only", F.explode_outer(wanted).alias("e"))
-    entries = entries.select("doc_id", "strata", "only", F.coalesce(F.pmod(F.xxhash64("e.h", F.lit("stratum")), "strata"), F.lit(0)).cast("int").alias("stratum"), "e.h", "e.of")
-    entries = entries.select("*", F.xxhash64("h").alias("check"), F.explode(F.array(*[_cell(F.col("h"), k, width) for k in range(3)])).alias("cell"))
+    entries = docs.repartition(shard_count(docs), "doc_id").select("doc_id", _strata(first).alias("strata"), F.explode_outer(held).alias("e"))
+    entries = entries.select("doc_id", "strata", "e.h", "e.of").select("doc_id", _stratum(), "h", "of", F.xxhash64("h").alias("check"))
+    entries = entries.select("*", F.explode(F.array(*[_cell(F.col("h"), k, width) for k in range(3)])).alias("cell"))
     sums = []
     for k, v in enumerate(versions):
-        own = F.col("of") == k
-        sums += [F.count(F.when(own, 1)).cast("int").alias(f"{v}_n")]
-        sums += [F.coalesce(F.bit_xor(F.when(own, F.col(x))), F.lit(0).cast("long")).alias(f"{v}_{x}") for x in ("h", "check")]
-    cells = entries.groupBy("doc_id", "strata", "only", "stratum", "cell").agg(*sums)
-    hexed = lambda x: F.lower(F.hex(x))
-    columns, whole = [], []
-    for v in shown:
-        text = F.concat_ws(":", "stratum", "cell", f"{v}_n", hexed(F.col(f"{v}_h")), hexed(F.col(f"{v}_check")))
-        columns.append(F.array_join(F.array_sort(F.collect_list(F.when(F.col(f"{v}_n") > 0, text))), "-").alias(f"{v}_table"))
-        # of two sizes the version's own is the one made for it alone
-        part = F.struct((F.col("only") == -1).alias("shared"), "strata", "stratum", F.col(f"{v}_table").alias("table"))
-        parts = F.array_sort(F.collect_list(F.when(F.col("only").isin(-1, versions.index(v)), part)))
-        own = _with(parts, lambda p: F.filter(p, lambda x: x["shared"] == p[0]["shared"]))
-        whole.append(_with(own, lambda p: F.concat_ws("-", p[0]["strata"], F.filter(F.transform(p, lambda x: x["table"]), lambda t: t != ""))).alias(f"{v}_table"))
+        sums.append(F.count(F.when(F.col("of") == k, 1)).cast("int").alias(f"{v}_n"))
+        sums += [F.coalesce(F.bit_xor(F.when(F.col("of") == k, F.col(x))), F.lit(0).cast("long")).alias(f"{v}_{x}") for x in ("h", "check")]
+    cells = entries.groupBy("doc_id", "stratum", "cell").agg(*sums)
+    left, peeled, whole = [], [], []
     for v in versions[1:]:
         n, h, check = F.col(f"{first}_n") - F.col(f"{v}_n"), F.col(f"{first}_h").bitwiseXOR(F.col(f"{v}_h")), F.col(f"{first}_check").bitwiseXOR(F.col(f"{v}_check"))
-        columns.append(F.collect_list(F.when((n != 0) | (h != 0), F.struct("cell", n.alias("n"), h.alias("h"), check.alias("check")))).alias(f"{v}_cells"))
+        left.append(F.collect_list(F.when((n != 0) | (h != 0), F.struct("cell", n.alias("n"), h.alias("h"), check.alias("check")))).alias(f"{v}_cells"))
+        peeled.append(_peeled(F.col(f"{v}_cells"), width).alias(f"{v}_peeled"))
         stuck = F.max(F.size(f"{v}_peeled.left") > 0)
         whole.append(F.when(~stuck, F.flatten(F.collect_list(f"{v}_peeled.out"))).alias(f"{v}_out"))
-    tables = cells.groupBy("doc_id", "strata", "only", "stratum").agg(*columns)
-    peeled = [F.when(F.col("only") == -1, _peeled(F.col(f"{v}_cells"), width)).alias(f"{v}_peeled") for v in versions[1:]]
-    return tables.select("doc_id", "strata", "only", "stratum", *[f"{v}_table" for v in shown], *peeled).groupBy("doc_id").agg(*whole)
+    return cells.groupBy("doc_id", "stratum").agg(*left).select("doc_id", *peeled).groupBy("doc_id").agg(*whole)
 
 
 def differences(pairs: DataFrame) -> DataFrame:
@@ -175,7 +182,7 @@ def compare_versions(versions: DataFrame, id_col: str = "doc_id", carry: Sequenc
     sets = versions.select(
         F.col(id_col).alias("doc_id"), *carry, digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("other")).alias("following"))
     sets = _written(sets)
-    found = _written(sketches(sets, ["own", "changed", "following"], ["own", "changed"]))
+    found = _written(peeled_differences(sets, ["own", "changed", "following"]))
     # texts too different for tables of the first one's size
     missed = sets.join(found.where("changed_out IS NULL OR following_out IS NULL").select("doc_id", "changed_out", "following_out"), "doc_id")
     pair = lambda v: missed.where(f"{v}_out IS NULL").select(F.struct("doc_id", F.lit(v).alias("version")).alias("pair"), F.col("own").alias("one"), F.col(v).alias("other"))
@@ -184,7 +191,9 @@ def compare_versions(versions: DataFrame, id_col: str = "doc_id", carry: Sequenc
     )
     out = lambda v: F.coalesce(f"{v}_out", f"{v}_larger")
     sizes = [F.size(v).alias(f"{v}_size") for v in ("own", "changed", "following")]
-    return sets.select("doc_id", *carry, *sizes).join(found, "doc_id").join(larger, "doc_id", "left").select(
+    # the tables are the bulk of the result: they are made last, where the document's other rows come to, and never sent on
+    prints = tables(sets, ["own", "changed"])
+    return prints.join(sets.select("doc_id", *carry, *sizes), "doc_id").join(found, "doc_id").join(larger, "doc_id", "left").select(
         "doc_id", *carry, F.col("own_table").alias("fingerprint"), F.col("changed_table").alias("edited_fingerprint"),
         likeness(F.size(out("changed")), F.col("own_size"), F.col("changed_size")).alias("near_edited"),
         likeness(F.size(out("following")), F.col("own_size"), F.col("following_size")).alias("near_other"),
