@@ -21,7 +21,7 @@ from shelfstar.operators import merge, quality, reports
 from shelfstar.operators.analysis import sales_star_wide as wide_rows
 from shelfstar.operators.star import (calendar_from_dimension, dimension_by_source_id, join_price_history,
                                       join_sales_calendar, price_history, products_as_loaded, sales_as_loaded)
-from shelfstar.plans import loads
+from shelfstar.plans import loads, monthly_totals
 from shelfstar.session import fresh_folder
 from shelfstar.sources.files import read_source
 from shelfstar.sources.warehouse import Warehouse
@@ -474,3 +474,28 @@ WITH d AS ({_DELIVERED_SQL.format(batch=1, table='src_sales')} UNION ALL
 SELECT rowKey, Issue IS NOT NULL AS quarantined, Issue, BatchId::INTEGER AS BatchId, date, idStore, idProduct, unitsSold, receipt
 FROM latest WHERE BatchId = CASE WHEN Issue IS NULL THEN last_such ELSE last END
 """
+
+
+def monthly_totals_kept_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored monthly totals per store and product, updated from what the later extracts of products and sales changed."""
+    wh = new_warehouse(spark, "monthly_totals_kept_current")
+    loads.load(wh, "calendar", read_source(spark, folder, "calendar"), 1, FIRST_LOAD)
+    for batch_id, now, later in ((1, FIRST_LOAD, False), (2, SECOND_LOAD, True)):
+        for entity in ("products", "sales"):
+            loads.load(wh, entity, read_source(spark, folder, entity, later=later), batch_id, now)
+        totals = monthly_totals.update_monthly_totals(wh)
+    return monthly_totals.valued_totals(totals, wh.read_table("products"))
+
+
+MONTHLY_TOTALS_KEPT_CURRENT_SQL = """
+WITH s AS (SELECT * FROM src_sales_update
+           UNION ALL SELECT * FROM src_sales WHERE id NOT IN (SELECT id FROM src_sales_update)),
+     p AS (SELECT id, price, cost FROM src_products_update
+           UNION ALL SELECT id, price, cost FROM src_products WHERE id NOT IN (SELECT id FROM src_products_update)),
+     t AS (SELECT c.yearMonth AS yyyy_mm, COALESCE(s.idStore, 0) AS idStore, COALESCE(s.idProduct, 0) AS idProduct,
+                  COUNT(*) AS lines, SUM(COALESCE(s.unitsSold, 0))::BIGINT AS units
+           FROM s JOIN src_calendar c ON s.date = c.date GROUP BY 1, 2, 3)
+SELECT t.*, CASE WHEN p.id IS NOT NULL THEN (units * COALESCE(price, 0))::DECIMAL(38,2) END AS turnover,
+       CASE WHEN p.id IS NOT NULL THEN (units * COALESCE(cost, 0))::DECIMAL(38,2) END AS cogs
+FROM t LEFT JOIN p ON t.idProduct = p.id
+"""

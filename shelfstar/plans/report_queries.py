@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.operators import baskets, matching, reports
+from shelfstar.operators import baskets, matching, reports, transfers
 from shelfstar.operators.star import join_inventory_star, products_as_loaded, sales_as_loaded
 from shelfstar.sources.files import read_source
 
@@ -585,3 +585,23 @@ def products_under_two_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Products of both extracts that were entered under more than one id, with their main id."""
     later = read_source(spark, folder, "products", later=True)
     return matching.products_under_two_ids(later.union(read_source(spark, folder, "products").join(later, "id", "left_anti")))
+
+
+def stock_transfer_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each product that stores with surplus stock should send to stores about to run out."""
+    return transfers.stock_transfers(*(read_source(spark, folder, x) for x in ("inventory", "sales", "stores", "products")))
+
+
+STOCK_TRANSFER_PROPOSAL_SQL = """
+WITH need AS (SELECT idStore, idProduct, GREATEST(SUM(COALESCE(unitsSold, 0)), 0) AS need FROM src_sales
+              WHERE date > (SELECT MAX(date) FROM src_sales) - INTERVAL 28 DAY GROUP BY 1, 2),
+     stock AS (SELECT idStore, idProduct, SUM(COALESCE(InStock, 0)) AS stock FROM src_inventory
+               WHERE idStore IN (SELECT id FROM src_stores) AND idProduct IN (SELECT id FROM src_products) GROUP BY 1, 2),
+     spare AS (SELECT idStore, idProduct, stock - COALESCE(need, 0) AS spare FROM stock LEFT JOIN need USING (idStore, idProduct)),
+     laid AS (SELECT *, SUM(ABS(spare)) OVER (PARTITION BY idProduct, spare > 0 ORDER BY ABS(spare) DESC, idStore
+                                              ROWS UNBOUNDED PRECEDING) AS upto FROM spare WHERE spare <> 0)
+SELECT g.idProduct, g.idStore AS from_store, l.idStore AS to_store,
+       (LEAST(g.upto, l.upto) - GREATEST(g.upto - g.spare, l.upto + l.spare))::BIGINT AS units
+FROM laid g JOIN laid l ON g.idProduct = l.idProduct AND g.spare > 0 AND l.spare < 0
+ AND LEAST(g.upto, l.upto) > GREATEST(g.upto - g.spare, l.upto + l.spare)
+"""
