@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfstar.llm.pages import by_shard, in_pages, runs, shard_count
+from shelfstar.llm.squeeze import expanded, inflated, squeezed, with_squeezed_texts
 from shelfstar.llm.words import gather_spans, split_words, strings
 
 #: Printable letters, digits and signs that normalisation leaves alone but for their case.
@@ -82,28 +83,6 @@ def _encoder(content: str) -> WordEncoder:
     return WordEncoder(content)
 
 
-def _with_squeezed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts compressed for the shuffle, which moves every one of them; a null one is empty."""
-    for batch in batches:
-        texts = [zlib.compress(x or b"", 1) for x in batch["text"].cast(pa.binary()).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["page"], batch["doc_id"], pa.array(texts, pa.binary())], ["page", "doc_id", "text"])
-
-
-def _inflated(column: pa.ChunkedArray) -> pa.Array:
-    return pa.array([zlib.decompress(x) for x in column.to_pylist()], pa.large_binary())
-
-
-def _squeezed(values: np.ndarray) -> bytes:
-    """Compressed 32-bit numbers: all lowest bytes first, as the highest are mostly zero."""
-    return zlib.compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
-
-
-def _expanded(column: pa.ChunkedArray) -> np.ndarray:
-    """The numbers of all values of a column, one value after the other."""
-    parts = [np.frombuffer(zlib.decompress(x), np.uint8).reshape(4, -1).T.ravel() for x in column.to_pylist()]
-    return np.concatenate([np.zeros(0, np.uint8), *parts]).view("<u4")
-
-
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, ids) of every document; ``ids`` holds 32-bit little-endian token ids.
 
@@ -114,10 +93,10 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """
     shards = shard_count(docs)
     content = read_tokenizer(tokenizer)
-    pages = in_pages(docs, id_col, text_col).mapInArrow(_with_squeezed_texts, "page int, doc_id long, text binary").groupBy("page")
+    pages = in_pages(docs, id_col, text_col).mapInArrow(with_squeezed_texts, "page int, doc_id long, text binary").groupBy("page")
 
     def ask(table: pa.Table) -> pa.Table:
-        words = split_words(_inflated(table["text"]))
+        words = split_words(inflated(table["text"]))
         keys, at = np.unique(words.hashes, return_index=True)
         found, begins = by_shard(keys, shards)
         lengths = (words.ends - words.starts)[at] + 1
@@ -132,7 +111,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         })
 
     def answer(table: pa.Table) -> pa.Table:
-        words = split_words(_inflated(table["words"]))
+        words = split_words(inflated(table["words"]))
         _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         data = words.data.tobytes()
         codes = _encoder(content).encode([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
@@ -143,15 +122,15 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         return pa.table({
             "page": table["page"],
             "shard": table["shard"],
-            "counts": pa.array([_squeezed(counts[x]) for x in own], pa.binary()),
-            "ids": pa.array([_squeezed(gather_spans(ids, begins[x], counts[x])) for x in own], pa.binary()),
+            "counts": pa.array([squeezed(counts[x]) for x in own], pa.binary()),
+            "ids": pa.array([squeezed(gather_spans(ids, begins[x], counts[x])) for x in own], pa.binary()),
         })
 
     def place(table: pa.Table, told: pa.Table) -> pa.Table:
-        words = split_words(_inflated(table["text"]))
+        words = split_words(inflated(table["text"]))
         told = told.sort_by("shard")  # shards hold ascending ranges of hashes, and each answers in its words' order
-        counts = _expanded(told["counts"]).astype(np.int64)
-        ids = _expanded(told["ids"])
+        counts = expanded(told["counts"]).astype(np.int64)
+        ids = expanded(told["ids"])
         at = np.unique(words.hashes, return_inverse=True)[1]
         each = counts[at]
         data = gather_spans(ids, (np.cumsum(counts) - counts)[at], each)
