@@ -29,7 +29,7 @@ class Link:
 
     name: str
     words: np.ndarray  # word codes it looks for, ascending
-    weights: np.ndarray  # one for each, then for the categories before, then the constant
+    weights: np.ndarray  # one for each, then for the categories before, then the constant; none if nothing was labelled
     limit: float  # probability from which the category is assigned
 
 
@@ -121,11 +121,14 @@ def apply_chain(docs: DataFrame, chain: list[Link], id_col: str = "doc_id", text
             before = np.zeros((batch.num_rows, 0))
             columns, names = [batch["doc_id"]], ["doc_id"]
             for link in chain:
+                names += [f"p_{link.name}", link.name]
+                if not len(link.weights):
+                    columns += [pa.nulls(batch.num_rows, pa.float64()), pa.nulls(batch.num_rows, pa.bool_())]
+                    continue
                 x = np.column_stack([_features(codes, offsets, link.words), before, np.ones(batch.num_rows)])
                 p = _logistic(x @ link.weights)
                 before = np.column_stack([before, p])
                 columns += [pa.array(p), pa.array(p >= link.limit)]
-                names += [f"p_{link.name}", link.name]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = ", ".join(["doc_id long", *(f"`p_{x.name}` double, `{x.name}` boolean" for x in chain)])
@@ -136,7 +139,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_l
     """Fit a chain on (doc_id, text) and labels (doc_id and a 0/1 column for each category, in order).
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their ids. Labels that are null or without a document are left out.
+    their ids. Labels that are null or without a document are left out. A chain
+    without any labelled document judges nothing: its columns are null.
     """
     chosen = labels.select(F.col("doc_id").cast("long"), *categories).dropna().dropDuplicates(["doc_id"])
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -151,7 +155,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_l
     schema = ", ".join(["doc_id long, codes binary", *(f"`{x}` {dict(texts.dtypes)[x]}" for x in categories)])
     rows = sorted(texts.select("doc_id", "text", *categories).mapInArrow(read, schema).collect())
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return [Link(x, np.zeros(0, np.int32), np.zeros(0), 1.0) for x in categories]
     codes = [np.frombuffer(r["codes"], np.int32) for r in rows]
     offsets = np.concatenate([[0], np.cumsum([len(x) for x in codes])])
     return fit_chain(np.concatenate(codes), offsets, {x: np.array([float(r[x]) for r in rows]) for x in categories})

@@ -30,3 +30,11 @@ def test_held_out_accuracy(spark):
     assert np.mean([got[i].insult == bool(x) for i, _, x, _ in held_out]) > 0.98
     assert np.mean([got[i].threat == bool(x) for i, _, _, x in held_out]) > 0.97
     assert not got[-1].insult and got[-1].p_insult == got[-2].p_insult and got[None].insult
+
+
+def test_without_labels_nothing_is_judged(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None, 1), (9, 1, 1)], "doc_id long, junk int, toxic int")
+    chain = train_chain(docs, labels, ["junk", "toxic"])
+    assert {tuple(r) for r in apply_chain(docs, chain).collect()} == {(1, None, None, None, None), (2, None, None, None, None)}
+    assert apply_chain(docs.limit(0), chain).collect() == []
