@@ -13,6 +13,7 @@ the largest id already in the table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from shelfstar.operators import merge, quality, reports
 from shelfstar.operators.analysis import sales_star_wide as wide_rows
 from shelfstar.operators.star import (calendar_from_dimension, dimension_by_source_id, join_price_history,
                                       join_sales_calendar, price_history, products_as_loaded, sales_as_loaded)
-from shelfstar.plans import loads, monthly_totals
+from shelfstar.operators.reconciliation import reconcile
+from shelfstar.plans import loads, monthly_totals, retention
+from shelfstar.schemas import SOURCE_TABLES, UPDATE_TABLES
 from shelfstar.session import fresh_folder
 from shelfstar.sources.files import read_source
 from shelfstar.sources.warehouse import Warehouse
@@ -499,3 +502,57 @@ SELECT t.*, CASE WHEN p.id IS NOT NULL THEN (units * COALESCE(price, 0))::DECIMA
        CASE WHEN p.id IS NOT NULL THEN (units * COALESCE(cost, 0))::DECIMAL(38,2) END AS cogs
 FROM t LEFT JOIN p ON t.idProduct = p.id
 """
+
+
+def warehouse_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source column: rows that all loads together lost, and values that they filled, shortened or altered."""
+    wh, found = new_warehouse(spark, "warehouse_source_reconciliation"), []
+    for entity in SOURCE_TABLES:
+        extracts = [read_source(spark, folder, entity, later=later) for later in ([False, True] if entity in UPDATE_TABLES else [False])]
+        for batch_id, (extract, now) in enumerate(zip(extracts, (FIRST_LOAD, SECOND_LOAD)), 1):
+            try:
+                loads.load(wh, entity, extract, batch_id, now)
+            except loads.LoadFailed as failure:
+                if failure.__cause__ is not None:  # broken, not refused; a refused batch shows in the counts
+                    raise
+        found.append(reconcile(entity, extracts, wh.read_table(entity)))
+    return reduce(DataFrame.union, found)
+
+
+def _reconciled_sql(entity: str, rows: str, fields: str, filled: str = "", limit: int = 0, shortened: str = "", refused: str = "FALSE") -> str:
+    """Counts for the space-separated ``fields``; those in ``filled`` have a default, those in ``shortened`` a length limit."""
+    return " UNION ALL ".join(f"""
+SELECT '{entity}' AS entity, '{name}' AS field, COUNT(*)::BIGINT AS delivered,
+       CASE WHEN bool_or({refused}) THEN COUNT(*) ELSE 0 END::BIGINT AS missing, 0::BIGINT AS unexpected,
+       {f"COUNT(*) FILTER (WHERE {name} IS NULL)" if name in filled.split() else "0"}::BIGINT AS filled,
+       {f"CASE WHEN bool_or({refused}) THEN 0 ELSE COUNT(*) FILTER (WHERE length({name}) > {limit}) END" if name in shortened.split() else "0"}::BIGINT AS shortened,
+       0::BIGINT AS different
+FROM ({rows})""" for name in fields.split())
+
+
+_WITH_LATER_SQL = "SELECT * FROM {0}_update UNION ALL SELECT * FROM {0} WHERE id NOT IN (SELECT id FROM {0}_update)"
+
+WAREHOUSE_SOURCE_RECONCILIATION_SQL = " UNION ALL ".join([
+    _reconciled_sql("calendar", "SELECT * FROM src_calendar", "date year monthNo monthName yearMonth week yearWeek"),
+    _reconciled_sql("stores", "SELECT * FROM src_stores", "name city location", limit=50, shortened="name city location",
+                    refused="name IS NULL OR city IS NULL OR location IS NULL"),
+    _reconciled_sql("products", _WITH_LATER_SQL.format("src_products"), "name category cost price", "category cost price", 50, "name category"),
+    _reconciled_sql("inventory", "SELECT * FROM src_inventory", "idStore idProduct InStock"),
+    _reconciled_sql("sales", _WITH_LATER_SQL.format("src_sales"), "date idStore idProduct unitsSold receipt",
+                    "idStore idProduct unitsSold receipt", 200, "receipt"),
+])
+
+
+def expired_table_states(spark: SparkSession, folder: str) -> DataFrame:
+    """States of the sales fact that nobody needs after four loads, with whether each was deleted.
+
+    The later extract arrives three times; no reader is running.
+    """
+    wh = new_warehouse(spark, "expired_table_states")
+    for batch_id in range(1, 5):
+        now = FIRST_LOAD + dt.timedelta(days=batch_id - 1)
+        loads.load(wh, "sales", read_source(spark, folder, "sales", later=batch_id > 1), batch_id, now)
+    expired = retention.expired_states(wh, "sales", dt.datetime.now(dt.timezone.utc))
+    deleted = retention.remove_states(wh, expired)
+    rows = [(x.table, x.state, x.batch_id, x.replaced_at, x in deleted) for x in expired]
+    return spark.createDataFrame(rows, "table string, state long, batch_id int, replaced_at timestamp, deleted boolean")

@@ -20,14 +20,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from shelfstar.operators import merge, quality
 from shelfstar.operators.publish import apply_variant, variant_of
 from shelfstar.operators.staging import STAGERS
 from shelfstar.schemas import KEYS, TARGET_SCHEMAS, TARGET_TABLES
-from shelfstar.sources.warehouse import Warehouse
+from shelfstar.sources.warehouse import Warehouse, path_exists
 
 
 class LoadFailed(RuntimeError):
@@ -254,6 +254,30 @@ def rebuild_from_staging(wh: Warehouse, entity: str, policy: str = "lenient",
     return outcomes
 
 
+def applied_batches(history: list[Row], entity: str) -> tuple[dict[int, int], list[int], set[int]]:
+    """From a table's state history: the first state that holds each batch, the order they were applied in, and those withdrawn."""
+    first: dict[int, int] = {}
+    order: list[int] = []
+    withdrawn: set[int] = set()
+    for row in history:
+        batch = row["batch_id"]
+        if row["job"] == f"{entity}_withdrawal":
+            withdrawn.add(batch)
+        elif not row["job"].endswith(("_reset", "_rebuild")):
+            first.setdefault(batch, row["state"])
+            order = [b for b in order if b != batch] + [batch]
+            withdrawn.discard(batch)
+    return first, order, withdrawn
+
+
+def way_back(history: list[Row], first: dict[int, int], order: list[int], withdrawn: set[int]) -> tuple[str | None, list[int]]:
+    """The last state that holds none of the withdrawn batches (None: the empty table), and the batches to apply to it again."""
+    begin = min(first[b] for b in withdrawn)
+    since = {r["batch_id"] for r in history if r["state"] >= begin}
+    before = [r["target_path"] for r in history if r["state"] < begin]
+    return before[-1] if before else None, [b for b in order if b in since and b not in withdrawn]
+
+
 def withdraw_batch(wh: Warehouse, entity: str, batch_id: int, now: dt.datetime,
                    policy: str = "lenient") -> LoadOutcome:
     """Take a loaded batch out of the entity's table, as if it had never arrived.
@@ -267,31 +291,19 @@ def withdraw_batch(wh: Warehouse, entity: str, batch_id: int, now: dt.datetime,
     """
     job, table = f"{entity}_withdrawal", TARGET_TABLES[entity]
     history = wh.state_history(table)
-    first: dict[int, int] = {}
-    order: list[int] = []
-    withdrawn: set[int] = set()
-    for row in history:
-        batch = row["batch_id"]
-        if row["job"] == job:
-            withdrawn.add(batch)
-        elif not row["job"].endswith(("_reset", "_rebuild")):
-            first.setdefault(batch, row["state"])
-            order = [b for b in order if b != batch] + [batch]
-            withdrawn.discard(batch)
+    first, order, withdrawn = applied_batches(history, entity)
     if batch_id not in first:
         raise LoadFailed(f"{entity} batch {batch_id} is not in the table")
     if batch_id in withdrawn:
         return LoadOutcome(batch_id, job, "Succeeded", target_path=history[-1]["target_path"], message="already withdrawn")
-    withdrawn.add(batch_id)
-    begin = min(first[b] for b in withdrawn)  # no state before this one holds any withdrawn batch
-    since = {r["batch_id"] for r in history if r["state"] >= begin}
-    replay = [b for b in order if b in since and b not in withdrawn]
+    base, replay = way_back(history, first, order, withdrawn | {batch_id})
     lost = sorted(set(replay) - set(wh.staged_batches(entity)))
     if lost:
         raise LoadFailed(f"{entity} batches {lost} were not kept in staging and can't be applied again")
-    before = [r["target_path"] for r in history if r["state"] < begin]
-    _, path = _replay(wh, entity, replay, before[-1] if before else None, policy)
-    if not path or path in before:
+    if base and not path_exists(wh.spark, base):
+        raise LoadFailed(f"the state before {entity} batch {batch_id} was removed")
+    _, path = _replay(wh, entity, replay, base, policy)
+    if path == base:
         rows = wh.read_state(entity, path) if path else wh.spark.createDataFrame([], TARGET_SCHEMAS[entity])
         path = wh.write_state(entity, rows, batch_id)
     message = f"withdrawn; applied again: {replay}"

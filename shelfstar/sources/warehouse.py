@@ -24,7 +24,7 @@ Layout below the root:
 * ``staging_cleared/`` batches of other runs that were cleared from staging.
 
 Clearing a batch from staging deletes its partition folder only if this
-warehouse object staged it during the current run. The files of another run's
+warehouse object staged it during the current run; table states are deleted in the same way. The files of another run's
 batch stay; the batch is recorded as cleared and readers skip it.
 """
 
@@ -57,6 +57,12 @@ def state_number() -> Column:
     return F.regexp_extract("target_path", r"/state(\d+)-[^/]*$", 1).try_cast("long")
 
 
+def state_number_of(path: str) -> int:
+    """Number of the state in a folder; 0 for a folder without one."""
+    found = re.search(r"/state(\d+)-[^/]*$", path.rstrip("/"))
+    return int(found.group(1)) if found else 0
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -89,6 +95,7 @@ class Warehouse:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.run_id = uuid.uuid4().hex
         self._staged_here: set[tuple[str, int]] = set()
+        self._states_written_here: set[str] = set()
 
     # staging ------------------------------------------------------------
     def staging_path(self, entity: str) -> str:
@@ -201,6 +208,7 @@ class Warehouse:
         """
         buckets = buckets if buckets is not None else self.buckets_for(entity)
         path = self.new_state_path(TARGET_TABLES[entity], batch_id, buckets)
+        self._states_written_here.add(path)
         if not buckets:
             df.write.mode("errorifexists").parquet(path)
             return path
@@ -228,6 +236,20 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def stored_states(self, table: str) -> list[str]:
+        """Folders of all states of the table that are stored, oldest first."""
+        p, fs = _hadoop_path(self.spark, f"{self.root}/tables/{table}")
+        names = [x.getPath().getName() for x in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted((f"{self.root}/tables/{table}/{x}" for x in names if x.startswith("state")), key=state_number_of)
+
+    def delete_state(self, path: str) -> bool:
+        """Delete a state's folder if this object wrote it; returns whether it did."""
+        if path not in self._states_written_here:
+            return False
+        self._states_written_here.discard(path)
+        p, fs = _hadoop_path(self.spark, path)
+        return bool(fs.exists(p)) and bool(fs.delete(p, True))
+
     def reset_table(self, entity: str, now: dt.datetime, batch_id: int = 0) -> str:
         """Make the entity's table empty and typed again.
 
