@@ -74,7 +74,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document in sequences of 4,096 words."""
-    return pack(with_lengths(docs))
+    return pack(with_lengths(docs), n_docs=docs.count())
 
 
 STAGES = [

@@ -56,7 +56,7 @@ def best_fit(items: Iterable[tuple[int, int, int]], capacity: int, per_source: i
 
 
 def pack(
-    docs: DataFrame, capacity: int = 4096, per_source: int = 4, group_docs: int = 8192, id_col: str = "doc_id"
+    docs: DataFrame, capacity: int = 4096, per_source: int = 4, group_docs: int = 8192, id_col: str = "doc_id", n_docs: int | None = None
 ) -> DataFrame:
     """(doc_id, piece, start, length, bin, position, bin_offset): where every part of every document goes.
 
@@ -68,8 +68,9 @@ def pack(
     (null is a source). Documents are dealt at random into groups of about
     ``group_docs``, each packed by one task, so a large source or group of
     copies is spread over all of them. Rows with one id are packed one by one.
+    ``n_docs`` is the number of rows, where it is known without working them out.
     """
-    groups = max(1, math.ceil(docs.count() / group_docs))
+    groups = max(1, math.ceil((docs.count() if n_docs is None else n_docs) / group_docs))
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(id_col), F.lit("bin")), F.lit(groups)).cast("int").alias("bins"),
         F.col(id_col).cast("long").alias("doc_id"),
@@ -131,4 +132,4 @@ def with_near_copies(lengths: DataFrame, docs: DataFrame, n: int = 5, percent: i
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of 4,096 words, apart from its near copies."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack(with_near_copies(with_lengths(docs), docs))
+    return pack(with_near_copies(with_lengths(docs), docs), n_docs=docs.count())
