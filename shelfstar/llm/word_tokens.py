@@ -12,7 +12,6 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,11 @@ from tokenizers import Tokenizer
 
 from shelfstar.llm.pages import by_shard, in_pages, runs, shard_count
 from shelfstar.llm.squeeze import expanded, inflated, squeezed, with_squeezed_texts
-from shelfstar.llm.words import gather_spans, split_words, strings
+from shelfstar.llm.words import Words, gather_spans, split_words, strings
 
 #: Printable letters, digits and signs that normalisation leaves alone but for their case.
 _PLAIN = regex.compile("[!-~¡-įı-ž]+")
+_SLICE = 1 << 21
 
 
 def read_tokenizer(path: str) -> str:
@@ -78,9 +78,27 @@ class WordEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
-def _encoder(content: str) -> WordEncoder:
-    return WordEncoder(content)
+def _words_of(texts: pa.ChunkedArray) -> Iterator[Words]:
+    """Words of compressed texts, about two megabytes of text at a time: the arrays made of a text take many times its room."""
+    held, size = [], 0
+    for text in map(zlib.decompress, texts.to_pylist()):
+        held.append(text)
+        size += len(text)
+        if size >= _SLICE:
+            yield split_words(pa.array(held, pa.large_binary()))
+            held, size = [], 0
+    if held:
+        yield split_words(pa.array(held, pa.large_binary()))
+
+
+def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascending hashes of the distinct words, their bytes with a line feed after each, and where each begins (with the end)."""
+    keys, at = np.unique(words.hashes, return_index=True)
+    lengths = (words.ends - words.starts)[at] + 1
+    data = gather_spans(np.append(words.data, np.uint8(10)), words.starts[at], lengths)
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    data[ends[1:] - 1] = 10
+    return keys, data, ends
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,13 +114,9 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     pages = in_pages(docs, id_col, text_col).mapInArrow(with_squeezed_texts, "page int, doc_id long, text binary").groupBy("page")
 
     def ask(table: pa.Table) -> pa.Table:
-        words = split_words(inflated(table["text"]))
-        keys, at = np.unique(words.hashes, return_index=True)
+        parts = [_distinct_words(words)[1].tobytes() for words in _words_of(table["text"])]
+        keys, data, ends = _distinct_words(split_words(pa.array(parts, pa.large_binary())))
         found, begins = by_shard(keys, shards)
-        lengths = (words.ends - words.starts)[at] + 1
-        data = gather_spans(np.append(words.data, np.uint8(10)), words.starts[at], lengths)
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        data[ends[1:] - 1] = 10
         spans = list(zip(begins[:-1], begins[1:], strict=True))
         return pa.table({
             "page": pa.array([table["page"][0].as_py()] * len(found), pa.int32()),
@@ -114,7 +128,8 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         words = split_words(inflated(table["words"]))
         _, at, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         data = words.data.tobytes()
-        codes = _encoder(content).encode([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
+        # made anew for each shard: a worker that kept it would hold it through the later steps
+        codes = WordEncoder(content).encode([data[a:b].decode() for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
         counts = np.fromiter(map(len, codes), np.int64, len(codes))
         ids = np.fromiter((i for code in codes for i in code), np.uint32, int(counts.sum()))
         begins = np.cumsum(counts) - counts
@@ -127,14 +142,16 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         })
 
     def place(table: pa.Table, told: pa.Table) -> pa.Table:
-        words = split_words(inflated(table["text"]))
+        parts = [(words.hashes, np.diff(words.first)) for words in _words_of(table["text"])]
+        hashes = np.concatenate([x for x, _ in parts])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([x for _, x in parts]))])
         told = told.sort_by("shard")  # shards hold ascending ranges of hashes, and each answers in its words' order
         counts = expanded(told["counts"]).astype(np.int64)
         ids = expanded(told["ids"])
-        at = np.unique(words.hashes, return_inverse=True)[1]
+        at = np.unique(hashes, return_inverse=True)[1]
         each = counts[at]
         data = gather_spans(ids, (np.cumsum(counts) - counts)[at], each)
-        ends = np.concatenate([[0], np.cumsum(each)])[words.first]
+        ends = np.concatenate([[0], np.cumsum(each)])[first]
         return pa.table({
             "doc_id": table["doc_id"],
             "n_tokens": pa.array(np.diff(ends), pa.int64()),
