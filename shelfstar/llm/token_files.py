@@ -218,7 +218,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(len(batch)):  # a row holds the ids of a whole range of documents
+                row = batch.slice(k, 1).to_pylist()[0]
                 get = lambda name, kind, row=row: np.frombuffer(zlib.decompress(row[name]), kind)
                 counts = np.array([x["n_ids"] for x in row["blocks"]])
                 index = expand([x["data"] for x in row["blocks"]], counts, get("frequencies", "<u4").astype(np.int64))
