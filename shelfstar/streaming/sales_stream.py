@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfstar.operators.partitions import spread
 from shelfstar.operators.star import sales_as_loaded
 from shelfstar.plans import loads
 from shelfstar.schemas import SOURCE_SCHEMAS
@@ -51,7 +52,7 @@ def read_sales_stream(spark: SparkSession, input_folder: str, max_files_per_trig
 def latest_delivery(batch: DataFrame) -> DataFrame:
     """One row per line id: the one from the newest file of the micro-batch."""
     order = F.struct(F.col("_mtime"), F.col("_file"))
-    return (batch.groupBy("id").agg(F.max_by(F.struct(*[c for c in SALES_FIELDS if c != "id"]), order)
+    return (spread(batch, "id").groupBy("id").agg(F.max_by(F.struct(*[c for c in SALES_FIELDS if c != "id"]), order)
                                     .alias("r"))
             .select("id", "r.*"))
 
