@@ -28,3 +28,11 @@ def test_period_totals_do_not_multiply_the_lines(spark):
     assert len(got) == totals.count() == 5 * 9
     assert got["year", "2024", None, None] == (16, 24, 8) and got["day", "2024-01-02", 2, None] == (4, 6, 2)
     assert got["week", "2024-01", None, 9] == (8, 0, 0) and got["month", "2024-01", 1, 1] == (4, 12, 4)
+
+
+def test_first_load_joins_no_table(spark):
+    batch = spark.createDataFrame([("10", 1), ("9", 2), ("x", 3)], "rowKey string, InStock int")
+    state = merge.upsert(None, batch, "rowKey", ["InStock"], 1, NOW, merge.DIMENSION_POLICY, partition_to=3)
+    assert plan_of(state).count("SortMergeJoin") + plan_of(state).count("HashJoin") == 2  # ids and their offsets
+    assert {(r.id, r.rowKey, r.InStock, r._action) for r in state.collect()} == {
+        (1, "9", 2, "inserted"), (2, "10", 1, "inserted"), (3, "x", 3, "inserted")}
