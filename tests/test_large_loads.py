@@ -36,3 +36,13 @@ def test_first_load_joins_no_table(spark):
     assert plan_of(state).count("SortMergeJoin") + plan_of(state).count("HashJoin") == 2  # ids and their offsets
     assert {(r.id, r.rowKey, r.InStock, r._action) for r in state.collect()} == {
         (1, "9", 2, "inserted"), (2, "10", 1, "inserted"), (3, "x", 3, "inserted")}
+
+
+def test_states_and_batches_are_packed_tightly(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "packed"), buckets=2)
+    rows = spark.createDataFrame([("1", 1, 1, 1, 1, NOW)], "rowKey string, idStore long, idProduct long, InStock int, rowBatchKey int, rowCreated timestamp")
+    wh.stage("inventory", rows, 1)
+    state = wh.write_state("inventory", rows, 1)
+    files = [*glob.glob(f"{wh.batch_path('inventory', 1)}/*.parquet"), *glob.glob(f"{state}/*.parquet")]
+    codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_row_groups}
+    assert codecs == {"ZSTD"}
