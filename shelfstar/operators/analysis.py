@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstar.functions.text import basket_key
+from shelfstar.operators.partitions import spread
 from shelfstar.operators.reports import MONEY_SUM, line_turnover
 from shelfstar.operators.star import join_sales_calendar, join_sales_product, join_sales_store
 
@@ -37,15 +38,16 @@ def receipts_spanning_stores_or_days(sales: DataFrame) -> DataFrame:
     """Baskets whose lines disagree on store or on (non-NULL) date.
 
     Distinct stores and dates are counted after a pre-aggregation to one row
-    per (basket, store, date), so even a huge basket is reduced on the map
-    side before its rows meet.
+    per (basket, store, date), so even a huge basket is reduced before its rows meet.
+    Sets need no further shuffle, as counting two columns' distinct values would.
     """
-    per = sales.groupBy(basket_key().alias("receipt"), "idStore", "date").agg(
+    lines = sales.select(basket_key().alias("receipt"), "idStore", "date")
+    per = spread(lines, "receipt", "idStore", "date").groupBy("receipt", "idStore", "date").agg(
         F.count(F.lit(1)).alias("n"))
-    baskets = per.groupBy("receipt").agg(
+    baskets = spread(per, "receipt").groupBy("receipt").agg(
         F.sum("n").cast(T.LongType()).alias("lines"),
-        F.count_distinct("idStore").alias("stores"),
-        F.count_distinct("date").alias("dates"))
+        F.size(F.collect_set("idStore")).cast(T.LongType()).alias("stores"),
+        F.size(F.collect_set("date")).cast(T.LongType()).alias("dates"))
     return baskets.where((F.col("stores") > 1) | (F.col("dates") > 1))
 
 

@@ -18,18 +18,6 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_period_totals_do_not_multiply_the_lines(spark):
-    sales = spark.createDataFrame([(dt.date(2024, 1, d), s, p, 2) for d in (1, 2) for s in (1, 2) for p in (1, 9)], "date date, idStore long, idProduct long, unitsSold short")
-    calendar = spark.createDataFrame([(dt.date(2024, 1, d), "2024", "2024-01", "2024-01") for d in (1, 2)], "date date, year string, yearMonth string, yearWeek string")
-    products = spark.createDataFrame([(1, "3.00", "1.00")], "id long, price string, cost string").selectExpr("id", "cast(price as decimal(10,2)) price", "cast(cost as decimal(10,2)) cost")
-    totals = reports.totals_all_periods(sales, calendar, products)
-    assert "Expand" not in plan_of(totals)
-    got = {(r.grain, r.period, r.idStore, r.idProduct): (r.units, int(r.turnover), int(r.cogs)) for r in totals.collect()}
-    assert len(got) == totals.count() == 5 * 9
-    assert got["year", "2024", None, None] == (16, 24, 8) and got["day", "2024-01-02", 2, None] == (4, 6, 2)
-    assert got["week", "2024-01", None, 9] == (8, 0, 0) and got["month", "2024-01", 1, 1] == (4, 12, 4)
-
-
 def test_first_load_joins_no_table(spark):
     batch = spark.createDataFrame([("10", 1), ("9", 2), ("x", 3)], "rowKey string, InStock int")
     state = merge.upsert(None, batch, "rowKey", ["InStock"], 1, NOW, merge.DIMENSION_POLICY, partition_to=3)
@@ -46,3 +34,24 @@ def test_states_and_batches_are_packed_tightly(spark):
     files = [*glob.glob(f"{wh.batch_path('inventory', 1)}/*.parquet"), *glob.glob(f"{state}/*.parquet")]
     codecs = {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_row_groups}
     assert codecs == {"ZSTD"}
+
+
+def test_keys_are_dealt_before_they_are_grouped(spark):
+    lines = spark.createDataFrame([("a", 1, None), ("A ", 2, None), ("b", 1, None), (None, 1, None)], "receipt string, idStore long, date date")
+    odd = analysis.receipts_spanning_stores_or_days(lines)
+    assert plan_of(odd).count("Exchange") == 2 and "Expand" not in plan_of(odd)
+    assert [tuple(r) for r in odd.collect()] == [("a", 2, 2, 0)]
+    keys = spark.createDataFrame([("1",), ("1",), (None,), ("2",)], "rowKey string")
+    assert quality.profile_key(keys, "rowKey") == quality.KeyProfile(4, 1, 1)
+
+
+def test_period_totals_do_not_multiply_the_lines(spark):
+    sales = spark.createDataFrame([(dt.date(2024, 1, d), s, p, 2) for d in (1, 2) for s in (1, 2) for p in (1, 9)], "date date, idStore long, idProduct long, unitsSold short")
+    calendar = spark.createDataFrame([(dt.date(2024, 1, d), "2024", "2024-01", "2024-01") for d in (1, 2)], "date date, year string, yearMonth string, yearWeek string")
+    products = spark.createDataFrame([(1, "3.00", "1.00")], "id long, price string, cost string").selectExpr("id", "cast(price as decimal(10,2)) price", "cast(cost as decimal(10,2)) cost")
+    totals = reports.totals_all_periods(sales, calendar, products)
+    assert "Expand" not in plan_of(totals)
+    got = {(r.grain, r.period, r.idStore, r.idProduct): (r.units, int(r.turnover), int(r.cogs)) for r in totals.collect()}
+    assert len(got) == totals.count() == 5 * 9
+    assert got["year", "2024", None, None] == (16, 24, 8) and got["day", "2024-01-02", 2, None] == (4, 6, 2)
+    assert got["week", "2024-01", None, 9] == (8, 0, 0) and got["month", "2024-01", 1, 1] == (4, 12, 4)
