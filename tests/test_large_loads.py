@@ -26,6 +26,14 @@ def test_first_load_joins_no_table(spark):
         (1, "9", 2, "inserted"), (2, "10", 1, "inserted"), (3, "x", 3, "inserted")}
 
 
+def test_new_rows_are_numbered_where_they_are_dealt(spark):
+    keys = [-300, -1, 0, 5, 255, 256, 70_000, 2**62]
+    batch = spark.createDataFrame([(str(k), 1) for k in reversed(keys)], "rowKey string, InStock int")
+    state = merge.upsert(None, batch, "rowKey", ["InStock"], 1, NOW, merge.DIMENSION_POLICY, partition_to=3)
+    assert plan_of(state).count("REPARTITION_BY_NUM") == 1  # the batch alone, and no second time to bring the ids back
+    assert {r.rowKey: r.id for r in state.collect()} == {str(k): n for n, k in enumerate(keys, 1)}
+
+
 def test_states_and_batches_are_packed_tightly(spark):
     wh = Warehouse(spark, fresh_folder(spark, "packed"), buckets=2)
     rows = spark.createDataFrame([("1", 1, 1, 1, 1, NOW)], "rowKey string, idStore long, idProduct long, InStock int, rowBatchKey int, rowCreated timestamp")
