@@ -5,8 +5,8 @@ sales fact and lie in ``monthly_totals/<fact state>/<calendar state>/`` below
 the warehouse root. Bringing them up to date compares the fact's current state with the
 newest one that has totals, writes the changed lines with their old and new
 values to ``changes/<old state>/<new state>/``, and books these on the stored
-totals: a report never counts the whole fact again. Both states are bucketed on the
-line's key, so the comparison shuffles neither.
+totals: a report never counts the whole fact again. Both states are bucketed on blocks of
+the lines' keys, so the comparison shuffles neither.
 
 Prices and costs are joined when totals are read, so that a new price restates
 every month. Each write goes to a folder of its own, and readers take a complete one.
@@ -19,6 +19,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstar.operators.merge import BLOCK
+from shelfstar.operators.partitions import kept_in_blocks
 from shelfstar.operators.star import calendar_from_dimension, dimension_by_source_id
 from shelfstar.schemas import TARGET_TABLES
 from shelfstar.sources.warehouse import Warehouse, _hadoop_path, path_exists
@@ -38,14 +40,15 @@ def _complete(spark: SparkSession, folder: str) -> str | None:
 
 def _write(rows: DataFrame, folder: str) -> str:
     path = f"{folder}/{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(path)
+    with kept_in_blocks(rows.sparkSession):
+        rows.write.mode("errorifexists").parquet(path)
     return path
 
 
 def changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
-    """(rowKey, old, new) of every sale line whose values differ between two states; ``old`` or ``new`` is NULL where a state lacks the line."""
-    of = lambda state, name: state.select("rowKey", F.struct(*_VALUES).alias(name))
-    return of(before, "old").join(of(after, "new"), "rowKey", "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    """(rowKey, old, new) of every sale line whose values differ between two states read with their blocks; ``old`` or ``new`` is NULL where a state lacks the line."""
+    of = lambda state, name: state.select(BLOCK, "rowKey", F.struct(*_VALUES).alias(name))
+    return of(before, "old").join(of(after, "new"), [BLOCK, "rowKey"], "full").where(~F.col("old").eqNullSafe(F.col("new"))).drop(BLOCK)
 
 
 def month_totals(lines: DataFrame, calendar: DataFrame, weight: Column | None = None) -> DataFrame:
@@ -79,12 +82,12 @@ def update_monthly_totals(wh: Warehouse) -> DataFrame:
     current = states[-1]
     known = next((s for s in reversed(states) if _complete(spark, folder(s)) and path_exists(spark, s)), None)
     if known != current:
-        calendar, sales = calendar_from_dimension(wh.read_table("calendar")), wh.read_state("sales", current)
+        calendar, sales = calendar_from_dimension(wh.read_table("calendar")), wh.read_state("sales", current, blocks=True)
         if known is None:
             totals = month_totals(sales, calendar)
         else:
             feed = f"{wh.root}/changes/{name(known)}/{name(current)}"
-            path = _complete(spark, feed) or _write(changed_lines(wh.read_state("sales", known), sales), feed)
+            path = _complete(spark, feed) or _write(changed_lines(wh.read_state("sales", known, blocks=True), sales), feed)
             changes = spark.read.schema(f"rowKey string, old {_LINE}, new {_LINE}").parquet(path)
             totals = book_changes(spark.read.schema(_TOTALS).parquet(_complete(spark, folder(known))), changes, calendar)
         _write(totals, folder(current))

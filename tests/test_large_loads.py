@@ -8,6 +8,8 @@ import glob
 import pyarrow.parquet as pq
 
 from shelfstar.operators import analysis, merge, quality, reports
+from shelfstar.operators.partitions import kept_in_blocks
+from shelfstar.plans import monthly_totals
 from shelfstar.session import fresh_folder
 from shelfstar.sources.warehouse import Warehouse
 
@@ -34,6 +36,18 @@ def test_new_rows_are_numbered_where_they_are_dealt(spark):
     assert {r.rowKey: r.id for r in state.collect()} == {str(k): n for n, k in enumerate(keys, 1)}
 
 
+def test_states_are_compared_in_their_buckets(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "buckets"), buckets=3)
+    columns = "id long, rowKey string, date date, idStore long, idProduct long, unitsSold short, receipt string, rowBatchKey int, rowCreated timestamp, rowModified timestamp"
+    day = dt.date(2024, 1, 1)
+    states = [wh.write_state("sales", spark.createDataFrame([(k, str(k * 200), day, 1, 1, units if k == 3 else 1, "r", 1, NOW, NOW) for k in range(1, 9)], columns), 1) for units in (1, 2)]
+    before, after = (wh.read_state("sales", x, blocks=True) for x in states)
+    with kept_in_blocks(spark):
+        changes = monthly_totals.changed_lines(before, after)
+        assert "Exchange" not in plan_of(changes)
+        assert [(r.rowKey, r.old.unitsSold, r.new.unitsSold) for r in changes.collect()] == [("600", 1, 2)]
+
+
 def test_states_and_batches_are_packed_tightly(spark):
     wh = Warehouse(spark, fresh_folder(spark, "packed"), buckets=2)
     rows = spark.createDataFrame([("1", 1, 1, 1, 1, NOW)], "rowKey string, idStore long, idProduct long, InStock int, rowBatchKey int, rowCreated timestamp")
