@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.functions.defaults import PRODUCT_DEFAULTS, SALES_DEFAULTS
+from shelfstar.operators.merge import BLOCK, key_block
+from shelfstar.operators.partitions import kept_in_blocks, spread
 from shelfstar.schemas import KEYS, SOURCE_SCHEMAS, STAGING_SCHEMAS, max_lengths
 
 #: Values that loads put for NULL, by entity.
@@ -24,7 +26,7 @@ RENAMED = {"yearMonth": "yyyy-mm", "yearWeek": "yyyy-ww"}
 
 
 def latest_delivered(entity: str, extracts: list[DataFrame]) -> DataFrame:
-    """(key, delivered) with the source row of each id, from the last extract that has it.
+    """(block, key, delivered) with the source row of each id, from the last extract that has it.
 
     Rows without an id don't count. Of rows that repeat an id within one extract the largest stays.
     """
@@ -33,7 +35,8 @@ def latest_delivered(entity: str, extracts: list[DataFrame]) -> DataFrame:
     fields = [f.name for f in SOURCE_SCHEMAS[entity].fields[1:]]
     sent = [x.select(F.col(source_key).cast(key_type).alias("key"), F.struct(F.lit(number).alias("extract"), *fields).alias("row"))
             for number, x in enumerate(extracts)]
-    return reduce(DataFrame.union, sent).where("key IS NOT NULL").groupBy("key").agg(F.max("row").alias("delivered"))
+    rows = reduce(DataFrame.union, sent).where("key IS NOT NULL").withColumn(BLOCK, key_block("key"))
+    return spread(rows, BLOCK).groupBy(BLOCK, "key").agg(F.max("row").alias("delivered"))
 
 
 def reconcile(entity: str, extracts: list[DataFrame], table: DataFrame) -> DataFrame:
@@ -47,8 +50,9 @@ def reconcile(entity: str, extracts: list[DataFrame], table: DataFrame) -> DataF
     """
     lengths, defaults = max_lengths(STAGING_SCHEMAS[entity]), DEFAULTS.get(entity, {})
     names = {f.name: RENAMED.get(f.name, f.name) for f in SOURCE_SCHEMAS[entity].fields[1:]}
-    loaded = table.select(F.col(KEYS[entity]).alias("key"), F.struct(*[F.col(f"`{own}`").alias(name) for name, own in names.items()]).alias("loaded"))
-    both = latest_delivered(entity, extracts).join(loaded, "key", "full")
+    table = table if BLOCK in table.columns else table.withColumn(BLOCK, key_block(KEYS[entity]))
+    loaded = table.select(BLOCK, F.col(KEYS[entity]).alias("key"), F.struct(*[F.col(f"`{own}`").alias(name) for name, own in names.items()]).alias("loaded"))
+    both = latest_delivered(entity, extracts).join(loaded, [BLOCK, "key"], "full")
     has_source, has_row = F.col("delivered").isNotNull(), F.col("loaded").isNotNull()
 
     def counts(name: str) -> Column:
@@ -66,4 +70,6 @@ def reconcile(entity: str, extracts: list[DataFrame], table: DataFrame) -> DataF
             F.count_if(has_row & ~has_source).alias("unexpected"), F.count_if(matched & filled).alias("filled"),
             F.count_if(matched & shortened).alias("shortened"), F.count_if(matched & ~same & ~filled & ~shortened).alias("different"))
 
-    return both.agg(F.array(*[counts(name) for name in names]).alias("rows")).select(F.inline("rows"))
+    with kept_in_blocks(table.sparkSession):  # one row is kept
+        found = both.agg(F.array(*[counts(name) for name in names]).alias("rows")).checkpoint()
+    return found.select(F.inline("rows"))
