@@ -67,6 +67,14 @@ def test_keys_are_dealt_before_they_are_grouped(spark):
     assert quality.profile_key(keys, "rowKey") == quality.KeyProfile(4, 1, 1)
 
 
+def test_only_deliveries_of_logged_lines_are_grouped(spark):
+    log = spark.createDataFrame([(1, "1", "x"), (1, "2", "x"), (2, "2", "x"), (1, None, "x")], "BatchId int, RowKey string, Issue string")
+    sent = spark.createDataFrame([(b, k) for b in (1, 2) for k in ("1", "2", "3", None)], "BatchId int, RowKey string")
+    found = quality.issue_follow_up(log, sent)
+    assert "LeftSemi" in plan_of(found)
+    assert {tuple(r) for r in found.collect()} == {(1, "x", 3, 2, 1, 2), (2, "x", 1, 0, 0, 1)}
+
+
 def test_period_totals_do_not_multiply_the_lines(spark):
     sales = spark.createDataFrame([(dt.date(2024, 1, d), s, p, 2) for d in (1, 2) for s in (1, 2) for p in (1, 9)], "date date, idStore long, idProduct long, unitsSold short")
     calendar = spark.createDataFrame([(dt.date(2024, 1, d), "2024", "2024-01", "2024-01") for d in (1, 2)], "date date, year string, yearMonth string, yearWeek string")
