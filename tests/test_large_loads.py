@@ -36,6 +36,18 @@ def test_new_rows_are_numbered_where_they_are_dealt(spark):
     assert {r.rowKey: r.id for r in state.collect()} == {str(k): n for n, k in enumerate(keys, 1)}
 
 
+def test_updates_and_inserts_share_the_shuffle_of_a_later_batch(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "shared"), buckets=3)
+    columns = "id long, rowKey string, idStore long, idProduct long, InStock int, rowBatchKey int, rowCreated timestamp, rowModified timestamp"
+    path = wh.write_state("inventory", spark.createDataFrame([(k, str(k * 200), 1, 1, 1, 1, NOW, NOW) for k in range(1, 9)], columns), 1)
+    batch = spark.createDataFrame([("600", 1, 1, 5), ("700", 1, 1, 6), ("50", 1, 1, 7)], "rowKey string, idStore long, idProduct long, InStock int")
+    with kept_in_blocks(spark):
+        state = merge.upsert(wh.read_state("inventory", path, blocks=True), batch, "rowKey", ["idStore", "idProduct", "InStock"], 2, NOW, merge.DIMENSION_POLICY, partition_to=3)
+        changed = {(r.id, r.rowKey, r.InStock, r._action) for r in state.collect() if r._action != "untouched"}
+        assert changed == {(3, "600", 5, "updated"), (9, "50", 7, "inserted"), (10, "700", 6, "inserted")}
+        assert "ReusedExchange" in plan_of(state)
+
+
 def test_states_are_compared_in_their_buckets(spark):
     wh = Warehouse(spark, fresh_folder(spark, "buckets"), buckets=3)
     columns = "id long, rowKey string, date date, idStore long, idProduct long, unitsSold short, receipt string, rowBatchKey int, rowCreated timestamp, rowModified timestamp"
