@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -34,6 +35,14 @@ def test_large_baskets_are_dealt_into_parts(spark):
     assert got == {pair: 1 + (pair in small) for pair in itertools.combinations(range(60), 2)}
 
 
+def test_more_lines_are_dealt_to_more_tasks(spark):
+    rows = [(f"R{n // 2}", n % 2, 1) for n in range(40)]
+    pairs = products_bought_together(spark.createDataFrame(rows, LINES), spark.createDataFrame([(0,), (1,)], "id long"), lines_per_task=2)
+    dealt = re.findall(r"hashpartitioning\(basket#\d+, (\d+)\)", pairs._jdf.queryExecution().executedPlan().toString())
+    assert set(dealt) == {"20"}  # the session has 8
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1, 20, 1.0)]
+
+
 def one_error_apart(a, b):
     if len(a) > len(b):
         a, b = b, a
