@@ -60,6 +60,14 @@ def test_states_are_compared_in_their_buckets(spark):
         assert [(r.rowKey, r.old.unitsSold, r.new.unitsSold) for r in changes.collect()] == [("600", 1, 2)]
 
 
+def test_first_lines_held_back_are_joined_with_nothing(spark):
+    wh = Warehouse(spark, fresh_folder(spark, "held"), buckets=2)
+    batch = spark.createDataFrame([("1", None, None, 1, 1, "r"), ("2", None, 1, 1, 1, "r")], "rowKey string, date date, idStore long, idProduct long, unitsSold short, receipt string")
+    held = quality.next_quarantine(wh.read_quarantine(), batch, 1)
+    assert "Join" not in plan_of(held)
+    assert [(r.rowKey, r.Issue) for r in held.collect()] == [("1", "Invalid idStore")]
+
+
 def test_states_and_batches_are_packed_tightly(spark):
     wh = Warehouse(spark, fresh_folder(spark, "packed"), buckets=2)
     rows = spark.createDataFrame([("1", 1, 1, 1, 1, NOW)], "rowKey string, idStore long, idProduct long, InStock int, rowBatchKey int, rowCreated timestamp")
