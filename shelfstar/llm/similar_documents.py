@@ -60,8 +60,9 @@ def ngram_sets(column: pa.ChunkedArray, n: int) -> tuple[np.ndarray, np.ndarray]
             hashes[short] = hash_windows(words.hashes, k)[short]
     text = np.repeat(np.arange(len(sizes)), counts)
     hashes = hashes[at]
-    order = np.lexsort((hashes, text))
-    hashes, text = hashes[order], text[order]
+    ends = np.cumsum(counts)
+    for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True):  # sorting all by text and hash takes many times as long
+        hashes[a:b].sort()
     if len(hashes):
         new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])
         hashes, text = hashes[new], text[new]
@@ -106,9 +107,9 @@ def parts_of(sets: np.ndarray, offsets: np.ndarray, percent: int) -> list[tuple[
         grams = gather_spans(sets, offsets[own], sizes[own])
         part = (mix(grams + np.uint64(ring)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         slot = np.repeat(np.arange(len(own)) * parts, sizes[own]) + part.astype(np.int64)
-        order = np.argsort(slot, kind="stable")
         filled = np.bincount(slot, minlength=len(own) * parts)
-        sums = span_sums(mix(grams ^ np.uint64(0x2545F4914F6CDD1D))[order], np.concatenate([[0], np.cumsum(filled)]))
+        sums = np.zeros(len(own) * parts, np.uint64)
+        np.add.at(sums, slot, mix(grams ^ np.uint64(0x2545F4914F6CDD1D)))
         where = np.tile(np.arange(parts, dtype=np.uint64), len(own)) + np.uint64(ring << 32)
         out.append((own, mix(sums + mix(where)).reshape(len(own), parts), filled.reshape(len(own), parts) > 0, most + 1))
     return out

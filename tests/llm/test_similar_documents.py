@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from shelfstar.operators.components import connected_components
-from shelfstar.llm.similar_documents import similar_documents
+from shelfstar.llm.similar_documents import parts_of, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -54,3 +56,13 @@ def test_components_of_chains_and_stars(spark):
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in rows} == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 130)}
     assert len(rows) == 70
+
+
+def test_parts_are_added_up_without_sorting_the_ngrams():
+    sets = np.sort(np.random.default_rng(1).integers(0, 1 << 63, (1000, 400)).astype(np.uint64), axis=1).ravel()
+    offsets = np.arange(0, len(sets) + 1, 400)
+    tracemalloc.start()
+    parts_of(sets, offsets, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75 * len(sets)
